@@ -22,7 +22,7 @@ def text_key(value: Column) -> Column:
 
 def date_key(value: Column) -> Column:
     """BIGINT key yyyyMMdd of a date; NULL gives NULL."""
-    return F.date_format(value, "yyyyMMdd").cast("bigint")
+    return (F.year(value) * 10000 + F.month(value) * 100 + F.dayofmonth(value)).cast("bigint")
 
 
 def member_key(key: Column) -> Column:

@@ -26,7 +26,7 @@ from tidepool.plans.inputs import (
     read_table,
     with_model,
 )
-from tidepool.session import run_warehouse
+from tidepool.session import materialize, run_warehouse
 from tidepool.sources.lake import records
 from tidepool.sources.tables import Warehouse
 
@@ -88,9 +88,10 @@ class Star:
 
 
 def store_dimension(wh: Warehouse, dim: DataFrame, name: str, id_col: str) -> DataFrame:
-    """Check key uniqueness, then replace the dimension's rows."""
-    star.assert_unique_keys(dim, id_col)
-    return wh.overwrite(dim, name, partition_by=[], keep_definition=False)
+    """Replace the dimension's rows; keys are checked for uniqueness on the
+    written files before the table is switched to them."""
+    return wh.overwrite(dim, name, partition_by=[], keep_definition=False,
+                        validate=lambda stored: star.assert_unique_keys(stored, id_col))
 
 
 def store_star(wh: Warehouse, model: DataFrame) -> Star:
@@ -172,14 +173,19 @@ def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_fact_page_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """star.fact_page_load, stored with the four dimensions its keys point into."""
+    """star.fact_page_load, stored with the model and the four dimensions its keys point into."""
     wh = run_warehouse(spark, "build_fact_page_load")
-    return store_star(wh, page_load_model(spark, data_dir)).fact
+    model = store_model(wh, flatten_records(page_load_records(spark, data_dir))).table
+    return store_star(wh, model).fact
 
 
 def page_loads_by_browser_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flagship: page loads per browser and weekday, through the star schema."""
-    model = page_load_model(spark, data_dir)
+    """Flagship: page loads per browser and weekday, through the star schema.
+
+    The model is written once to the shared folder; the fact and the two
+    dimensions are read from that copy.
+    """
+    model = materialize(spark, page_load_model(spark, data_dir), "model")
     return star.page_loads_by_browser_weekday(
         star.build_fact(model),
         star.build_dimension(model, "browser", "browser_id"),
@@ -196,7 +202,7 @@ def run_elt(spark: SparkSession, data_dir: str, loaded_at: datetime | None = Non
     store_staging(wh, page_load_records(spark, data_dir), lake_uri(data_dir), loaded_at)
     staged = wh.table(STAGING)
     store_model(wh, flatten_envelope(staged))
-    built = store_star(wh, wh.table(MODEL))
+    store_star(wh, wh.table(MODEL))
     return star.page_loads_by_browser_weekday(wh.table(FACT), wh.table(DIM_BROWSER),
                                               wh.table(DIM_DATE))
 
@@ -204,7 +210,7 @@ def run_elt(spark: SparkSession, data_dir: str, loaded_at: datetime | None = Non
 def star_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of counts that shows whether the star is complete and consistent."""
     from tidepool.operators.checks import star_integrity
-    model = page_load_model(spark, data_dir)
+    model = materialize(spark, page_load_model(spark, data_dir), "model")
     fact = star.build_fact(model)
     dims = {
         "user": star.build_dimension(model, "user_name", "user_id"),

@@ -82,4 +82,4 @@ def with_model(query: str) -> str:
 
     Timestamps are UTC wall-clock values, so their dates and hours are UTC.
     """
-    return f"WITH model AS ({PAGE_LOAD_MODEL_SQL}) {query}"
+    return f"WITH model AS ({PAGE_LOAD_MODEL_SQL}){'' if query.lstrip().startswith(',') else ' '}{query}"

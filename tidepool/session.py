@@ -32,3 +32,15 @@ def run_warehouse(spark: SparkSession, job: str) -> Warehouse:
     run = uuid.uuid4().hex[:12]
     return Warehouse(spark, f"{shared_folder(spark)}/tidepool/{job}-{run}",
                      namespace_prefix=f"tp{run}_")
+
+
+def materialize(spark: SparkSession, df, label: str = "work"):
+    """Write a frame as Parquet in the shared folder and read it back.
+
+    Used where several branches of one job read the same expensive input:
+    it is computed once, and the lineage is cut, so a lost executor re-reads
+    files instead of re-running the input's plan.
+    """
+    path = f"{shared_folder(spark)}/tidepool/work/{label}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

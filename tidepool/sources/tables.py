@@ -117,14 +117,16 @@ class Warehouse:
            .insertInto(self.qualified(name)))
 
     def overwrite(self, df: DataFrame, name: str, partition_by: Sequence[str] | None = None,
-                  sort_within: Sequence[str] = (), keep_definition: bool = True) -> DataFrame:
+                  sort_within: Sequence[str] = (), keep_definition: bool = True,
+                  validate=None) -> DataFrame:
         """Replace all rows of a table, creating it if absent.
 
         With ``keep_definition`` an existing table keeps its columns (matched
         by name and cast) and partitioning; otherwise the frame redefines it.
         The write lands in a new version folder; only after it has committed
-        is the catalog entry moved, so a failure leaves the old table whole.
-        Returns a frame over the stored version.
+        (and ``validate``, if given, accepted the written rows) is the catalog
+        entry moved, so a failure leaves the old table whole.  Returns a
+        frame over the stored version.
         """
         self.create_namespace(name.split(".")[0])
         existing = self.exists(name)
@@ -146,8 +148,11 @@ class Warehouse:
         writer.save(path)
         stored_schema = T.StructType([f for f in df.schema.fields if f.name not in part_cols]
                                      + [df.schema[c] for c in part_cols])
+        stored = self.read_path(path, stored_schema)
+        if validate is not None:
+            validate(stored)
         self._point(name, path, part_cols, existing, stored_schema)
-        return self.read_path(path, stored_schema)
+        return stored
 
     def _point(self, name: str, path: str, part_cols: Sequence[str], existing: bool,
                schema: T.StructType) -> None:
