@@ -61,7 +61,7 @@ def new_vs_returning_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_7day_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users in the seven days ending on each date of a gap-free calendar."""
-    return r.rolling_7day_active_users(_model(spark, data_dir))
+    return r.rolling_7day_active_users(materialize(spark, _model(spark, data_dir), "model"))
 
 
 def top_users_by_loads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def user_page_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_filled_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous calendar with calendar parts and page loads per date."""
-    return r.gap_filled_date_dimension(_model(spark, data_dir))
+    return r.gap_filled_date_dimension(materialize(spark, _model(spark, data_dir), "model"))
 
 
 def weekly_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:

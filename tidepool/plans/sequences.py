@@ -8,38 +8,43 @@ from pyspark.sql import functions as F
 from tidepool.operators import sequences as sq
 from tidepool.operators.graph import page_rank
 from tidepool.plans.inputs import page_load_model, with_model
-from tidepool.session import shared_folder
+from tidepool.session import materialize, shared_folder
+
+
+def _loads_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model, written once: sequence jobs read it in several branches."""
+    return materialize(spark, page_load_model(spark, data_dir), "model")
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions that end after thirty minutes without a load."""
-    return sq.user_sessions(page_load_model(spark, data_dir))
+    return sq.user_sessions(_loads_model(spark, data_dir))
 
 
 def session_stats_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily session counts, users, mean size and mean length."""
-    return sq.session_stats_by_day(sq.user_sessions(page_load_model(spark, data_dir)))
+    return sq.session_stats_by_day(sq.user_sessions(_loads_model(spark, data_dir)))
 
 
 def entry_exit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each page opens and closes a session."""
-    return sq.entry_exit_pages(page_load_model(spark, data_dir))
+    return sq.entry_exit_pages(_loads_model(spark, data_dir))
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of consecutive page pairs of the same user."""
-    return sq.page_transitions(page_load_model(spark, data_dir))
+    return sq.page_transitions(_loads_model(spark, data_dir))
 
 
 def page_transition_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of each next page given the current page."""
-    return sq.transition_probabilities(sq.page_transitions(page_load_model(spark, data_dir)))
+    return sq.transition_probabilities(sq.page_transitions(_loads_model(spark, data_dir)))
 
 
 def page_rank_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of pages over the weighted transition graph."""
     shared_folder(spark)
-    t = sq.page_transitions(page_load_model(spark, data_dir))
+    t = sq.page_transitions(_loads_model(spark, data_dir))
     edges = t.select(F.col("from_page").alias("src"), F.col("to_page").alias("dst"),
                      F.col("num_transitions").cast("double").alias("weight"))
     return page_rank(edges)
@@ -47,7 +52,7 @@ def page_rank_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, users who went home, products, cart, checkout in that order."""
-    return sq.checkout_funnel(page_load_model(spark, data_dir))
+    return sq.checkout_funnel(_loads_model(spark, data_dir))
 
 
 # --------------------------------------------------------------------------

@@ -1,7 +1,9 @@
 """Catalog tables kept as Parquet folders below one warehouse root.
 
 Every full rewrite goes to a new, never reused version folder, and the
-catalog entry is pointed at it only after the write has committed.  A failed
+catalog entry is pointed at it only after the write has committed.  Appends
+add files to the current version, and partition replacement swaps the
+folders of the partitions it rewrites.  A failed
 write therefore leaves the previous version readable, and a reader that
 resolved the old version keeps reading complete files.  Old versions are
 left in place for the owner's retention policy to expire.
@@ -112,13 +114,18 @@ class Warehouse:
         a failed run keeps the previous rows of every partition.
         """
         cols = [f.name for f in self.table(name).schema.fields]
-        (df.select(*cols).write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic")
-           .insertInto(self.qualified(name)))
+        key = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(key)
+        self.spark.conf.set(key, "dynamic")
+        try:
+            df.select(*cols).write.mode("overwrite").insertInto(self.qualified(name))
+        finally:
+            self.spark.conf.set(key, before)
+        self.spark.catalog.refreshTable(self.qualified(name))
 
     def overwrite(self, df: DataFrame, name: str, partition_by: Sequence[str] | None = None,
                   sort_within: Sequence[str] = (), keep_definition: bool = True,
-                  validate=None) -> DataFrame:
+                  validate=None, cluster: bool = True) -> DataFrame:
         """Replace all rows of a table, creating it if absent.
 
         With ``keep_definition`` an existing table keeps its columns (matched
@@ -138,7 +145,8 @@ class Warehouse:
             part_cols = list(partition_by or [])
         path = self.new_version_path(name)
         out = df
-        if part_cols:
+        if part_cols and cluster:
+            # One writer per partition value: one file per partition, not one per task.
             out = out.repartition(*part_cols)
         if sort_within:
             out = out.sortWithinPartitions(*sort_within)
@@ -170,6 +178,27 @@ class Warehouse:
         if part_cols:
             self.spark.catalog.recoverPartitions(self.qualified(name))
 
+    def compact(self, name: str, files: int | None = None) -> DataFrame:
+        """Rewrite a table into fewer, larger files without changing its rows.
+
+        A partitioned table gets one file per partition, an unpartitioned one
+        ``files`` files (default: as many as Spark's shuffle would make).  The
+        rewrite is a new version; the row count is checked on the written
+        files before the table is switched to them.
+        """
+        current = self.table(name)
+        before = current.count()
+        part_cols = self.partition_columns(name)
+        data = current if part_cols or files is None else current.repartition(files)
+
+        def same_rows(stored: DataFrame) -> None:
+            after = stored.count()
+            if after != before:
+                raise RuntimeError(f"compaction of {name} wrote {after} rows, expected {before}")
+
+        return self.overwrite(data, name, partition_by=part_cols, keep_definition=True,
+                              validate=same_rows)
+
     # ------------------------------------------------------------ inspection
     def data_files(self, name: str, stat_cols: Sequence[str] = ()) -> DataFrame:
         """One row per non-empty data file: path, size, rows and column bounds."""
