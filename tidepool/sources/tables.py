@@ -115,12 +115,14 @@ class Warehouse:
         """
         cols = [f.name for f in self.table(name).schema.fields]
         key = "spark.sql.sources.partitionOverwriteMode"
-        before = self.spark.conf.get(key)
-        self.spark.conf.set(key, "dynamic")
+        # The writing frame may belong to another session (e.g. a streaming batch's).
+        session = df.sparkSession
+        before = session.conf.get(key)
+        session.conf.set(key, "dynamic")
         try:
             df.select(*cols).write.mode("overwrite").insertInto(self.qualified(name))
         finally:
-            self.spark.conf.set(key, before)
+            session.conf.set(key, before)
         self.spark.catalog.refreshTable(self.qualified(name))
 
     def overwrite(self, df: DataFrame, name: str, partition_by: Sequence[str] | None = None,
