@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.time import parse_iso_timestamp
-from tidepool.sources.lake import EnvelopeSchema, parse_envelope
+from tidepool.sources.lake import EnvelopeSchema, with_envelope
 
 MODEL_COLUMNS = ("event_name", "event_version", "event_ts", "page", "user_name", "browser")
 
@@ -43,7 +43,7 @@ def flatten_records(recs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     Only the six envelope fields are extracted; a line that is not a JSON
     object gives six NULLs.
     """
-    parsed = recs.select(*keep, parse_envelope(F.col("body"), EnvelopeSchema()).alias("env"))
+    parsed = with_envelope(recs, EnvelopeSchema(), keep, "env")
     return flatten_envelope(parsed, {k: f"env.{v}" for k, v in PAGE_LOAD_MAPPING.items()},
                             keep=keep)
 

@@ -16,7 +16,14 @@ from pyspark.sql import types as T
 from tidepool.functions.text import is_blank
 from tidepool.functions.time import parse_iso_timestamp, utc_date
 from tidepool.operators.model import MODEL_COLUMNS, flatten_records
-from tidepool.sources.lake import CORRUPT_COLUMN, EnvelopeSchema, folder_version, object_folder, parse_envelope
+from tidepool.sources.lake import (
+    CORRUPT_COLUMN,
+    EnvelopeSchema,
+    folder_version,
+    object_folder,
+    parse_envelope,
+    with_envelope,
+)
 
 _TEXT_MAP = "map<string,string>"
 _HOUR_MICROS = 3_600_000_000
@@ -56,8 +63,7 @@ def raw_object_inventory(lines: DataFrame) -> DataFrame:
 
 def flat_with_lineage(recs: DataFrame) -> DataFrame:
     """Flat model tuple of every record, with file_path, line_no, landed_at and is_object."""
-    env = parse_envelope(F.col("body"), EnvelopeSchema())
-    parsed = recs.select("file_path", "line_no", "landed_at", "body", env.alias("env"))
+    parsed = with_envelope(recs, EnvelopeSchema(), ("file_path", "line_no", "landed_at", "body"))
     return parsed.select(
         "file_path", "line_no", "landed_at", "body",
         F.col(f"env.{CORRUPT_COLUMN}").isNull().alias("is_object"),

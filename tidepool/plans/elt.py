@@ -129,14 +129,19 @@ def build_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records before and after deduplication, as one row."""
-    from tidepool.operators.checks import metric, metrics_row
-    recs = page_load_records(spark, data_dir)
-    model = dedup_rows(flatten_records(recs))
-    row = metrics_row([metric(recs, "staged_records", F.count(F.lit(1))),
-                       metric(model, "model_rows", F.count(F.lit(1)))],
-                      ["staged_records", "model_rows"])
-    return row.withColumn("duplicate_records", F.col("staged_records") - F.col("model_rows"))
+    """Records before and after deduplication, as one row.
+
+    One pass: records are counted per distinct model tuple, and the tuple
+    counts are summed (records) and counted (model rows).
+    """
+    per_tuple = flatten_records(page_load_records(spark, data_dir)).groupBy(*MODEL_COLUMNS).agg(
+        F.count(F.lit(1)).alias("n"))
+    return per_tuple.agg(F.sum("n").alias("staged_records"),
+                         F.count(F.lit(1)).alias("model_rows")).select(
+        F.coalesce("staged_records", F.lit(0)).cast("bigint").alias("staged_records"),
+        "model_rows",
+        (F.coalesce("staged_records", F.lit(0)) - F.col("model_rows")).cast("bigint")
+        .alias("duplicate_records"))
 
 
 def model_top20_by_time(spark: SparkSession, data_dir: str) -> DataFrame:

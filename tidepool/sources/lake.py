@@ -113,51 +113,54 @@ class EnvelopeSchema:
 
 
 def parse_envelope(body: Column, schema: EnvelopeSchema = EnvelopeSchema()) -> Column:
-    """Parse a line into a struct of the envelope schema.
+    """Permissive JSON parse of a line into the envelope schema.
 
-    A line that is not a JSON object (for example one cut short) gives NULL
-    for every field and the line text in ``_corrupt_record``; Spark's
-    permissive parser may have filled the fields it read before the break,
-    so they are cleared.  Numbers and other non-text values are kept as
-    their JSON text; a missing key or JSON null gives NULL.
+    A line that is not a JSON object (for example one cut short) gets its
+    text in ``_corrupt_record``; Spark may still have filled the fields it
+    read before the break, which with_envelope clears.  Numbers and other
+    non-text values are kept as their JSON text; a missing key or JSON null
+    gives NULL.
+    """
+    return F.from_json(body, schema.struct(), {"mode": "PERMISSIVE",
+                                               "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+
+
+def with_envelope(df: DataFrame, schema: EnvelopeSchema = EnvelopeSchema(),
+                  keep: tuple[str, ...] = (), alias: str = "env") -> DataFrame:
+    """Select ``keep`` columns and the parsed envelope of ``body`` as ``alias``.
+
+    Fields are NULL when the line is not a JSON object.  The parse is its
+    own projection that the field selection refers to, so the optimizer
+    keeps one parse per line instead of inlining it into every field.
     """
     struct = schema.struct()
-    raw = F.from_json(body, struct, {"mode": "PERMISSIVE",
-                                     "columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    corrupt = raw[CORRUPT_COLUMN]
-    fields = []
-    for f in struct.fields:
-        if f.name == CORRUPT_COLUMN:
-            fields.append(corrupt.alias(f.name))
-        else:
-            fields.append(F.when(corrupt.isNull(), raw[f.name]).alias(f.name))
-    return F.struct(*fields)
+    raw = df.select(*keep, parse_envelope(F.col("body"), schema).alias("_raw"))
+    corrupt = F.col(f"_raw.{CORRUPT_COLUMN}")
+    fields = [corrupt.alias(f.name) if f.name == CORRUPT_COLUMN
+              else F.when(corrupt.isNull(), F.col(f"_raw.{f.name}")).alias(f.name)
+              for f in struct.fields]
+    return raw.select(*keep, F.struct(*fields).alias(alias))
 
 
 def infer_envelope_schema(recs: DataFrame) -> EnvelopeSchema:
     """Find the keys that records carry at the top level and in metadata/payload.
 
-    This is one distributed aggregation whose result is the set of distinct
-    keys, so only that small set reaches the driver.
+    One parse per record reads metadata and payload as maps; the sorted key
+    list of each record is collected as a set in one global aggregation, so
+    only the few distinct key lists reach the driver.
     """
     body = F.col("body")
-    keys = recs.select(
-        F.explode(
-            F.array_union(
-                F.array_union(
-                    F.transform(F.coalesce(F.json_object_keys(body), F.array()),
-                                lambda k: F.concat(F.lit("."), k)),
-                    F.transform(
-                        F.coalesce(F.json_object_keys(F.get_json_object(body, "$.metadata")), F.array()),
-                        lambda k: F.concat(F.lit("metadata."), k)),
-                ),
-                F.transform(
-                    F.coalesce(F.json_object_keys(F.get_json_object(body, "$.payload")), F.array()),
-                    lambda k: F.concat(F.lit("payload."), k)),
-            )
-        ).alias("key")
-    ).distinct()
-    found = sorted(r.key for r in keys.collect())
+    env = F.from_json(body, "metadata map<string,string>, payload map<string,string>")
+    none = F.array().cast("array<string>")
+
+    def prefixed(keys: Column, prefix: str) -> Column:
+        return F.transform(F.coalesce(keys, none), lambda k: F.concat(F.lit(prefix), k))
+
+    keys = F.array_sort(F.concat(prefixed(F.map_keys(env["metadata"]), "metadata."),
+                                 prefixed(F.map_keys(env["payload"]), "payload."),
+                                 prefixed(F.json_object_keys(body), ".")))
+    key_lists = recs.agg(F.collect_set(keys)).first()[0] or []
+    found = sorted({k for lst in key_lists for k in lst})
     meta = tuple(k.split(".", 1)[1] for k in found if k.startswith("metadata."))
     pay = tuple(k.split(".", 1)[1] for k in found if k.startswith("payload."))
     top = tuple(k[1:] for k in found if k.startswith(".") and k[1:] not in ("metadata", "payload"))
@@ -172,8 +175,7 @@ def nested_records(recs: DataFrame, schema: EnvelopeSchema | None = None,
     ``keep`` names line columns to carry along, e.g. file_path.
     """
     schema = schema or infer_envelope_schema(recs)
-    parsed = parse_envelope(F.col("body"), schema).alias("_env")
-    return recs.select(*keep, parsed).select(*keep, "_env.*")
+    return with_envelope(recs, schema, keep, "_env").select(*keep, "_env.*")
 
 
 # --------------------------------------------------------------------------
