@@ -15,7 +15,7 @@ from tidepool.plans.inputs import (
     read_table,
     with_model,
 )
-from tidepool.session import materialize, run_warehouse
+from tidepool.session import run_warehouse
 from tidepool.sources.lake import object_prefix
 
 
@@ -54,16 +54,17 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_page_load_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """First failing rule of every v1 record; passing and failing records are stored apart.
 
-    Reasons are computed once and written to the shared folder; the two
-    tables are then split from that copy.
+    The checked records are written once, split by outcome into
+    quality.valid_page_load_records and quality.page_load_quarantine.
     """
     wh = run_warehouse(spark, "validate_page_load_records")
-    checked = materialize(spark, q.validation_reasons(page_load_records(spark, data_dir)), "checked")
-    wh.overwrite(checked.where(F.col("reason").isNull()).drop("reason"),
-                 "quality.valid_page_load_records", partition_by=[], keep_definition=False)
-    wh.overwrite(checked.where(F.col("reason").isNotNull()),
-                 "quality.page_load_quarantine", partition_by=[], keep_definition=False)
-    return checked.select("file_path", "line_no", "reason")
+    checked = q.validation_reasons(page_load_records(spark, data_dir))
+    outcome = F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")
+    stored = wh.overwrite_split(checked.withColumn("outcome", outcome), "outcome",
+                                {"valid": "quality.valid_page_load_records",
+                                 "quarantine": "quality.page_load_quarantine"})
+    return (stored["quality.valid_page_load_records"].select("file_path", "line_no", "reason")
+            .unionByName(stored["quality.page_load_quarantine"].select("file_path", "line_no", "reason")))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,3 +44,26 @@ def materialize(spark: SparkSession, df, label: str = "work"):
     path = f"{shared_folder(spark)}/tidepool/work/{label}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings sized for a job reading ``input_bytes``.
+
+    Shuffles start with one partition per ``partition_bytes`` of input and
+    adaptive execution merges small ones, splits skewed join partitions and
+    switches to broadcast joins when a side's measured size is small.
+    """
+    partitions = max(200, input_bytes // partition_bytes)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    for key, value in settings.items():
+        spark.conf.set(key, value)

@@ -164,6 +164,29 @@ class Warehouse:
         self._point(name, path, part_cols, existing, stored_schema)
         return stored
 
+    def overwrite_split(self, df: DataFrame, split_col: str, tables: dict[str, str]) -> dict[str, DataFrame]:
+        """Replace several tables in one write, one table per value of ``split_col``.
+
+        The frame is written once, partitioned by ``split_col``, and each
+        table is pointed at its value's folder, so the input is computed
+        and stored a single time.  Returns a frame over each stored table.
+        """
+        for name in tables.values():
+            self.create_namespace(name.split(".")[0])
+        path = self.new_version_path("_split." + "_".join(sorted(v.split(".")[1] for v in tables.values())))
+        df.write.format(self.fmt).mode("errorifexists").partitionBy(split_col).save(path)
+        schema = T.StructType([f for f in df.schema.fields if f.name != split_col])
+        out = {}
+        for value, name in tables.items():
+            folder = f"{path}/{split_col}={value}"
+            existing = self.exists(name)
+            if existing:
+                self.spark.sql(f"DROP TABLE {_q(self.qualified(name))}")
+            self.spark.sql(f"CREATE TABLE {_q(self.qualified(name))} ({schema.toDDL()}) "
+                           f"USING {self.fmt} LOCATION {_lit(folder)}")
+            out[name] = self.table(name)
+        return out
+
     def _point(self, name: str, path: str, part_cols: Sequence[str], existing: bool,
                schema: T.StructType) -> None:
         qname = _q(self.qualified(name))
