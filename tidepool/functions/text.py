@@ -4,9 +4,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A line that holds nothing but these characters is not a record.
-_BLANK_LINE = r"^\s*$"
+LINE_WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def is_blank(col: Column) -> Column:
-    """True when the text is empty or only white space (space, tab, CR, LF, FF, VT)."""
-    return F.coalesce(col.rlike(_BLANK_LINE), F.lit(True))
+    """True when the text is NULL, empty or only white space (space, tab, LF, CR, FF, VT).
+
+    Trimming stops at the first other character from either end, so long
+    lines cost no more than short ones.
+    """
+    return F.coalesce(F.btrim(col, F.lit(LINE_WHITE_SPACE)) == "", F.lit(True))
