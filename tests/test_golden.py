@@ -78,3 +78,19 @@ def test_land_and_read_back_real_files(spark):
     assert got == sorted([b for _, b in LINES if b.strip()] * 2)
     assert back.select("file_path").distinct().count() >= 6
     assert all(r.file_path.startswith("raw/page_load/v1/2026/3/2/") for r in back.collect())
+
+
+def test_read_jsonl_from_real_files(spark):
+    import os
+    from tidepool.sources.lake import read_jsonl
+    root = tempfile.mkdtemp(prefix="tidepool-raw-")
+    for path in (A, B):
+        os.makedirs(os.path.join(root, os.path.dirname(path)), exist_ok=True)
+        with open(os.path.join(root, path), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(body for p, body in LINES if p == path) + "\n")
+    df = read_jsonl(spark, root, "page_load", "v1")
+    assert df.count() == 7
+    # Spark refuses a raw-file query on the corrupt column alone, so whole rows are read
+    assert [r._corrupt_record for r in df.collect() if r._corrupt_record] == ["{broken"]
+    assert "year" not in df.columns and df.schema["payload"].dataType.fieldNames() == \
+        ["browser", "extra", "page", "user_name"]

@@ -52,6 +52,22 @@ def read_text_objects(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     )
 
 
+def read_jsonl(spark: SparkSession, root: str, event: str, version: str,
+               schema: T.StructType | None = None) -> DataFrame:
+    """Read every JSON Lines object under ``root/raw/<event>/<version>/`` at any depth.
+
+    Folder names never become columns.  Without a schema Spark infers one
+    (an extra pass over the files) with every value read as text; a line
+    that is not a JSON object lands in ``_corrupt_record``.
+    """
+    reader = (spark.read.option("recursiveFileLookup", "true")
+              .option("primitivesAsString", "true")
+              .option("columnNameOfCorruptRecord", CORRUPT_COLUMN))
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(f"{root.rstrip('/')}/{object_prefix(event, version)}")
+
+
 def object_prefix(event: str, version: str | None = None) -> str:
     """Key prefix of one event, or of one version of it."""
     return f"raw/{event}/" + (f"{version}/" if version else "")
