@@ -243,25 +243,42 @@ WHITE_SPACE = frozenset(
     "\u2028\u2029\u202f\u205f\u3000")
 
 
-def normalize_name(name: str) -> str:
-    """NFC, full lower case, white space trimmed and inner runs made one space."""
-    text = unicodedata.normalize("NFC", name).lower()
-    out, gap = [], False
-    for ch in text:
-        if ch in WHITE_SPACE:
-            gap = True
-            continue
-        if gap and out:
-            out.append(" ")
-        gap = False
-        out.append(ch)
-    return "".join(out)
-
-
-@F.pandas_udf(T.StringType())
-def normalized_name(names: pd.Series) -> pd.Series:
-    """Vectorised normalize_name over an Arrow batch of names."""
-    return names.map(lambda n: None if n is None else normalize_name(n))
+def _make_normalizer(space: frozenset):
+    """A name normaliser that refers to nothing outside itself.
+
+    Being a closure, it is shipped to Python workers by value, so workers
+    need not import this package.
+    """
+    import unicodedata
+
+    def normalize(name: str) -> str:
+        text = unicodedata.normalize("NFC", name).lower()
+        out, gap = [], False
+        for ch in text:
+            if ch in space:
+                gap = True
+                continue
+            if gap and out:
+                out.append(" ")
+            gap = False
+            out.append(ch)
+        return "".join(out)
+
+    return normalize
+
+
+#: NFC, full lower case, white space trimmed and inner runs made one space.
+normalize_name = _make_normalizer(WHITE_SPACE)
+
+
+def normalized_name(names: Column) -> Column:
+    """normalize_name over Arrow batches of names (NULL stays NULL)."""
+    one = _make_normalizer(WHITE_SPACE)
+
+    def batch(values: pd.Series) -> pd.Series:
+        return values.map(lambda n: None if n is None else one(n))
+
+    return F.pandas_udf(batch, T.StringType())(names)
 
 
 def user_name_variants(model: DataFrame) -> DataFrame:
