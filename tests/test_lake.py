@@ -20,6 +20,8 @@ CASES = [
     (lake.unloaded_objects, lake.UNLOADED_OBJECTS_SQL),
     (lake.manifest_orphans, lake.MANIFEST_ORPHANS_SQL),
     (lake.build_model_all_versions, lake.MODEL_ALL_VERSIONS_SQL),
+    (lake.object_load_latency, lake.OBJECT_LOAD_LATENCY_SQL),
+    (lake.page_path_variants, lake.PAGE_PATH_VARIANTS_SQL),
 ]
 
 
@@ -90,3 +92,13 @@ def test_user_name_variants_brute_force(spark, odd):
     want = {(k, len(v), sum(v)) for k, v in groups.items() if len(v) >= 2}
     got = {tuple(r) for r in lake.user_name_variants(spark, odd).collect()}
     assert got == want
+
+
+def test_page_path_rules(spark):
+    from pyspark.sql import functions as F
+
+    from tidepool.operators.quality import page_path
+    pages = ["/home", "/home/", "/Home?x=1", "/", "//", "", "/cart#top", "404", None]
+    df = spark.createDataFrame([(p,) for p in pages], "page string")
+    got = [r.p for r in df.select(page_path(F.col("page")).alias("p")).collect()]
+    assert got == ["/home", "/home", "/home", "/", "/", "", "/cart", "404", None]

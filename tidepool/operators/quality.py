@@ -299,3 +299,44 @@ def model_all_versions(recs: DataFrame) -> DataFrame:
     flat = flatten_records(recs, keep=("file_path",))
     return (flat.select(folder_version(F.col("file_path")).alias("folder_version"), *MODEL_COLUMNS)
             .dropDuplicates())
+
+
+def object_load_latency(lines: DataFrame, manifest: DataFrame, prefix: str) -> DataFrame:
+    """Per landing date: objects, how many a load committed, and how long that took.
+
+    Latency is the first 'committed' manifest time minus the object's
+    landing time, in hours; objects without a committed load are pending.
+    Both sides are reduced to one row per object before they are joined.
+    """
+    objects = (lines.where(F.col("file_path").startswith(prefix))
+               .groupBy("file_path").agg(F.max("landed_at").alias("landed_at")))
+    committed = (manifest.where(F.col("status") == "committed")
+                 .groupBy("file_path").agg(F.min("loaded_at").alias("committed_at")))
+    hours = (F.unix_micros("committed_at") - F.unix_micros("landed_at")) / 3_600_000_000
+    return (objects.join(committed, "file_path", "left")
+            .groupBy(utc_date(F.col("landed_at")).alias("landing_date"))
+            .agg(F.count(F.lit(1)).alias("num_objects"),
+                 F.count("committed_at").alias("num_loaded"),
+                 F.count_if(F.col("committed_at").isNull()).alias("num_pending"),
+                 F.avg(hours).alias("avg_latency_hours"),
+                 F.max(hours).alias("max_latency_hours")))
+
+
+def page_path(page: Column) -> Column:
+    """A page's path without query string or fragment, lower case, no trailing '/'
+    (the root stays '/')."""
+    bare = F.lower(F.regexp_replace(page, r"[?#].*$", ""))
+    trimmed = F.regexp_replace(bare, r"/+$", "")
+    return F.when(page.isNull(), None).when(trimmed == "", F.when(bare == "", "").otherwise("/")) \
+            .otherwise(trimmed)
+
+
+def page_path_variants(model: DataFrame) -> DataFrame:
+    """Per normalised path: distinct raw page texts and the page loads they carry.
+
+    Shows how many loads exact page matching splits off into variants.
+    """
+    per_page = (model.where(F.col("page").isNotNull())
+                .groupBy("page").agg(F.count(F.lit(1)).alias("n")))
+    return per_page.groupBy(page_path(F.col("page")).alias("page_path")).agg(
+        F.count(F.lit(1)).alias("num_variants"), F.sum("n").alias("num_page_loads"))

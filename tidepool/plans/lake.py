@@ -103,6 +103,18 @@ def user_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.user_name_variants(page_load_model(spark, data_dir))
 
 
+def object_load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing date, how many v1 objects were loaded and how long loading took."""
+    return q.object_load_latency(landed_lines(spark, data_dir),
+                                 read_table(spark, data_dir, "loaded_files"),
+                                 object_prefix("page_load", "v1"))
+
+
+def page_path_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page texts that differ only in case, trailing '/', query string or fragment."""
+    return q.page_path_variants(page_load_model(spark, data_dir))
+
+
 def build_model_all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One distinct flat model over every page_load version folder."""
     return q.model_all_versions(page_load_records(spark, data_dir, version=None))
@@ -243,3 +255,22 @@ MODEL_ALL_VERSIONS_SQL = f"""
 SELECT DISTINCT split_part(file_path, '/', 3) AS folder_version, event_name, event_version,
        event_ts, page, user_name, browser
 FROM ({_ALL_VERSIONS_FLAT_SQL})"""
+
+OBJECT_LOAD_LATENCY_SQL = """
+WITH objects AS (SELECT file_path, max(landed_at) AT TIME ZONE 'UTC' AS landed_at FROM landed_lines
+                 WHERE starts_with(file_path, 'raw/page_load/v1/') GROUP BY 1),
+committed AS (SELECT file_path, min(loaded_at) AT TIME ZONE 'UTC' AS committed_at FROM loaded_files
+              WHERE status = 'committed' GROUP BY 1)
+SELECT CAST(landed_at AS DATE) AS landing_date, count(*) AS num_objects,
+       count(committed_at) AS num_loaded, count(*) FILTER (WHERE committed_at IS NULL) AS num_pending,
+       avg((epoch_us(committed_at) - epoch_us(landed_at)) / 3600e6) AS avg_latency_hours,
+       max((epoch_us(committed_at) - epoch_us(landed_at)) / 3600e6) AS max_latency_hours
+FROM objects LEFT JOIN committed USING (file_path) GROUP BY 1"""
+
+PAGE_PATH_VARIANTS_SQL = with_model(r"""
+, pages AS (SELECT page, count(*) AS n, lower(regexp_replace(page, '[?#].*$', '')) AS bare
+            FROM model WHERE page IS NOT NULL GROUP BY page)
+SELECT CASE WHEN regexp_replace(bare, '/+$', '') = '' THEN CASE WHEN bare = '' THEN '' ELSE '/' END
+            ELSE regexp_replace(bare, '/+$', '') END AS page_path,
+       count(*) AS num_variants, sum(n) AS num_page_loads
+FROM pages GROUP BY 1""")
