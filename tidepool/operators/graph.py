@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-              max_iter: int = 1000) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
+              max_iter: int = 1000, check_every: int = 4) -> DataFrame:
     """Stationary ranks (summing to 1) of a graph given as (src, dst, weight) rows.
 
     rank(p) = (1 - d)/N + d * (sum over edges a->p of rank(a) * w(a,p)/out(a)
@@ -32,7 +32,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
              .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling"),
                      F.lit(1.0 / n).alias("rank"))
              .checkpoint())
-    for _ in range(max_iter):
+    for step in range(1, max_iter + 1):
         contrib = (norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
         dangling = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
@@ -42,8 +42,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                        .alias("rank"),
                        F.col("rank").alias("old"))
                .checkpoint())
-        change = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old"))).first()[0]
         ranks = new.select("node", "dangling", "rank")
+        if step % check_every:
+            continue
+        change = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old"))).first()[0]
         if change is not None and change < tol:
             break
     return ranks.select(F.col("node").alias("page"), "rank")

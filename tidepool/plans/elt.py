@@ -26,7 +26,7 @@ from tidepool.plans.inputs import (
     read_table,
     with_model,
 )
-from tidepool.session import materialize, run_warehouse
+from tidepool.session import materialize, run_concurrently, run_warehouse
 from tidepool.sources.lake import records
 from tidepool.sources.tables import Warehouse
 
@@ -95,18 +95,26 @@ def store_dimension(wh: Warehouse, dim: DataFrame, name: str, id_col: str) -> Da
 
 
 def store_star(wh: Warehouse, model: DataFrame) -> Star:
-    """Build and store the four dimensions and the fact from the model."""
-    dims = {
-        "dim_user": store_dimension(wh, star.build_dimension(model, "user_name", "user_id"),
-                                    DIM_USER, "user_id"),
-        "dim_page": store_dimension(wh, star.build_dimension(model, "page", "page_id"),
-                                    DIM_PAGE, "page_id"),
-        "dim_browser": store_dimension(wh, star.build_dimension(model, "browser", "browser_id"),
-                                       DIM_BROWSER, "browser_id"),
-        "dim_date": store_dimension(wh, star.build_date_dimension(model), DIM_DATE, "date_id"),
+    """Build and store the four dimensions and the fact from the model.
+
+    Fact keys are computed from natural keys, so the fact does not wait for
+    the dimensions: all five tables are written at the same time.
+    """
+    for ns in ("star",):
+        wh.create_namespace(ns)
+    steps = {
+        "dim_user": lambda: store_dimension(
+            wh, star.build_dimension(model, "user_name", "user_id"), DIM_USER, "user_id"),
+        "dim_page": lambda: store_dimension(
+            wh, star.build_dimension(model, "page", "page_id"), DIM_PAGE, "page_id"),
+        "dim_browser": lambda: store_dimension(
+            wh, star.build_dimension(model, "browser", "browser_id"), DIM_BROWSER, "browser_id"),
+        "dim_date": lambda: store_dimension(
+            wh, star.build_date_dimension(model), DIM_DATE, "date_id"),
+        "fact": lambda: wh.overwrite(star.build_fact(model), FACT, partition_by=[],
+                                     keep_definition=False),
     }
-    fact = wh.overwrite(star.build_fact(model), FACT, partition_by=[], keep_definition=False)
-    return Star(fact=fact, **dims)
+    return Star(**run_concurrently(steps))
 
 
 # ------------------------------------------------------------------ jobs

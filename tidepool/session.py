@@ -67,3 +67,17 @@ def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[s
 def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
     for key, value in settings.items():
         spark.conf.set(key, value)
+
+
+def run_concurrently(tasks: dict, max_workers: int = 8) -> dict:
+    """Run independent driver-side steps (each submitting Spark jobs) in threads.
+
+    Spark schedules the jobs of all threads at once, so small jobs fill
+    executors that one of them alone would leave idle.  Returns each task's
+    result by name; the first failure is raised after all tasks finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+    return {name: f.result() for name, f in futures.items()}
