@@ -94,3 +94,12 @@ def test_read_jsonl_from_real_files(spark):
     assert [r._corrupt_record for r in df.collect() if r._corrupt_record] == ["{broken"]
     assert "year" not in df.columns and df.schema["payload"].dataType.fieldNames() == \
         ["browser", "extra", "page", "user_name"]
+
+
+def test_staging_by_landing_day(spark):
+    from tidepool.plans.elt import STAGING, store_staging
+    from tidepool.session import run_warehouse
+    wh = run_warehouse(spark, "test_by_day")
+    out = store_staging(wh, records(lines_frame(spark)), "s3a://lake", partition_by=("landing_date",))
+    assert out.columns[-1] == "landing_date" and out.count() == 7
+    assert wh.partition_columns(STAGING) == ["landing_date"]

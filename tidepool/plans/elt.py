@@ -43,14 +43,19 @@ FACT = "star.fact_page_load"
 
 # ----------------------------------------------------------------- steps
 def store_staging(wh: Warehouse, recs: DataFrame, uri: str,
-                  loaded_at: datetime | None = None) -> DataFrame:
+                  loaded_at: datetime | None = None,
+                  partition_by: tuple[str, ...] = ("loaded_from",)) -> DataFrame:
     """Full refresh of staging: all records, partitioned by source object.
 
     All previous partitions are replaced, not only those with new rows.
+    One partition per object mirrors the lake; for lakes with very many
+    objects pass ``partition_by=("landing_date",)``, which adds the
+    object's UTC landing date and keeps one partition per day (a day's
+    reload then replaces exactly one partition).
     """
     at = loaded_at or datetime.now(timezone.utc)
-    staged = stage_records(recs, uri, at)
-    return wh.overwrite(staged, STAGING, partition_by=["loaded_from"], keep_definition=False)
+    staged = stage_records(recs, uri, at, landing_date="landing_date" in partition_by)
+    return wh.overwrite(staged, STAGING, partition_by=list(partition_by), keep_definition=False)
 
 
 @dataclass
