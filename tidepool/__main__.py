@@ -1,6 +1,6 @@
 """Run a job from the command line and print or save its result.
 
-    spark-submit -m tidepool run_elt /data/lake
+    spark-submit --py-files tidepool.zip tidepool/__main__.py run_elt /data/lake
     python -m tidepool daily_active_users /data/lake --output /data/out/dau
 """
 
