@@ -223,27 +223,33 @@ def user_load_counts(model: DataFrame) -> DataFrame:
     return model.groupBy("user_name").agg(F.count(F.lit(1)).alias("num_page_loads"))
 
 
-def heavy_hitter_users(counts: DataFrame, total: int, share: float = 0.01) -> DataFrame:
-    """Users with at least ``share`` of all ``total`` model rows (NULL names excluded).
+def heavy_hitter_users(counts: DataFrame, share: float = 0.01) -> DataFrame:
+    """Users with at least ``share`` of all model rows (NULL names excluded).
 
-    ``counts`` is user_load_counts of the model and ``total`` the sum of its
-    counts; the counts reported are exact.
+    ``counts`` is user_load_counts of the model (NULL user included, so it
+    sums to all model rows).  Counts are exact; the total is a scalar
+    subquery over the counts, so no row reaches the driver and no task
+    sees all users.
     """
+    total = counts.agg(F.sum("num_page_loads")).scalar()
     return (counts.where(F.col("user_name").isNotNull() &
-                         (F.col("num_page_loads") >= F.lit(share * total)))
+                         (F.col("num_page_loads") >= F.lit(share) * total))
             .select("user_name", F.col("num_page_loads").alias("approx_loads")))
 
 
-def sampled_page_shares(model: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Page shares estimated from a Bernoulli sample of the model.
+def sampled_page_counts(model: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Rows per page in a Bernoulli sample of the model.
 
     A row is kept when a seeded hash of its values falls below the fraction,
     so the sample does not depend on partitioning or run.
     """
     buckets = 1_000_000
     h = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in model.columns]), F.lit(buckets))
-    sample = model.where(h < int(fraction * buckets))
-    counts = sample.groupBy("page").agg(F.count(F.lit(1)).alias("sampled_rows"))
-    # One row per distinct page text: small enough to total in one window.
-    return counts.withColumn("share", F.col("sampled_rows") /
-                             F.sum("sampled_rows").over(Window.partitionBy()))
+    return (model.where(h < int(fraction * buckets))
+            .groupBy("page").agg(F.count(F.lit(1)).alias("sampled_rows")))
+
+
+def with_share(counts: DataFrame, count_col: str, share_col: str = "share") -> DataFrame:
+    """Each row's share of the column total (a scalar subquery over ``counts``)."""
+    total = counts.agg(F.sum(count_col)).scalar()
+    return counts.withColumn(share_col, F.col(count_col) / total)

@@ -102,13 +102,13 @@ def approx_loads_per_user_quantiles(spark: SparkSession, data_dir: str) -> DataF
 def heavy_hitter_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users with at least one percent of all page loads."""
     counts = materialize(spark, r.user_load_counts(_model(spark, data_dir)), "user_counts")
-    total = counts.agg(F.sum("num_page_loads")).first()[0] or 0
-    return r.heavy_hitter_users(counts, total)
+    return r.heavy_hitter_users(counts)
 
 
 def sampled_page_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page shares estimated from a 1% sample of the model."""
-    return r.sampled_page_shares(_model(spark, data_dir))
+    counts = materialize(spark, r.sampled_page_counts(_model(spark, data_dir)), "page_sample")
+    return r.with_share(counts, "sampled_rows")
 
 
 # --------------------------------------------------------------------------
