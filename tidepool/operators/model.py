@@ -57,6 +57,11 @@ def dedup_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def row_count(df: DataFrame) -> DataFrame:
+    """Global count of rows, as a one-row frame; repeats are counted."""
+    return df.agg(F.count(F.lit(1)).alias("num_rows"))
+
+
 def build_model(recs: DataFrame) -> DataFrame:
     """Distinct page loads from raw records: flatten, type, then deduplicate."""
     return dedup_rows(flatten_records(recs))

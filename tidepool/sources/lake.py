@@ -15,7 +15,6 @@ scan of real files give, so every operator downstream works on either.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 from datetime import date
 
