@@ -27,6 +27,8 @@ def _norm(v, digits):
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if hasattr(v, "asDict"):
         return tuple(_norm(x, digits) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x, digits) for x in v.values())
     return v
 
 

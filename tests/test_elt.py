@@ -20,6 +20,7 @@ CASES = [
     (elt.orders_star_by_status_weekday, elt.ORDERS_BY_STATUS_WEEKDAY_SQL),
     (elt.hello_world_load, elt.HELLO_WORLD_TWICE_SQL),
     (elt.hello_world_name_counts, elt.HELLO_WORLD_NAME_COUNTS_SQL),
+    (elt.read_raw_page_loads, elt.RAW_PAGE_LOADS_SQL),
 ]
 
 
@@ -51,3 +52,14 @@ def test_hello_world_load_doubles_rows(spark, sf001):
     out = elt.hello_world_load(spark, sf001)
     n = spark.read.parquet(f"{sf001}/hello_world.parquet").count()
     assert out.groupBy().sum("num_rows").collect()[0][0] == 2 * n
+
+
+def test_load_staging_rows_at_a_fixed_time(spark, odd):
+    import datetime as dt
+
+    from tidepool.plans.inputs import lake_uri
+    at = dt.datetime(2026, 3, 1, 2, 30)
+    out = elt.load_staging(spark, odd, loaded_at=at.replace(tzinfo=dt.timezone.utc))
+    sql = elt.STAGING_ROWS_SQL_TEMPLATE.format(loaded_at=at.isoformat(sep=" "),
+                                               lake_uri=lake_uri(odd))
+    assert_same(out, sql, odd)

@@ -53,7 +53,14 @@ def test_stream_late_monitor(spark, sf001):
 
 def test_stream_staging_stages_every_line_once(spark, sf001):
     wh = run_warehouse(spark, "test_stream_staging")
-    _replay(spark, sf001, lambda s, r: sp.stream_load_staging(s, wh, "file:///lake", f"{r}/ck"))
+    started = []
+
+    def start(s, r):
+        query = sp.stream_load_staging(s, wh, "file:///lake", f"{r}/ck", start_empty=not started)
+        started.append(query)
+        return query
+
+    _replay(spark, sf001, start)
     staged = wh.read_path(wh.location("staging.page_load_v1"))
     from tidepool.plans.inputs import page_load_records
     recs = page_load_records(spark, sf001)
@@ -61,3 +68,31 @@ def test_stream_staging_stages_every_line_once(spark, sf001):
     got = staged.groupBy("loaded_from").count()
     want = recs.groupBy(F.concat(F.lit("file:///lake/"), "file_path").alias("loaded_from")).count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def _line(ts, page, user="u1"):
+    # a made-up page-load line
+    return ('{"metadata":{"name":"page_load","version":"v1","timestamp":"%s"},'
+            '"payload":{"page":"%s","user_name":"%s","browser":"Edge"}}' % (ts, page, user))
+
+
+def test_watermark_closes_windows_and_drops_late_rows(spark):
+    import datetime as dt
+    root = tempfile.mkdtemp(prefix="tidepool-wm-")
+    landed = dt.datetime(2026, 2, 20)
+    batches = [
+        [_line("2026-02-10T10:05:00", "/home"), _line("2026-02-10T10:50:00", "/home"),
+         _line("2026-02-10T10:50:00", "/home"), _line("2026-02-13T09:00:00", "/cart")],
+        # 2026-02-09 is more than two days behind the latest time seen: dropped
+        [_line("2026-02-09T08:00:00", "/home", "u2"), _line("2026-02-16T00:00:00", "/cart")],
+    ]
+    for i, bodies in enumerate(batches):
+        rows = [(f"raw/page_load/v1/2026/2/20/o{i}.jsonl", n + 1, b, landed) for n, b in enumerate(bodies)]
+        spark.createDataFrame(rows, sp.LINE_SCHEMA).write.mode("append").parquet(f"{root}/feed")
+        sp.stream_hourly_loads_with_watermark(sp.line_stream(spark, f"{root}/feed"), f"{root}/out",
+                                              f"{root}/ck").awaitTermination()
+    got = {(r.window_start.replace(tzinfo=None), r.page, r.num_page_loads)
+           for r in spark.read.parquet(f"{root}/out").collect()}
+    assert (dt.datetime(2026, 2, 10, 10), "/home", 2) in got
+    assert all(r[0] != dt.datetime(2026, 2, 9, 8) for r in got)
+    assert (dt.datetime(2026, 2, 16, 0), "/cart", 1) not in got

@@ -20,6 +20,7 @@ from tidepool.operators.model import (
 from tidepool.operators.staging import stage_records
 from tidepool.plans.inputs import (
     PAGE_LOAD_FLAT_SQL,
+    PAGE_LOAD_RECORDS_SQL,
     lake_uri,
     page_load_model,
     page_load_records,
@@ -259,8 +260,12 @@ def orders_star_by_status_weekday(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def hello_world_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create staging.hello_world if absent, append the greetings twice, count the pairs."""
-    wh = run_warehouse(spark, "hello_world_load")
+    """Create staging.hello_world if absent, append the greetings twice, count the pairs.
+
+    Each run is a fresh environment (its own namespaces), so the table
+    starts empty and the counts are twice the input's.
+    """
+    wh = run_warehouse(spark, "hello_world_load", own_namespaces=True)
     wh.create_namespace("staging")
     wh.create_table("staging.hello_world", "greeting STRING, name STRING")
     rows = read_table(spark, data_dir, "hello_world")
@@ -356,3 +361,21 @@ SELECT count(*) AS model_rows, count(*) AS fact_rows, count(*) AS report_total,
        count(*) FILTER (WHERE event_ts IS NULL) AS null_date_ids,
        0 AS orphan_ids
 FROM model""")
+
+#: Nested v1 records as read_raw_page_loads returns them on these tables
+#: (payload keys browser, extra, page, user_name).
+RAW_PAGE_LOADS_SQL = """
+SELECT CASE WHEN json_type(j, '$.metadata') = 'OBJECT' THEN struct_pack(
+         name := j->>'$.metadata.name', timestamp := j->>'$.metadata.timestamp',
+         version := j->>'$.metadata.version') END AS metadata,
+       CASE WHEN json_type(j, '$.payload') = 'OBJECT' THEN struct_pack(
+         browser := j->>'$.payload.browser', extra := j->>'$.payload.extra',
+         page := j->>'$.payload.page', user_name := j->>'$.payload.user_name') END AS payload,
+       CASE WHEN NOT is_object THEN body END AS _corrupt_record
+FROM (""" + PAGE_LOAD_RECORDS_SQL + ")"
+
+#: Staging rows for a load at a given time and lake URI ({loaded_at}, {lake_uri}).
+STAGING_ROWS_SQL_TEMPLATE = RAW_PAGE_LOADS_SQL.replace(
+    "CASE WHEN NOT is_object THEN body END AS _corrupt_record",
+    "CASE WHEN NOT is_object THEN body END AS _corrupt_record, "
+    "TIMESTAMP '{loaded_at}' AS loaded_at, '{lake_uri}/' || file_path AS loaded_from")

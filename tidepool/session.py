@@ -27,11 +27,19 @@ def shared_folder(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def run_warehouse(spark: SparkSession, job: str) -> Warehouse:
-    """A warehouse of its own for one run of a job: a new folder and namespace prefix."""
+def run_warehouse(spark: SparkSession, job: str, own_namespaces: bool = False) -> Warehouse:
+    """The session catalog's warehouse, with a new storage folder for one run of a job.
+
+    Tables keep their names (staging.page_load_v1, star.dim_user, ...); every
+    version a run writes lands below the run's own folder, so runs never
+    write into each other's files.  With ``own_namespaces`` the run also gets
+    namespaces of its own (a run-specific prefix), for jobs whose result
+    depends on what the catalog already holds, such as create-if-absent and
+    append.
+    """
     run = uuid.uuid4().hex[:12]
     return Warehouse(spark, f"{shared_folder(spark)}/tidepool/{job}-{run}",
-                     namespace_prefix=f"tp{run}_")
+                     namespace_prefix=f"run{run}_" if own_namespaces else "")
 
 
 def materialize(spark: SparkSession, df, label: str = "work"):

@@ -72,14 +72,19 @@ def replace_whole(wh: Warehouse, name: str) -> Callable[[DataFrame, int], None]:
 
 # ------------------------------------------------------------------ jobs
 def stream_load_staging(lines: DataFrame, wh: Warehouse, lake_uri: str, checkpoint: str,
-                        once: bool = True, name: str = "staging.page_load_v1") -> StreamingQuery:
-    """Append each batch's v1 records to staging with lineage (loaded_at = batch time)."""
+                        once: bool = True, name: str = "staging.page_load_v1",
+                        start_empty: bool = False) -> StreamingQuery:
+    """Append each batch's v1 records to staging with lineage (loaded_at = batch time).
+
+    The table is created if absent; ``start_empty`` replaces an existing
+    one with an empty table first, for a stream that starts a new staging.
+    """
     wh.create_namespace(name.split(".")[0])
     struct = STAGING_ENVELOPE.struct()
     empty = wh.spark.createDataFrame([], T.StructType(
         list(struct.fields) + [T.StructField("loaded_at", T.TimestampType()),
                                T.StructField("loaded_from", T.StringType())]))
-    if not wh.exists(name):
+    if start_empty or not wh.exists(name):
         wh.overwrite(empty, name, partition_by=["loaded_from"], keep_definition=False)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
