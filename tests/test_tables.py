@@ -81,3 +81,15 @@ def test_scale_settings_size_partitions():
     s = scale_settings(100 * 2**40)
     assert int(s["spark.sql.shuffle.partitions"]) == 409600
     assert scale_settings(1)["spark.sql.shuffle.partitions"] == "200"
+
+
+def test_partitioned_overwrite_moves_location_in_place(spark):
+    wh = run_warehouse(spark, "test_swap")
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "x int, p string")
+    wh.overwrite(df, "s.swap", partition_by=["p"], keep_definition=False)
+    first = wh.location("s.swap")
+    assert not wh._tracks_partitions("s.swap")
+    wh.overwrite(spark.createDataFrame([(3, "c")], "x int, p string"), "s.swap")
+    assert wh.location("s.swap") != first
+    assert [tuple(r) for r in wh.table("s.swap").collect()] == [(3, "c")]
+    assert wh.partition_columns("s.swap") == ["p"]

@@ -1,7 +1,9 @@
 """Catalog tables kept as Parquet folders below one warehouse root.
 
 Every full rewrite goes to a new, never reused version folder, and the
-catalog entry is pointed at it only after the write has committed.  Appends
+catalog entry is pointed at it only after the write has committed, with one
+ALTER TABLE ... SET LOCATION (partitioned tables included: their partitions
+are found by listing the version folder).  Appends
 add files to the current version, and partition replacement swaps the
 folders of the partitions it rewrites.  A failed
 write therefore leaves the previous version readable, and a reader that
@@ -23,6 +25,10 @@ def _q(identifier: str) -> str:
     return ".".join(f"`{part}`" for part in identifier.split("."))
 
 
+def _shape(schema: T.StructType) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+
+
 def _lit(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -79,10 +85,7 @@ class Warehouse:
         self.create_namespace(name.split(".")[0])
         if self.exists(name):
             return False
-        ddl = schema if isinstance(schema, str) else schema.toDDL()
-        parts = f" PARTITIONED BY ({', '.join(_q(c) for c in partition_by)})" if partition_by else ""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {_q(self.qualified(name))} ({ddl}) "
-                       f"USING {self.fmt}{parts} LOCATION {_lit(self.new_version_path(name))}")
+        self._create(name, schema, partition_by, self.new_version_path(name), if_not_exists=True)
         return True
 
     def table(self, name: str) -> DataFrame:
@@ -187,21 +190,46 @@ class Warehouse:
             out[name] = self.table(name)
         return out
 
+    def _create(self, name: str, schema: T.StructType | str, part_cols: Sequence[str],
+                path: str, if_not_exists: bool = False) -> None:
+        """CREATE TABLE over a folder.  Partitions are found by listing the
+        folder rather than kept in the catalog, so that moving the table to a
+        new version is one ALTER TABLE ... SET LOCATION."""
+        ddl = schema if isinstance(schema, str) else schema.toDDL()
+        parts = f" PARTITIONED BY ({', '.join(_q(c) for c in part_cols)})" if part_cols else ""
+        guard = "IF NOT EXISTS " if if_not_exists else ""
+        key = "spark.sql.hive.manageFilesourcePartitions"
+        before = self.spark.conf.get(key)
+        self.spark.conf.set(key, "false")
+        try:
+            self.spark.sql(f"CREATE TABLE {guard}{_q(self.qualified(name))} ({ddl}) "
+                           f"USING {self.fmt}{parts} LOCATION {_lit(path)}")
+        finally:
+            self.spark.conf.set(key, before)
+
+    def _tracks_partitions(self, name: str) -> bool:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_q(self.qualified(name))}").collect()
+        return any(r.col_name == "Partition Provider" and r.data_type == "Catalog" for r in rows)
+
     def _point(self, name: str, path: str, part_cols: Sequence[str], existing: bool,
                schema: T.StructType) -> None:
+        """Make the table read the version at ``path``.
+
+        When columns and partitioning are unchanged this is a single catalog
+        update, so readers see the old version or the new one, never neither.
+        A changed definition needs the entry made anew.
+        """
         qname = _q(self.qualified(name))
-        if existing and not part_cols and not self.partition_columns(name):
-            self.spark.sql(f"ALTER TABLE {qname} SET LOCATION {_lit(path)}")
-            self.spark.catalog.refreshTable(self.qualified(name))
-            return
         if existing:
-            # Partition locations live in the catalog, so the entry is made anew.
+            same = (self.partition_columns(name) == list(part_cols)
+                    and _shape(self.table(name).schema) == _shape(schema)
+                    and not self._tracks_partitions(name))
+            if same:
+                self.spark.sql(f"ALTER TABLE {qname} SET LOCATION {_lit(path)}")
+                self.spark.catalog.refreshTable(self.qualified(name))
+                return
             self.spark.sql(f"DROP TABLE {qname}")
-        parts = f" PARTITIONED BY ({', '.join(_q(c) for c in part_cols)})" if part_cols else ""
-        self.spark.sql(f"CREATE TABLE {qname} ({schema.toDDL()}) USING {self.fmt}{parts} "
-                       f"LOCATION {_lit(path)}")
-        if part_cols:
-            self.spark.catalog.recoverPartitions(self.qualified(name))
+        self._create(name, schema, part_cols, path)
 
     def compact(self, name: str, files: int | None = None) -> DataFrame:
         """Rewrite a table into fewer, larger files without changing its rows.
