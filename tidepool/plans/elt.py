@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,7 +28,7 @@ from tidepool.plans.inputs import (
     with_model,
 )
 from tidepool.session import materialize, run_concurrently, run_warehouse
-from tidepool.sources.lake import records
+from tidepool.sources.lake import nested_records
 from tidepool.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -85,12 +85,13 @@ def store_model(wh: Warehouse, flat: DataFrame) -> ModelBuild:
 
 @dataclass
 class Star:
+    """Frames over the stored star tables."""
+
     dim_user: DataFrame
     dim_page: DataFrame
     dim_browser: DataFrame
     dim_date: DataFrame
     fact: DataFrame
-    extra: dict = field(default_factory=dict)
 
 
 def store_dimension(wh: Warehouse, dim: DataFrame, name: str, id_col: str) -> DataFrame:
@@ -106,8 +107,7 @@ def store_star(wh: Warehouse, model: DataFrame) -> Star:
     Fact keys are computed from natural keys, so the fact does not wait for
     the dimensions: all five tables are written at the same time.
     """
-    for ns in ("star",):
-        wh.create_namespace(ns)
+    wh.create_namespace("star")
     steps = {
         "dim_user": lambda: store_dimension(
             wh, star.build_dimension(model, "user_name", "user_id"), DIM_USER, "user_id"),
@@ -126,7 +126,6 @@ def store_star(wh: Warehouse, model: DataFrame) -> Star:
 # ------------------------------------------------------------------ jobs
 def read_raw_page_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested v1 records with an inferred schema; corrupt lines in _corrupt_record."""
-    from tidepool.sources.lake import nested_records
     return nested_records(page_load_records(spark, data_dir))
 
 
