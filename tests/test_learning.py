@@ -19,7 +19,7 @@ def test_kmeans_assigns_every_user(spark, sf01):
 
 
 def test_propensity_beats_chance_on_held_out_users(spark, sf01):
-    fitted = ml.checkout_propensity(page_load_model(spark, sf01))
+    fitted = ml.checkout_propensity(ml.checkout_examples(page_load_model(spark, sf01)).cache())
     assert fitted.test_auc > 0.6
     assert fitted.scores.where(~F.col("checkout_probability").between(0, 1)).count() == 0
 

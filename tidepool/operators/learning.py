@@ -30,12 +30,13 @@ def user_page_shares(model: DataFrame) -> DataFrame:
                     *[(F.col(c) / total).alias(f"{c}_share") for c in PAGE_FEATURES])
 
 
-def kmeans_user_segments(model: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
+def kmeans_user_segments(shares: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
     """Segment users by their page-share vectors with k-means (k-means|| start).
 
-    Returns user_name, segment (0..k-1), num_page_loads and the shares.
+    ``shares`` is user_page_shares of the model; each k-means iteration
+    passes over it, so callers store it first.  Returns user_name, segment
+    (0..k-1), num_page_loads and the shares.
     """
-    shares = user_page_shares(model)
     cols = [f"{c}_share" for c in PAGE_FEATURES]
     features = VectorAssembler(inputCols=cols, outputCol="features").transform(shares)
     fitted = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(features)
@@ -72,14 +73,15 @@ class PropensityModel:
     test_auc: float
 
 
-def checkout_propensity(model: DataFrame, test_share: float = 0.2, seed: int = 7) -> PropensityModel:
+def checkout_propensity(examples: DataFrame, test_share: float = 0.2, seed: int = 7) -> PropensityModel:
     """Fit gradient-boosted trees on a hash-split training part and score every (user, date).
 
     Trees capture the uneven effect of the number of earlier loads.  The
     split depends only on the user name, so no user is in both parts; the
-    area under the ROC curve is measured on the held-out users.
+    area under the ROC curve is measured on the held-out users.  ``examples``
+    is checkout_examples of the model, stored by the caller since boosting
+    passes over it many times.
     """
-    examples = checkout_examples(model)
     feats = list(PROPENSITY_PAGES) + ["loads_before"]
     data = VectorAssembler(inputCols=feats, outputCol="features").transform(
         examples.withColumns({c: F.col(c).cast("double") for c in feats})
@@ -102,14 +104,14 @@ def daily_counts(model: DataFrame) -> DataFrame:
             .groupBy(utc_date(F.col("event_ts")).alias("date")).agg(F.count(F.lit(1)).alias("n")))
 
 
-def daily_load_forecast(model: DataFrame, horizon: int = 7, history_days: int = 28) -> DataFrame:
+def daily_load_forecast(per_day: DataFrame, horizon: int = 7, history_days: int = 28) -> DataFrame:
     """Forecast page loads for the ``horizon`` days after the last event date.
 
-    A linear trend plus weekday effects is fitted to the last ``history_days``
-    days of daily counts (days without loads count as 0).  Forecasts are
-    floored at 0.
+    ``per_day`` is daily_counts of the model (one row per date, stored by the
+    caller: the solver passes over it repeatedly).  A linear trend plus
+    weekday effects is fitted to the last ``history_days`` days (days
+    without loads count as 0).  Forecasts are floored at 0.
     """
-    per_day = daily_counts(model)
     bounds = per_day.agg(F.max("date").alias("last"))
     days = bounds.select(F.explode(F.sequence(F.date_sub("last", history_days - 1), F.col("last")))
                          .alias("date"), "last")
