@@ -78,6 +78,25 @@ def test_land_and_read_back_real_files(spark):
     assert got == sorted([b for _, b in LINES if b.strip()] * 2)
     assert back.select("file_path").distinct().count() >= 6
     assert all(r.file_path.startswith("raw/page_load/v1/2026/3/2/") for r in back.collect())
+    per_object = back.groupBy("file_path").agg(F.collect_list("line_no").alias("n")).collect()
+    assert all(sorted(r.n) == list(range(1, len(r.n) + 1)) for r in per_object)
+
+
+def test_line_numbers_of_real_objects(spark):
+    import os
+    root = tempfile.mkdtemp(prefix="tidepool-lines-")
+    folder = os.path.join(root, "raw/page_load/v1/2026/2/3")
+    os.makedirs(folder)
+    # made-up objects: blank lines, CRLF endings, no final newline, an empty object
+    with open(os.path.join(folder, "a.jsonl"), "w", newline="") as fh:
+        fh.write('{"a":1}\r\n\r\n{"b":2}\n')
+    with open(os.path.join(folder, "b.jsonl"), "w", newline="") as fh:
+        fh.write('{"c":3}\n  \n{broken')
+    open(os.path.join(folder, "c.jsonl"), "w").close()
+    got = sorted((r.file_path.rsplit("/", 1)[1], r.line_no, r.body)
+                 for r in read_text_objects(spark, root, "raw/page_load/").collect())
+    assert got == [("a.jsonl", 1, '{"a":1}'), ("a.jsonl", 2, ""), ("a.jsonl", 3, '{"b":2}'),
+                   ("b.jsonl", 1, '{"c":3}'), ("b.jsonl", 2, "  "), ("b.jsonl", 3, "{broken")]
 
 
 def test_read_jsonl_from_real_files(spark):

@@ -36,19 +36,27 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_text_objects(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     """Read real JSON Lines objects under ``root/prefix`` as lake lines.
 
-    file_path is the object key relative to ``root`` and landed_at the
-    object's modification time.  Text scans carry no line position, so
-    line_no is NULL here.
+    Each object is read whole (one row per file, so a task holds at most
+    one object at a time) and split at line feeds, which gives exact line
+    numbers; a carriage return before a line feed is dropped, and the empty
+    piece after a final line feed is not a line.  file_path is the object
+    key relative to ``root`` ('raw/...'), landed_at the object's
+    modification time.
     """
     base = root.rstrip("/")
-    scan = spark.read.option("recursiveFileLookup", "true").text(f"{base}/{prefix}")
+    scan = (spark.read.option("recursiveFileLookup", "true")
+            .text(f"{base}/{prefix}", wholetext=True))
     uri = F.col("_metadata.file_path")
-    return scan.select(
+    text = F.regexp_replace(F.col("value"), r"\n$", "")
+    objects = scan.select(
         F.regexp_extract(uri, r"(raw/.*)$", 1).alias("file_path"),
-        F.lit(None).cast("int").alias("line_no"),
-        F.col("value").alias("body"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
-    )
+        F.when(F.col("value") == "", F.array().cast("array<string>"))
+         .otherwise(F.split(text, "\n", -1)).alias("lines"))
+    return objects.select(
+        "file_path", F.posexplode("lines").alias("pos", "raw"), "landed_at").select(
+        "file_path", (F.col("pos") + 1).cast("int").alias("line_no"),
+        F.regexp_replace(F.col("raw"), "\r$", "").alias("body"), "landed_at")
 
 
 def read_jsonl(spark: SparkSession, root: str, event: str, version: str,
