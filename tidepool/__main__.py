@@ -36,7 +36,8 @@ def main(argv=None) -> None:
     parser.add_argument("--output", help="write the result as Parquet here instead of printing it")
     parser.add_argument("--show", type=int, default=50, help="rows to print")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"tidepool {args.job}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"tidepool {args.job}")
+             .config("spark.ui.enabled", "false").getOrCreate())
     result = jobs()[args.job](spark, args.data_dir)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
