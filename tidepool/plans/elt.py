@@ -49,7 +49,8 @@ def store_staging(wh: Warehouse, recs: DataFrame, uri: str,
     """Full refresh of staging: all records, partitioned by source object.
 
     All previous partitions are replaced, not only those with new rows.
-    The write needs no shuffle when each object's lines arrive together.
+    The write needs no shuffle when each object's lines arrive together
+    and the input has at least as many splits as the cluster has cores.
     One partition per object mirrors the lake; for lakes with very many
     objects pass ``partition_by=("landing_date",)``, which adds the
     object's UTC landing date and keeps one partition per day (a day's
@@ -58,10 +59,12 @@ def store_staging(wh: Warehouse, recs: DataFrame, uri: str,
     at = loaded_at or datetime.now(timezone.utc)
     staged = stage_records(recs, uri, at, landing_date="landing_date" in partition_by)
     # A lake read keeps each object's lines together, so every task writes
-    # about one file per object after a local sort: no shuffle of the records.
-    # Fragmented input can be tidied afterwards with Warehouse.compact.
+    # about one file per object after a local sort, with no shuffle of the
+    # records.  Only an input split into fewer parts than the cluster has
+    # cores is spread out first, so that more tasks share the write.
+    narrow = staged.rdd.getNumPartitions() < wh.spark.sparkContext.defaultParallelism
     return wh.overwrite(staged, STAGING, partition_by=list(partition_by), keep_definition=False,
-                        cluster=False)
+                        cluster=narrow)
 
 
 @dataclass

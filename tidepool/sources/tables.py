@@ -76,6 +76,12 @@ class Warehouse:
                 return r.data_type
         raise ValueError(f"table {name} has no location")
 
+    def schema(self, name: str) -> T.StructType:
+        """The table's declared columns, from the catalog alone (no file listing)."""
+        cols = self.spark.catalog.listColumns(self.qualified(name))
+        ddl = ", ".join(f"`{c.name}` {c.dataType}" for c in cols)
+        return self.spark.createDataFrame([], ddl).schema
+
     def partition_columns(self, name: str) -> list[str]:
         return [c.name for c in self.spark.catalog.listColumns(self.qualified(name)) if c.isPartition]
 
@@ -89,10 +95,17 @@ class Warehouse:
         return True
 
     def table(self, name: str) -> DataFrame:
-        """SELECT * by catalog name."""
-        self.spark.catalog.refreshTable(self.qualified(name))
+        """SELECT * by catalog name.
+
+        Every change made through this class is a Spark command that drops
+        cached listings itself; call refresh() after files changed otherwise.
+        """
         return self.spark.table(self.qualified(name))
 
+    def refresh(self, name: str) -> None:
+        """Forget cached file listings of a table whose files changed outside Spark."""
+        self.spark.catalog.refreshTable(self.qualified(name))
+
     def read_path(self, path: str, schema: T.StructType | None = None) -> DataFrame:
         """Read one stored version folder (immutable once written)."""
         reader = self.spark.read.format(self.fmt)
@@ -116,7 +129,7 @@ class Warehouse:
         Spark stages the new files and swaps partition folders at commit, so
         a failed run keeps the previous rows of every partition.
         """
-        cols = [f.name for f in self.table(name).schema.fields]
+        cols = [f.name for f in self.schema(name).fields]
         key = "spark.sql.sources.partitionOverwriteMode"
         # The writing frame may belong to another session (e.g. a streaming batch's).
         session = df.sparkSession
@@ -126,7 +139,6 @@ class Warehouse:
             df.select(*cols).write.mode("overwrite").insertInto(self.qualified(name))
         finally:
             session.conf.set(key, before)
-        self.spark.catalog.refreshTable(self.qualified(name))
 
     def overwrite(self, df: DataFrame, name: str, partition_by: Sequence[str] | None = None,
                   sort_within: Sequence[str] = (), keep_definition: bool = True,
@@ -143,7 +155,7 @@ class Warehouse:
         self.create_namespace(name.split(".")[0])
         existing = self.exists(name)
         if existing and keep_definition:
-            target = self.table(name).schema
+            target = self.schema(name)
             part_cols = self.partition_columns(name) if partition_by is None else list(partition_by)
             df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
         else:
@@ -221,12 +233,13 @@ class Warehouse:
         """
         qname = _q(self.qualified(name))
         if existing:
-            same = (self.partition_columns(name) == list(part_cols)
-                    and _shape(self.table(name).schema) == _shape(schema)
+            cols = self.spark.catalog.listColumns(self.qualified(name))
+            same = ([c.name for c in cols if c.isPartition] == list(part_cols)
+                    and [(c.name, c.dataType) for c in cols] == _shape(schema)
                     and not self._tracks_partitions(name))
             if same:
+                # The command also drops cached file listings of the table.
                 self.spark.sql(f"ALTER TABLE {qname} SET LOCATION {_lit(path)}")
-                self.spark.catalog.refreshTable(self.qualified(name))
                 return
             self.spark.sql(f"DROP TABLE {qname}")
         self._create(name, schema, part_cols, path)

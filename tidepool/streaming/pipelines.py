@@ -90,7 +90,7 @@ def stream_load_staging(lines: DataFrame, wh: Warehouse, lake_uri: str, checkpoi
     def sink(batch: DataFrame, batch_id: int) -> None:
         staged = add_lineage(nested_records(records(batch), STAGING_ENVELOPE, keep=("file_path",)),
                              lake_uri).drop("file_path")
-        wh.replace_partitions(conform(staged, wh.table(name).schema), name)
+        wh.replace_partitions(conform(staged, wh.schema(name)), name)
 
     return _run(lines.writeStream.foreachBatch(sink), checkpoint, once)
 
