@@ -63,3 +63,17 @@ def test_load_staging_rows_at_a_fixed_time(spark, odd):
     sql = elt.STAGING_ROWS_SQL_TEMPLATE.format(loaded_at=at.isoformat(sep=" "),
                                                lake_uri=lake_uri(odd))
     assert_same(out, sql, odd)
+
+
+def test_star_does_not_depend_on_partitioning(spark, sf001):
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    results = []
+    try:
+        for n in ("3", "11"):
+            spark.conf.set(key, n)
+            results.append((sorted(map(tuple, elt.build_fact_page_load(spark, sf001).collect()), key=str),
+                            sorted(map(tuple, elt.build_dim_user(spark, sf001).collect()), key=str)))
+    finally:
+        spark.conf.set(key, before)
+    assert results[0] == results[1]
