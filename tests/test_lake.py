@@ -22,6 +22,7 @@ CASES = [
     (lake.build_model_all_versions, lake.MODEL_ALL_VERSIONS_SQL),
     (lake.object_load_latency, lake.OBJECT_LOAD_LATENCY_SQL),
     (lake.page_path_variants, lake.PAGE_PATH_VARIANTS_SQL),
+    (lake.duplicate_object_report, lake.DUPLICATE_OBJECTS_SQL),
 ]
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import quality as q
 from tidepool.plans.inputs import (
+    ISO_TIMESTAMP_SQL,
     PAGE_LOAD_FLAT_SQL,
     PAGE_LOAD_RECORDS_SQL,
     landed_lines,
@@ -274,3 +275,29 @@ SELECT CASE WHEN regexp_replace(bare, '/+$', '') = '' THEN CASE WHEN bare = '' T
             ELSE regexp_replace(bare, '/+$', '') END AS page_path,
        count(*) AS num_variants, sum(n) AS num_page_loads
 FROM pages GROUP BY 1""")
+
+#: Copies stated directly: each object's lines, in order, joined into one text.
+DUPLICATE_OBJECTS_SQL = r"""
+WITH lines AS (
+  SELECT file_path, line_no, landed_at AT TIME ZONE 'UTC' AS landed_at,
+         CASE WHEN json_type(try_cast(body AS JSON)) = 'OBJECT' THEN
+           'j' || to_json(struct_pack(
+             n := try_cast(body AS JSON)->>'$.metadata.name',
+             v := try_cast(body AS JSON)->>'$.metadata.version',
+             t := epoch_us(""" + ISO_TIMESTAMP_SQL.format(
+    x="(try_cast(body AS JSON)->>'$.metadata.timestamp')") + r"""),
+             p := try_cast(body AS JSON)->>'$.payload.page',
+             u := try_cast(body AS JSON)->>'$.payload.user_name',
+             b := try_cast(body AS JSON)->>'$.payload.browser'))
+         ELSE 'b' || body END AS line
+  FROM landed_lines
+), objects AS (
+  SELECT file_path, max(landed_at) AS landed_at, count(*) AS n,
+         string_agg(line, chr(1) ORDER BY line_no) AS content
+  FROM lines GROUP BY file_path
+), ranked AS (
+  SELECT file_path, first_value(file_path) OVER (PARTITION BY n, content
+           ORDER BY landed_at, file_path) AS original_path
+  FROM objects
+)
+SELECT file_path, original_path FROM ranked WHERE file_path <> original_path"""
