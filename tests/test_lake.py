@@ -23,6 +23,7 @@ CASES = [
     (lake.object_load_latency, lake.OBJECT_LOAD_LATENCY_SQL),
     (lake.page_path_variants, lake.PAGE_PATH_VARIANTS_SQL),
     (lake.duplicate_object_report, lake.DUPLICATE_OBJECTS_SQL),
+    (lake.user_name_variants, lake.USER_NAME_VARIANTS_SQL),
 ]
 
 

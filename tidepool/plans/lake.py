@@ -301,3 +301,18 @@ WITH lines AS (
   FROM objects
 )
 SELECT file_path, original_path FROM ranked WHERE file_path <> original_path"""
+
+#: Unicode White_Space as an RE2 character class.
+WHITE_SPACE_CLASS = (r"[\x{9}-\x{d}\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+                     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
+
+#: Names grouped by NFC form, lower case and squeezed white space.
+USER_NAME_VARIANTS_SQL = with_model(f"""
+, names AS (SELECT user_name, count(*) AS n FROM model WHERE user_name IS NOT NULL GROUP BY 1),
+normed AS (
+  SELECT n, regexp_replace(regexp_replace(lower(nfc_normalize(user_name)),
+           '^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$', '', 'g'),
+           '{WHITE_SPACE_CLASS}+', ' ', 'g') AS normalized_name
+  FROM names)
+SELECT normalized_name, count(*) AS num_spellings, sum(n) AS num_page_loads
+FROM normed GROUP BY 1 HAVING count(*) >= 2""")
