@@ -94,6 +94,17 @@ class Warehouse:
         self._create(name, schema, partition_by, self.new_version_path(name), if_not_exists=True)
         return True
 
+    def register(self, name: str, path: str, schema: T.StructType,
+                 partition_by: Sequence[str] = ()) -> None:
+        """Name a folder written by someone else (e.g. a streaming file sink), if not yet named.
+
+        A streaming sink's folder is read through its commit log, so the
+        table shows only the files of committed batches.
+        """
+        self.create_namespace(name.split(".")[0])
+        if not self.exists(name):
+            self._create(name, schema, partition_by, path, if_not_exists=True)
+
     def table(self, name: str) -> DataFrame:
         """SELECT * by catalog name.
 

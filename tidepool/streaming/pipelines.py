@@ -105,10 +105,17 @@ def deduplicated_model(lines: DataFrame) -> DataFrame:
 
 
 def stream_build_model(lines: DataFrame, model_path: str, checkpoint: str,
-                       once: bool = True) -> StreamingQuery:
-    """Append new distinct model rows to the model folder (exactly once, file sink)."""
+                       once: bool = True, wh: Warehouse | None = None,
+                       name: str = "model.page_load") -> StreamingQuery:
+    """Append new distinct model rows to the model folder (exactly once, file sink).
+
+    With a warehouse, the folder is also the catalog table ``name``.
+    """
     use_disk_state(lines.sparkSession)
-    return _run(deduplicated_model(lines).writeStream.format("parquet").outputMode("append")
+    model = deduplicated_model(lines)
+    if wh is not None:
+        wh.register(name, model_path, model.schema)
+    return _run(model.writeStream.format("parquet").outputMode("append")
                 .option("path", model_path), checkpoint, once)
 
 
@@ -152,13 +159,21 @@ def late_events_per_object(batch: DataFrame) -> DataFrame:
 
 
 def stream_late_event_monitor(lines: DataFrame, out_path: str, checkpoint: str,
-                              once: bool = True) -> StreamingQuery:
+                              once: bool = True, wh: Warehouse | None = None,
+                              name: str = "reports.late_event_monitor") -> StreamingQuery:
     """One row per arriving object with its late and future record counts.
 
     Objects arrive whole, so each batch is aggregated on its own and no
     state is kept.  A batch's rows go to ``out_path/batch_id=<id>``, which a
-    replay of that batch overwrites.
+    replay of that batch overwrites; with a warehouse the folder is also the
+    catalog table ``name``, partitioned by batch_id.
     """
+    if wh is not None:
+        schema = T.StructType([
+            T.StructField("file_path", T.StringType()), T.StructField("landed_at", T.TimestampType()),
+            T.StructField("num_records", T.LongType()), T.StructField("num_late", T.LongType()),
+            T.StructField("num_future", T.LongType()), T.StructField("batch_id", T.LongType())])
+        wh.register(name, out_path, schema, ["batch_id"])
     def sink(batch: DataFrame, batch_id: int) -> None:
         late_events_per_object(batch).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
 
