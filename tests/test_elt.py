@@ -77,3 +77,15 @@ def test_star_does_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set(key, before)
     assert results[0] == results[1]
+
+
+def test_model_build_reports_counts(spark, sf001):
+    from tidepool.operators.model import flatten_records
+    from tidepool.plans.inputs import page_load_records
+    from tidepool.session import run_warehouse
+    wh = run_warehouse(spark, "test_model_runs", own_namespaces=True)
+    built = elt.store_model(wh, flatten_records(page_load_records(spark, sf001)))
+    row = elt.staging_row_count(spark, sf001).collect()[0]
+    assert (built.records, built.model_rows) == (row.staged_records, row.model_rows)
+    runs = wh.table(elt.MODEL_RUNS).collect()
+    assert [(r.records, r.model_rows) for r in runs] == [(built.records, built.model_rows)]

@@ -67,28 +67,38 @@ def store_staging(wh: Warehouse, recs: DataFrame, uri: str,
                         cluster=narrow)
 
 
+MODEL_RUNS = "model.page_load_runs"
+
+
 @dataclass
 class ModelBuild:
-    """The stored model and the number of records it was built from."""
+    """The stored model, the records it was built from and the rows it kept."""
 
     table: DataFrame
     records: int
+    model_rows: int
 
 
 def store_model(wh: Warehouse, flat: DataFrame) -> ModelBuild:
     """Deduplicate flat rows and replace the model table with them.
 
-    The record count before deduplication is observed during the write, so
-    the input is scanned once.  Files are sorted by event time so that time
-    filters can skip row groups.
+    The record count before deduplication and the row count after it are
+    observed during the write, so the input is scanned once; both are
+    appended to model.page_load_runs with the build time.  Files are sorted
+    by event time so that time filters can skip row groups.
     """
-    obs = Observation("model_input")
-    counted = flat.observe(obs, F.count(F.lit(1)).alias("records"))
-    stored = wh.overwrite(dedup_rows(counted), MODEL, partition_by=[], sort_within=["event_ts"],
+    seen, kept = Observation("model_input"), Observation("model_output")
+    counted = flat.observe(seen, F.count(F.lit(1)).alias("records"))
+    distinct = dedup_rows(counted).observe(kept, F.count(F.lit(1)).alias("rows"))
+    stored = wh.overwrite(distinct, MODEL, partition_by=[], sort_within=["event_ts"],
                           keep_definition=False)
-    n = obs.get["records"]
-    log.info("model built from %d records", n)
-    return ModelBuild(stored, n)
+    n, m = seen.get["records"], kept.get["rows"]
+    log.info("model built from %d records: %d distinct rows", n, m)
+    wh.create_table(MODEL_RUNS, "built_at TIMESTAMP, records BIGINT, model_rows BIGINT")
+    wh.append(wh.spark.createDataFrame([(datetime.now(timezone.utc), n, m)],
+                                       "built_at timestamp, records bigint, model_rows bigint"),
+              MODEL_RUNS)
+    return ModelBuild(stored, n, m)
 
 
 @dataclass
