@@ -230,10 +230,14 @@ def land_jsonl(lines: DataFrame, lake_root: str, event: str, version: str,
 
 
 def object_names(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct object names (file_name) currently in a folder; empty if it is absent."""
+    """Object names (file_name) currently in a folder; empty if it is absent.
+
+    Only the listing is read: the binary-file source skips file contents
+    when they are not selected.
+    """
     try:
-        return (spark.read.text(folder).select(F.col("_metadata.file_name").alias("file_name"))
-                .distinct())
+        return (spark.read.format("binaryFile").load(folder)
+                .select(F.col("_metadata.file_name").alias("file_name")))
     except Exception as exc:  # an absent folder has no objects
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
