@@ -122,3 +122,16 @@ def test_staging_by_landing_day(spark):
     out = store_staging(wh, records(lines_frame(spark)), "s3a://lake", partition_by=("landing_date",))
     assert out.columns[-1] == "landing_date" and out.count() == 7
     assert wh.partition_columns(STAGING) == ["landing_date"]
+
+
+def test_empty_lake_stages_nothing(spark):
+    from tidepool.plans.elt import store_model, store_staging
+    from tidepool.operators.model import flatten_records
+    from tidepool.session import run_warehouse
+    wh = run_warehouse(spark, "test_empty", own_namespaces=True)
+    # a lake whose only line is blank
+    lines = spark.createDataFrame([(A, 1, "  ", dt.datetime(2025, 1, 2))],
+                                  "file_path string, line_no int, body string, landed_at timestamp")
+    staged = store_staging(wh, records(lines), "s3a://lake")
+    assert staged.count() == 0
+    assert store_model(wh, flatten_records(records(lines))).model_rows == 0

@@ -92,7 +92,10 @@ def store_model(wh: Warehouse, flat: DataFrame) -> ModelBuild:
     distinct = dedup_rows(counted).observe(kept, F.count(F.lit(1)).alias("rows"))
     stored = wh.overwrite(distinct, MODEL, partition_by=[], sort_within=["event_ts"],
                           keep_definition=False)
-    n, m = seen.get["records"], kept.get["rows"]
+    try:
+        n, m = seen.get["records"], kept.get["rows"]
+    except Exception:  # an input planned away as empty reports no metrics
+        n, m = flat.count(), stored.count()
     log.info("model built from %d records: %d distinct rows", n, m)
     wh.create_table(MODEL_RUNS, "built_at TIMESTAMP, records BIGINT, model_rows BIGINT")
     wh.append(wh.spark.createDataFrame([(datetime.now(timezone.utc), n, m)],

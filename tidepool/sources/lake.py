@@ -187,7 +187,11 @@ def infer_envelope_schema(recs: DataFrame) -> EnvelopeSchema:
     meta = tuple(k.split(".", 1)[1] for k in found if k.startswith("metadata."))
     pay = tuple(k.split(".", 1)[1] for k in found if k.startswith("payload."))
     top = tuple(k[1:] for k in found if k.startswith(".") and k[1:] not in ("metadata", "payload"))
-    return EnvelopeSchema(metadata=meta, payload=pay, top_level=top)
+    # Parquet cannot store an empty struct: with no keys found (no records,
+    # or none that is an object) the declared envelope fields are used.
+    declared = EnvelopeSchema()
+    return EnvelopeSchema(metadata=meta or declared.metadata, payload=pay or declared.payload,
+                          top_level=top)
 
 
 def nested_records(recs: DataFrame, schema: EnvelopeSchema | None = None,
