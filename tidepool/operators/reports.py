@@ -1,9 +1,9 @@
 """Analytic reports over the page-load model.
 
 Every report is one or two grouped aggregations.  Counts are combined
-map-side before the shuffle, so a hot user or page (one account sends about
-a tenth of all events) only adds rows to the partial aggregates of the tasks
-that read it.  Windows run only over already-aggregated rows whose number per
+map-side before the shuffle, so a hot user or page (a monitoring account can
+send a large share of all events) only adds rows to the partial aggregates of
+the tasks that read it.  Windows run only over already-aggregated rows whose number per
 partition is bounded by days, weeks, pages or browsers.
 """
 

@@ -1,8 +1,9 @@
 """Per-user ordered sequences: previous loads, sessions, transitions, funnels.
 
 A user's loads are ordered by (event_ts, page, browser), NULL first, text by
-code point.  A window over each whole user would put a hot account (one
-sends about a tenth of all events) into one task, so sequences are cut into
+code point.  A window over each whole user would put a hot account (a
+monitoring account can send a large share of all events) into one task, so
+sequences are cut into
 time buckets of each user: windows run per (user, bucket), and what crosses
 a bucket edge -- the previous bucket's last load, the session still open at
 its end -- comes from a small per-bucket summary whose windows run per user
