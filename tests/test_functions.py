@@ -25,6 +25,8 @@ UTC = dt.timezone.utc
     (" 2024-01-07T10:00:00", None),
     ("2024-01-07T10:00:00.1234567", None),
     ("2024-01-07", None),
+    ("2024-01-07T10:00:00Z\n", None),
+    ("2024-01-07T10:00:00\n", None),
     (None, None),
 ])
 def test_parse_iso_timestamp(spark, text, want):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.time import parse_iso_timestamp
 
-RULE = re.compile(r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$", re.ASCII)
+RULE = re.compile(r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\Z", re.ASCII)
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -39,7 +39,7 @@ texts = st.builds(
     digits(4, 1900, 2100), digits(2, 0, 13), digits(2, 0, 32), st.sampled_from(["T", " ", "t", "  "]),
     digits(2, 0, 24), digits(2, 0, 60), digits(2, 0, 60),
     st.one_of(st.just(""), st.integers(1, 7).flatmap(lambda n: digits(n, 0, 10**n - 1).map(lambda x: "." + x))),
-    st.sampled_from(["", "Z", "+02:00", "-05:00", "+14:00", "+2:00", "z"]))
+    st.sampled_from(["", "Z", "+02:00", "-05:00", "+14:00", "+2:00", "z", "Z\n", "\n", " "]))
 
 
 @settings(max_examples=150, deadline=None)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 # ISO-8601 date-time accepted by the model: 'T' or one space before the time,
 # whole seconds with up to six fraction digits, then 'Z', an offset or nothing.
-ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+# \z anchors at the very end: '$' would also accept a final line break.
+ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 
 _MICROS_PER_HOUR = 3_600_000_000
 _MICROS_PER_DAY = 86_400_000_000
