@@ -135,3 +135,13 @@ def test_empty_lake_stages_nothing(spark):
     staged = store_staging(wh, records(lines), "s3a://lake")
     assert staged.count() == 0
     assert store_model(wh, flatten_records(records(lines))).model_rows == 0
+
+
+def test_only_standard_json_is_an_object(spark):
+    from tidepool.sources.lake import with_envelope
+    # made-up lines: single quotes and NaN are not standard JSON
+    bodies = ["{'metadata': {'name': 'x'}}", '{"metadata":{"name":"x"},"payload":{"page":NaN}}',
+              '{"metadata":{"name":"x"}}']
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    corrupt = [r.env._corrupt_record is not None for r in with_envelope(df).collect()]
+    assert corrupt == [True, True, False]

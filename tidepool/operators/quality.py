@@ -18,6 +18,7 @@ from tidepool.functions.time import parse_iso_timestamp, utc_date
 from tidepool.operators.model import MODEL_COLUMNS, flatten_records
 from tidepool.sources.lake import (
     CORRUPT_COLUMN,
+    STRICT_JSON,
     EnvelopeSchema,
     folder_version,
     object_folder,
@@ -40,10 +41,10 @@ def with_key_maps(recs: DataFrame) -> DataFrame:
     A map tells a missing key from a JSON null (present key, NULL value).
     ``top`` is NULL when the body is not a JSON object.
     """
-    top = F.from_json(F.col("body"), _TEXT_MAP)
+    top = F.from_json(F.col("body"), _TEXT_MAP, STRICT_JSON)
     return (recs.withColumn("top", top)
-            .withColumn("meta", F.from_json(F.col("top")["metadata"], _TEXT_MAP))
-            .withColumn("pay", F.from_json(F.col("top")["payload"], _TEXT_MAP)))
+            .withColumn("meta", F.from_json(F.col("top")["metadata"], _TEXT_MAP, STRICT_JSON))
+            .withColumn("pay", F.from_json(F.col("top")["payload"], _TEXT_MAP, STRICT_JSON)))
 
 
 def is_json_object(body: Column) -> Column:

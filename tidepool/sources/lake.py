@@ -27,6 +27,10 @@ from tidepool.functions.text import is_blank
 LINE_COLUMNS = ("file_path", "line_no", "body", "landed_at")
 CORRUPT_COLUMN = "_corrupt_record"
 
+#: Parse options for lake lines: standard JSON only (Spark also accepts single
+#: quotes and NaN/Infinity unless told not to).
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored listing of lake lines (Parquet with LINE_COLUMNS)."""
@@ -145,7 +149,8 @@ def parse_envelope(body: Column, schema: EnvelopeSchema = EnvelopeSchema()) -> C
     gives NULL.
     """
     return F.from_json(body, schema.struct(), {"mode": "PERMISSIVE",
-                                               "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+                                               "columnNameOfCorruptRecord": CORRUPT_COLUMN,
+                                               **STRICT_JSON})
 
 
 def with_envelope(df: DataFrame, schema: EnvelopeSchema = EnvelopeSchema(),
@@ -173,7 +178,7 @@ def infer_envelope_schema(recs: DataFrame) -> EnvelopeSchema:
     only the few distinct key lists reach the driver.
     """
     body = F.col("body")
-    env = F.from_json(body, "metadata map<string,string>, payload map<string,string>")
+    env = F.from_json(body, "metadata map<string,string>, payload map<string,string>", STRICT_JSON)
     none = F.array().cast("array<string>")
 
     def prefixed(keys: Column, prefix: str) -> Column:
