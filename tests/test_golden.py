@@ -141,7 +141,8 @@ def test_only_standard_json_is_an_object(spark):
     from tidepool.sources.lake import with_envelope
     # made-up lines: single quotes and NaN are not standard JSON
     bodies = ["{'metadata': {'name': 'x'}}", '{"metadata":{"name":"x"},"payload":{"page":NaN}}',
-              '{"metadata":{"name":"x"}}']
+              '{"metadata":{"name":"x"}} trailing', '{"metadata":{"name":"x"}} \t']
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
-    corrupt = [r.env._corrupt_record is not None for r in with_envelope(df).collect()]
-    assert corrupt == [True, True, False]
+    envs = [r.env for r in with_envelope(df).collect()]
+    assert [e._corrupt_record is not None for e in envs] == [True, True, True, False]
+    assert envs[2].metadata is None and envs[3].metadata.name == "x"

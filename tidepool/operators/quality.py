@@ -20,6 +20,7 @@ from tidepool.sources.lake import (
     CORRUPT_COLUMN,
     STRICT_JSON,
     EnvelopeSchema,
+    ends_as_object,
     folder_version,
     object_folder,
     parse_envelope,
@@ -41,15 +42,16 @@ def with_key_maps(recs: DataFrame) -> DataFrame:
     A map tells a missing key from a JSON null (present key, NULL value).
     ``top`` is NULL when the body is not a JSON object.
     """
-    top = F.from_json(F.col("body"), _TEXT_MAP, STRICT_JSON)
+    top = F.when(ends_as_object(F.col("body")), F.from_json(F.col("body"), _TEXT_MAP, STRICT_JSON))
     return (recs.withColumn("top", top)
             .withColumn("meta", F.from_json(F.col("top")["metadata"], _TEXT_MAP, STRICT_JSON))
             .withColumn("pay", F.from_json(F.col("top")["payload"], _TEXT_MAP, STRICT_JSON)))
 
 
 def is_json_object(body: Column) -> Column:
-    """True when the line is a JSON object."""
-    return parse_envelope(body, EnvelopeSchema(metadata=(), payload=()))[CORRUPT_COLUMN].isNull()
+    """True when the line is a JSON object (and nothing after it)."""
+    parsed = parse_envelope(body, EnvelopeSchema(metadata=(), payload=()))
+    return parsed[CORRUPT_COLUMN].isNull() & ends_as_object(body)
 
 
 def raw_object_inventory(lines: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidepool.functions.text import is_blank
+from tidepool.functions.text import LINE_WHITE_SPACE, is_blank
 
 LINE_COLUMNS = ("file_path", "line_no", "body", "landed_at")
 CORRUPT_COLUMN = "_corrupt_record"
@@ -162,14 +162,22 @@ def with_envelope(df: DataFrame, schema: EnvelopeSchema = EnvelopeSchema(),
     keeps one parse per line instead of inlining it into every field.
     """
     struct = schema.struct()
-    raw = df.select(*keep, parse_envelope(F.col("body"), schema).alias("_raw"))
-    corrupt = F.col(f"_raw.{CORRUPT_COLUMN}")
+    raw = df.select(*keep, parse_envelope(F.col("body"), schema).alias("_raw"),
+                    F.when(~ends_as_object(F.col("body")), F.col("body")).alias("_trailing"))
+    # Spark's parser stops after the first value, so text after the object
+    # is caught by the line not ending in '}'.
+    corrupt = F.coalesce(F.col(f"_raw.{CORRUPT_COLUMN}"), F.col("_trailing"))
     fields = [corrupt.alias(f.name) if f.name == CORRUPT_COLUMN
               else F.when(corrupt.isNull(), F.col(f"_raw.{f.name}")).alias(f.name)
               for f in struct.fields]
     return raw.select(*keep, F.struct(*fields).alias(alias))
 
 
+def ends_as_object(body: Column) -> Column:
+    """True when the line, trailing white space removed, ends with '}'."""
+    return F.rtrim(body, F.lit(LINE_WHITE_SPACE)).endswith("}")
+
+
 def infer_envelope_schema(recs: DataFrame) -> EnvelopeSchema:
     """Find the keys that records carry at the top level and in metadata/payload.
 
