@@ -10,7 +10,8 @@ LINE_WHITE_SPACE = " \t\n\r\f\u000b"
 def is_blank(col: Column) -> Column:
     """True when the text is NULL, empty or only white space (space, tab, LF, CR, FF, VT).
 
-    Trimming stops at the first other character from either end, so long
-    lines cost no more than short ones.
+    A line that starts with '{' (almost every record) is decided by that
+    character alone; only the others are trimmed.
     """
-    return F.coalesce(F.btrim(col, F.lit(LINE_WHITE_SPACE)) == "", F.lit(True))
+    return F.when(col.startswith("{"), F.lit(False)).otherwise(
+        F.coalesce(F.btrim(col, F.lit(LINE_WHITE_SPACE)) == "", F.lit(True)))

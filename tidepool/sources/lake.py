@@ -174,8 +174,13 @@ def with_envelope(df: DataFrame, schema: EnvelopeSchema = EnvelopeSchema(),
 
 
 def ends_as_object(body: Column) -> Column:
-    """True when the line, trailing white space removed, ends with '}'."""
-    return F.rtrim(body, F.lit(LINE_WHITE_SPACE)).endswith("}")
+    """True when the line, trailing white space removed, ends with '}'.
+
+    Only lines whose last character is not '}' are trimmed, so the usual
+    line costs one character comparison.
+    """
+    return F.when(body.endswith("}"), F.lit(True)).otherwise(
+        F.rtrim(body, F.lit(LINE_WHITE_SPACE)).endswith("}"))
 
 
 def infer_envelope_schema(recs: DataFrame) -> EnvelopeSchema:
