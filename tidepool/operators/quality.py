@@ -36,16 +36,30 @@ DECLARED_FIELDS = ("metadata.name", "metadata.version", "metadata.timestamp",
                    "payload.page", "payload.user_name", "payload.browser")
 
 
+_ENVELOPE_MAPS = f"metadata {_TEXT_MAP}, payload {_TEXT_MAP}, {CORRUPT_COLUMN} string"
+
+
 def with_key_maps(recs: DataFrame) -> DataFrame:
-    """Add ``top``, ``meta`` and ``pay``: the record's keys and text values as maps.
+    """Add ``is_object``, ``meta`` and ``pay``: the record's metadata and payload
+    keys with their text values, as maps.
 
     A map tells a missing key from a JSON null (present key, NULL value).
-    ``top`` is NULL when the body is not a JSON object.
+    Lines whose metadata and payload are objects (nearly all) are parsed
+    once; any other line is read as a map of top-level values first, so a
+    non-object metadata still leaves the payload readable.
     """
-    top = F.when(ends_as_object(F.col("body")), F.from_json(F.col("body"), _TEXT_MAP, STRICT_JSON))
-    return (recs.withColumn("top", top)
-            .withColumn("meta", F.from_json(F.col("top")["metadata"], _TEXT_MAP, STRICT_JSON))
-            .withColumn("pay", F.from_json(F.col("top")["payload"], _TEXT_MAP, STRICT_JSON)))
+    body = F.col("body")
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN, **STRICT_JSON}
+    parsed = recs.withColumn("_maps", F.from_json(body, _ENVELOPE_MAPS, options))
+    clean = F.col(f"_maps.{CORRUPT_COLUMN}").isNull() & ends_as_object(body)
+    top = F.from_json(body, _TEXT_MAP, STRICT_JSON)
+    return parsed.select(
+        *recs.columns,
+        F.when(clean, F.lit(True)).otherwise(top.isNotNull() & ends_as_object(body)).alias("is_object"),
+        F.when(clean, F.col("_maps.metadata")).otherwise(
+            F.from_json(top["metadata"], _TEXT_MAP, STRICT_JSON)).alias("meta"),
+        F.when(clean, F.col("_maps.payload")).otherwise(
+            F.from_json(top["payload"], _TEXT_MAP, STRICT_JSON)).alias("pay"))
 
 
 def is_json_object(body: Column) -> Column:
@@ -104,7 +118,7 @@ def bad_timestamps(recs: DataFrame) -> DataFrame:
 
 def browser_values(recs: DataFrame) -> DataFrame:
     """Raw browser values of JSON-object records: missing, JSON null, or the text."""
-    maps = with_key_maps(recs).where(F.col("top").isNotNull())
+    maps = with_key_maps(recs).where(F.col("is_object"))
     has = F.coalesce(F.map_contains_key(F.col("pay"), F.lit("browser")), F.lit(False))
     value = F.col("pay")["browser"]
     state = F.when(~has, "missing").when(value.isNull(), "null").otherwise("present")
@@ -114,9 +128,10 @@ def browser_values(recs: DataFrame) -> DataFrame:
 
 def schema_drift(recs: DataFrame) -> DataFrame:
     """Per object, records carrying each key beyond the declared envelope."""
-    maps = with_key_maps(recs).where(F.col("top").isNotNull())
+    maps = with_key_maps(recs).where(F.col("is_object"))
     keys = F.concat(
-        F.filter(F.map_keys("top"), lambda k: ~k.isin("metadata", "payload")),
+        F.filter(F.coalesce(F.json_object_keys("body"), F.array().cast("array<string>")),
+                 lambda k: ~k.isin("metadata", "payload")),
         F.transform(F.coalesce(F.map_keys("meta"), F.array().cast("array<string>")),
                     lambda k: F.concat(F.lit("metadata."), k)),
         F.transform(F.coalesce(F.map_keys("pay"), F.array().cast("array<string>")),
@@ -140,7 +155,7 @@ def validation_reasons(recs: DataFrame, event: str = "page_load", version: str =
     maps = with_key_maps(recs)
     meta, pay = F.col("meta"), F.col("pay")
     ts = meta["timestamp"]
-    reason = (F.when(F.col("top").isNull(), "corrupt")
+    reason = (F.when(~F.col("is_object"), "corrupt")
                .when(~F.coalesce((meta["name"] == event) & (meta["version"] == version), F.lit(False)),
                      "bad_header")
                .when(ts.isNull(), "no_timestamp")
