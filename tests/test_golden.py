@@ -146,3 +146,19 @@ def test_only_standard_json_is_an_object(spark):
     envs = [r.env for r in with_envelope(df).collect()]
     assert [e._corrupt_record is not None for e in envs] == [True, True, True, False]
     assert envs[2].metadata is None and envs[3].metadata.name == "x"
+
+
+def test_key_maps_when_metadata_is_not_an_object(spark):
+    from tidepool.operators.quality import validation_reasons, with_key_maps
+    # made-up lines: metadata as text, and a payload with a JSON null browser
+    bodies = ['{"metadata":"x","payload":{"page":"/home","browser":"Edge"}}',
+              '{"metadata":{"name":"page_load","version":"v1","timestamp":"2024-01-07T10:00:00"},'
+              '"payload":{"page":"/home","user_name":"u","browser":null}}']
+    df = spark.createDataFrame([(A, i + 1, b, dt.datetime(2025, 1, 2)) for i, b in enumerate(bodies)],
+                               "file_path string, line_no int, body string, landed_at timestamp")
+    rows = with_key_maps(df).collect()
+    assert [r.is_object for r in rows] == [True, True]
+    assert rows[0].meta is None and rows[0].pay["page"] == "/home"
+    assert "browser" in rows[1].pay and rows[1].pay["browser"] is None
+    reasons = [r.reason for r in validation_reasons(df).orderBy("line_no").collect()]
+    assert reasons == ["bad_header", "no_browser"]
