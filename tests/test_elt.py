@@ -89,3 +89,13 @@ def test_model_build_reports_counts(spark, sf001):
     assert (built.records, built.model_rows) == (row.staged_records, row.model_rows)
     runs = wh.table(elt.MODEL_RUNS).collect()
     assert [(r.records, r.model_rows) for r in runs] == [(built.records, built.model_rows)]
+
+
+def test_run_elt_twice_stores_the_same_tables(spark, sf001):
+    names = [elt.MODEL, elt.DIM_USER, elt.DIM_PAGE, elt.DIM_BROWSER, elt.DIM_DATE, elt.FACT]
+
+    def snapshot():
+        elt.run_elt(spark, sf001).collect()
+        return {n: sorted(map(tuple, spark.table(n).collect()), key=str) for n in names}
+
+    assert snapshot() == snapshot()
