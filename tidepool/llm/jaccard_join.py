@@ -24,6 +24,7 @@ with nothing.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,8 +39,8 @@ from tidepool.llm.text import WordHashes, mix, shingles
 from tidepool.session import materialize
 
 #: Counters of the frequency table, and the part of it that travels in one row.
-COUNTERS = 1 << 20
-_SLICE = 1 << 16
+COUNTERS = 1 << 23
+_SLICE = 1 << 19
 
 
 def token_frequencies(texts: DataFrame, words: int) -> np.ndarray:
@@ -53,14 +54,14 @@ def token_frequencies(texts: DataFrame, words: int) -> np.ndarray:
             for text in batch.column(0):
                 np.add.at(counts, (shingles(text.as_py(), words, hashes) % np.uint64(COUNTERS)).astype(np.int64), 1)
         slices = counts.reshape(-1, _SLICE)
-        yield pa.record_batch([pa.array(range(len(slices)), pa.int32()), pa.array([s.tobytes() for s in slices], pa.binary())],
+        yield pa.record_batch([pa.array(range(len(slices)), pa.int32()), pa.array([zlib.compress(s.tobytes(), 1) for s in slices], pa.binary())],
                               ["slice", "counts"])
 
     def add(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[int, np.ndarray] = {}
         for batch in rows:
             for k, counts in zip(batch["slice"], batch["counts"]):
-                total[k] = total.get(k, 0) + np.frombuffer(counts, np.uint32).astype(np.uint64)
+                total[k] = total.get(k, 0) + np.frombuffer(zlib.decompress(counts), np.uint32).astype(np.uint64)
         yield pd.DataFrame({"slice": list(total), "counts": [np.uint8(4 * np.log2(1.0 + t)).tobytes() for t in total.values()]})
 
     slices = (texts.select("text").mapInArrow(count, "slice int, counts binary")
@@ -107,11 +108,19 @@ def token_sets(texts: DataFrame, words: int) -> DataFrame:
     return texts.select("doc_id", "text").mapInArrow(run, "doc_id long, tokens array<long>")
 
 
-def _groups(firsts: DataFrame, prefix: str) -> DataFrame:
-    """(doc, pivot): texts that share a token of this prefix with another text, and the text that holds it earliest."""
-    group = Window.partitionBy("token")
-    return (firsts.select(F.col("doc_id").alias("doc"), F.posexplode(prefix).alias("place", "token"))
-            .select("doc", F.min(F.struct("place", "doc")).over(group)["doc"].alias("pivot"), F.count("*").over(group).alias("size"))
+def _groups(firsts: DataFrame, prefix: str, percent: int) -> DataFrame:
+    """(doc, pivot): texts that share a token of this prefix with another text of about their size, and the
+    text that holds it earliest.
+
+    Linked sets differ in size by less than a factor of 100 / percent.  Sizes are cut into bands of that width,
+    and each text is in its own band and the next, so linked texts share one.
+    """
+    band = F.floor(F.log("n") / F.lit(np.log(100 / percent) if percent < 100 else 1.0)).cast("int")
+    group, near = Window.partitionBy("token"), Window.partitionBy("token", "band")
+    return (firsts.select(F.col("doc_id").alias("doc"), band.alias("own"), F.posexplode(prefix).alias("place", "token"))
+            .withColumn("size", F.count("*").over(group)).where("size > 1")
+            .select("doc", "place", "token", F.explode(F.array("own", F.col("own") + 1)).alias("band"))
+            .select("doc", F.min(F.struct("place", "doc")).over(near)["doc"].alias("pivot"), F.count("*").over(near).alias("size"))
             .where("size > 1").select("doc", "pivot").distinct())
 
 
@@ -123,9 +132,9 @@ def _similar(n: Column, m: Column, apart: Column, percent: int) -> Column:
 def links(texts: DataFrame, firsts: DataFrame, words: int, percent: int, orders: int) -> DataFrame:
     """(u, v): linked pairs that connect whatever links connect."""
     spark, r = texts.sparkSession, (100 - percent) / (100 + percent)
-    groups = materialize(spark, _groups(firsts, "prefix0"), "join-groups")
+    groups = materialize(spark, _groups(firsts, "prefix0", percent), "join-groups")
     for k in range(1, orders):
-        other = _groups(firsts.join(groups.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi"), f"prefix{k}")
+        other = _groups(firsts.join(groups.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi"), f"prefix{k}", percent)
         groups = groups.join(other.groupBy("doc").agg(F.collect_set("pivot").alias(f"groups{k}")), "doc")
     groups = materialize(spark, groups, "join-filtered")
     involved = groups.select(F.explode(F.array("doc", "pivot")).alias("doc_id")).distinct()
