@@ -41,22 +41,40 @@ from tidepool.session import materialize
 #: Counters of the frequency table, and the part of it that travels in one row.
 COUNTERS = 1 << 23
 _SLICE = 1 << 19
+#: A set with more than one in so many rows is reduced to one row before anything is grouped by token.
+HOT_SETS = 10_000
+#: Most document ids that are sent to all executors instead of being joined by a shuffle.
+SENT_IDS = 1_000_000
 
 
-def token_frequencies(texts: DataFrame, words: int) -> np.ndarray:
-    """For each of a fixed number of counters, about four times the binary logarithm of its tokens' count.
+def set_digests(texts: DataFrame, words: int) -> DataFrame:
+    """(doc_id, n, same): size and hash of each text's set; and, in further rows, (slice, counts): how often tokens occur.
 
-    Covers all tokens of all texts; a token's counter is its hash modulo ``COUNTERS``.
+    Counts cover all tokens of all texts; a token's counter is its hash modulo ``COUNTERS``.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, counts = WordHashes(), np.zeros(COUNTERS, np.uint32)
         for batch in batches:
-            for text in batch.column(0):
-                np.add.at(counts, (shingles(text.as_py(), words, hashes) % np.uint64(COUNTERS)).astype(np.int64), 1)
-        slices = counts.reshape(-1, _SLICE)
-        yield pa.record_batch([pa.array(range(len(slices)), pa.int32()), pa.array([zlib.compress(s.tobytes(), 1) for s in slices], pa.binary())],
-                              ["slice", "counts"])
+            sizes, same = [], []
+            for text in batch.column(1):
+                found = shingles(text.as_py(), words, hashes)
+                np.add.at(counts, (found % np.uint64(COUNTERS)).astype(np.int64), 1)
+                sizes.append(len(found))
+                same.append(xxhash.xxh3_128_digest(found.tobytes()))
+            none = pa.nulls(len(sizes))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(same, pa.binary()),
+                                              none.cast(pa.int32()), none.cast(pa.binary())], names)
+        packed = [zlib.compress(s.tobytes(), 1) for s in counts.reshape(-1, _SLICE)]
+        none = pa.nulls(len(packed))
+        yield pa.RecordBatch.from_arrays([none.cast(pa.int64()), none.cast(pa.int64()), none.cast(pa.binary()),
+                                          pa.array(range(len(packed)), pa.int32()), pa.array(packed, pa.binary())], names)
 
+    names = ["doc_id", "n", "same", "slice", "counts"]
+    return texts.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, same binary, slice int, counts binary")
+
+
+def token_frequencies(slices: DataFrame) -> np.ndarray:
+    """About four times the binary logarithm of each counter: one byte per counter, whatever the input."""
     def add(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[int, np.ndarray] = {}
         for batch in rows:
@@ -64,36 +82,40 @@ def token_frequencies(texts: DataFrame, words: int) -> np.ndarray:
                 total[k] = total.get(k, 0) + np.frombuffer(zlib.decompress(counts), np.uint32).astype(np.uint64)
         yield pd.DataFrame({"slice": list(total), "counts": [np.uint8(4 * np.log2(1.0 + t)).tobytes() for t in total.values()]})
 
-    slices = (texts.select("text").mapInArrow(count, "slice int, counts binary")
-              .repartition(COUNTERS // _SLICE, "slice").mapInPandas(add, "slice int, counts binary"))
-    found = {row.slice: row.counts for row in slices.collect()}     # one byte per counter, whatever the input
+    sums = slices.repartition(COUNTERS // _SLICE, "slice").mapInPandas(add, "slice int, counts binary")
+    found = {row.slice: row.counts for row in sums.collect()}
     return np.frombuffer(b"".join(found.get(k, bytes(_SLICE)) for k in range(COUNTERS // _SLICE)), np.uint8)
 
 
-def prefixes(texts: DataFrame, words: int, percent: int, orders: int) -> DataFrame:
-    """(doc_id, n, same, prefix0, prefix1, ...): set size, hash of the set, and its first tokens under each order."""
-    shared = texts.sparkSession.sparkContext.broadcast(token_frequencies(texts, words))
-    names = ["doc_id", "n", "same", *(f"prefix{k}" for k in range(orders))]
+def prefixes(texts: DataFrame, frequency: np.ndarray, often: dict[bytes, int], words: int, percent: int, orders: int) -> DataFrame:
+    """(doc_id, n, prefix0, prefix1, ...): set size, and first tokens under each order.
+
+    ``often`` has the sets of which there are many copies; only the document named there gets a row.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((frequency, often))
+    names = ["doc_id", "n", *(f"prefix{k}" for k in range(orders))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, frequency = WordHashes(), shared.value
+        hashes, (frequency, often) = WordHashes(), shared.value
         for batch in batches:
-            sizes, same, firsts = [], [], [[] for _ in range(orders)]
-            for text in batch.column(1):
+            ids, sizes, firsts = [], [], [[] for _ in range(orders)]
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 found = shingles(text.as_py(), words, hashes)
                 n = len(found)
+                if not n or often.get(xxhash.xxh3_128_digest(found.tobytes()), doc_id) != doc_id:
+                    continue
+                ids.append(doc_id)
                 sizes.append(n)
-                same.append(xxhash.xxh3_128_digest(found.tobytes()))
-                length = n - -(-percent * n // 100) + 1 if n else 0
+                length = n - -(-percent * n // 100) + 1
                 rarity = frequency[(found % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64) << np.uint64(56)
                 for k in range(orders):
                     rank = rarity | mix(found + np.uint64(k + 1)) >> np.uint64(8)
                     firsts[k].append(found[np.argsort(rank)[:length]].view(np.int64))
             lists = [pa.ListArray.from_arrays(np.cumsum([0, *map(len, f)], dtype=np.int32), np.concatenate(f) if f else np.empty(0, np.int64))
                      for f in firsts]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(same, pa.binary()), *lists], names)
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), *lists], names)
 
-    schema = "doc_id long, n long, same binary" + "".join(f", prefix{k} array<long>" for k in range(orders))
+    schema = "doc_id long, n long" + "".join(f", prefix{k} array<long>" for k in range(orders))
     return texts.select("doc_id", "text").mapInArrow(run, schema)
 
 
@@ -115,11 +137,13 @@ def _groups(firsts: DataFrame, prefix: str, percent: int) -> DataFrame:
     Linked sets differ in size by less than a factor of 100 / percent.  Sizes are cut into bands of that width,
     and each text is in its own band and the next, so linked texts share one.
     """
-    band = F.floor(F.log("n") / F.lit(np.log(100 / percent) if percent < 100 else 1.0)).cast("int")
+    band = F.floor(F.log("n") / F.lit(np.log(100 / percent) if percent < 100 else 1.0))
     group, near = Window.partitionBy("token"), Window.partitionBy("token", "band")
-    return (firsts.select(F.col("doc_id").alias("doc"), band.alias("own"), F.posexplode(prefix).alias("place", "token"))
+    both = F.shiftleft(band, 32) + F.col("place")           # one number, as these are the most rows of all steps
+    return (firsts.select("doc_id", "n", F.posexplode(prefix).alias("place", "token")).select(F.col("doc_id").alias("doc"), both.alias("both"), "token")
             .withColumn("size", F.count("*").over(group)).where("size > 1")
-            .select("doc", "place", "token", F.explode(F.array("own", F.col("own") + 1)).alias("band"))
+            .withColumn("own", F.shiftright("both", 32))
+            .select("doc", (F.col("both") - F.shiftleft("own", 32)).alias("place"), "token", F.explode(F.array("own", F.col("own") + 1)).alias("band"))
             .select("doc", F.min(F.struct("place", "doc")).over(near)["doc"].alias("pivot"), F.count("*").over(near).alias("size"))
             .where("size > 1").select("doc", "pivot").distinct())
 
@@ -129,16 +153,31 @@ def _similar(n: Column, m: Column, apart: Column, percent: int) -> Column:
     return 100 * (n + m - apart) >= percent * (n + m + apart)
 
 
-def links(texts: DataFrame, firsts: DataFrame, words: int, percent: int, orders: int) -> DataFrame:
-    """(u, v): linked pairs that connect whatever links connect."""
+def _only(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows whose doc_id is in ``ids``, which is stored; it is sent to all executors only if it is small."""
+    return rows.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "doc_id", "left_semi")
+
+
+def links(texts: DataFrame, firsts: DataFrame, copies: DataFrame, words: int, percent: int, orders: int) -> DataFrame:
+    """(u, v): linked pairs that connect whatever links connect.
+
+    ``copies`` has (doc, first) for texts whose set another text stands for.
+    """
     spark, r = texts.sparkSession, (100 - percent) / (100 + percent)
-    groups = materialize(spark, _groups(firsts, "prefix0", percent), "join-groups")
-    for k in range(1, orders):
-        other = _groups(firsts.join(groups.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi"), f"prefix{k}", percent)
-        groups = groups.join(other.groupBy("doc").agg(F.collect_set("pivot").alias(f"groups{k}")), "doc")
-    groups = materialize(spark, groups, "join-filtered")
-    involved = groups.select(F.explode(F.array("doc", "pivot")).alias("doc_id")).distinct()
-    sets = materialize(spark, token_sets(texts.join(involved, "doc_id", "left_semi"), words), "join-sets")
+    groups = None
+    for k in range(orders):
+        some = firsts if groups is None else _only(firsts, materialize(spark, groups.select(F.col("doc").alias("doc_id")).distinct(), "join-left"))
+        other = _groups(some, f"prefix{k}", percent)
+        if groups is not None:
+            groups = groups.join(other.groupBy("doc").agg(F.collect_set("pivot").alias(f"groups{k}")), "doc")
+        else:
+            groups = other
+        groups = materialize(spark, groups, "join-groups")
+    groups = groups.join(copies, "doc", "left_anti")
+    groups = materialize(spark, groups.join(copies.toDF("pivot", "first"), "pivot", "left")
+                         .withColumn("pivot", F.coalesce("first", "pivot")).drop("first").distinct(), "join-filtered")
+    involved = materialize(spark, groups.where("doc != pivot").select(F.explode(F.array("doc", "pivot")).alias("doc_id")).distinct(), "join-involved")
+    sets = materialize(spark, token_sets(_only(texts, involved), words), "join-sets")
     x, c = sets.toDF("doc", "x"), sets.toDF("pivot", "c")
     added, removed = F.array_except("x", "c"), F.array_except("c", "x")
     apart = materialize(
@@ -177,13 +216,17 @@ def similar_texts(documents: DataFrame, words: int = 3, percent: int = 90, order
     Rows with equal doc_id count as one text with several forms.  A row with a
     null doc_id is returned with a null component and takes no part.
     """
-    spark = documents.sparkSession
-    table = materialize(spark, prefixes(documents, words, percent, orders), "join-prefixes")
-    full = table.where("n > 0 and doc_id is not null")
-    copies = materialize(spark, full.groupBy("same").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")), "join-copies")
-    firsts = full.join(copies.select("same", F.col("first").alias("doc_id")), ["same", "doc_id"], "left_semi").dropDuplicates(["same"])
-    found = links(documents.where("doc_id is not null"), firsts, words, percent, orders)
-    edges = found.union(full.join(copies.where("rows > 1"), "same").select("doc_id", "first"))
-    component = connected(edges)
+    spark, texts = documents.sparkSession, documents.where("doc_id is not null")
+    digests = materialize(spark, set_digests(documents, words), "join-digests")
+    table = digests.where("slice is null").drop("slice", "counts")
+    same = materialize(spark, table.where("n > 0 and doc_id is not null").groupBy("same")
+                       .agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")).where("rows > 1"), "join-same")
+    # Sets that make up more than one row in HOT_SETS: there are fewer than HOT_SETS of them.
+    often = {bytes(r["same"]): r["first"] for r in same.where(F.col("rows") > table.count() / HOT_SETS).select("same", "first").collect()}
+    copies = materialize(spark, table.join(same, "same").where("doc_id != first").select(F.col("doc_id").alias("doc"), "first").distinct(),
+                         "join-copies")
+    frequency = token_frequencies(digests.where("slice is not null").select("slice", "counts"))
+    firsts = materialize(spark, prefixes(texts, frequency, often, words, percent, orders), "join-prefixes")
+    component = connected(links(texts, firsts, copies, words, percent, orders).union(copies))
     return (table.select("doc_id", F.col("n").alias("n_shingles")).join(component, F.col("doc_id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
