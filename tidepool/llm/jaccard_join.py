@@ -5,9 +5,10 @@ sets' Jaccard similarity reaches ``percent``.  Sets that similar share a token
 among the first few of any order of all tokens, so:
 
 1. Texts with equal sets are joined first and go on as one.
-2. Tokens are ordered by how often they occur in all texts, rare ones first, and
-   otherwise at random, in a different way for each order.  Frequencies are
-   estimated by a table of counters with a fixed size.
+2. Tokens are ordered by how often they occur in all texts, rare ones first: the
+   first order tells frequencies apart finely, the others coarsely, and tokens of
+   a class stand in a random order of their own.  Frequencies are estimated by a
+   table of counters with a fixed size.
 3. Texts that share a token of their prefixes form a group, and its most
    ordinary text is the group's pivot.  Only texts that have a group under every
    order go on, and two texts are compared only if they share one under each.
@@ -107,9 +108,9 @@ def prefixes(texts: DataFrame, frequency: np.ndarray, often: dict[bytes, int], w
                 ids.append(doc_id)
                 sizes.append(n)
                 length = n - -(-percent * n // 100) + 1
-                rarity = frequency[(found % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64) << np.uint64(56)
+                rarity = frequency[(found % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64)
                 for k in range(orders):
-                    rank = rarity | mix(found + np.uint64(k + 1)) >> np.uint64(8)
+                    rank = (rarity >> np.uint64(3 if k else 0)) << np.uint64(56) | mix(found + np.uint64(k + 1)) >> np.uint64(8)
                     firsts[k].append(found[np.argsort(rank)[:length]].view(np.int64))
             lists = [pa.ListArray.from_arrays(np.cumsum([0, *map(len, f)], dtype=np.int32), np.concatenate(f) if f else np.empty(0, np.int64))
                      for f in firsts]
@@ -168,11 +169,15 @@ def links(texts: DataFrame, firsts: DataFrame, copies: DataFrame, words: int, pe
     for k in range(orders):
         some = firsts if groups is None else _only(firsts, materialize(spark, groups.select(F.col("doc").alias("doc_id")).distinct(), "join-left"))
         other = _groups(some, f"prefix{k}", percent)
-        if groups is not None:
-            groups = groups.join(other.groupBy("doc").agg(F.collect_set("pivot").alias(f"groups{k}")), "doc")
-        else:
-            groups = other
-        groups = materialize(spark, groups, "join-groups")
+        if groups is None:
+            groups = materialize(spark, other, "join-groups")
+            continue
+        # Keep members that share a group under this order, too, with another member of the same group.
+        shared = F.count("*").over(Window.partitionBy("pivot", "other"))
+        both = groups.join(other.toDF("doc", "other"), "doc").withColumn("shared", shared).where("shared > 1")
+        kept = [c for c in groups.columns if c not in ("doc", "pivot")]
+        groups = materialize(spark, both.groupBy("doc", "pivot").agg(*(F.first(c).alias(c) for c in kept),
+                                                                     F.collect_set("other").alias(f"groups{k}")), "join-groups")
     groups = groups.join(copies, "doc", "left_anti")
     groups = materialize(spark, groups.join(copies.toDF("pivot", "first"), "pivot", "left")
                          .withColumn("pivot", F.coalesce("first", "pivot")).drop("first").distinct(), "join-filtered")
@@ -180,14 +185,17 @@ def links(texts: DataFrame, firsts: DataFrame, copies: DataFrame, words: int, pe
     sets = materialize(spark, token_sets(_only(texts, involved), words), "join-sets")
     x, c = sets.toDF("doc", "x"), sets.toDF("pivot", "c")
     added, removed = F.array_except("x", "c"), F.array_except("c", "x")
+    members = groups.where("doc != pivot").withColumn("members", F.count("*").over(Window.partitionBy("pivot")))
+    delta = F.concat(added, removed)
     apart = materialize(
-        spark, groups.where("doc != pivot").join(x, "doc").join(c, "pivot")
-        .select(*groups.columns, F.size("x").alias("n"), F.size("c").alias("m"), F.concat(added, removed).alias("delta"))
-        .withColumn("linked", _similar(F.col("n"), F.col("m"), F.size("delta"), percent)), "join-apart")
+        spark, members.join(x, "doc").join(c, "pivot")
+        .select(*members.columns, F.size("x").alias("n"), F.size("c").alias("m"),
+                _similar(F.size("x"), F.size("c"), F.size(delta), percent).alias("linked"), F.when(F.col("members") > 1, delta).alias("delta")),
+        "join-apart")
     to_pivot = apart.where("linked").select(F.col("doc").alias("u"), F.col("pivot").alias("v"))
 
     # Pairs of members with at least one that isn't linked to the pivot.
-    loose = apart.where("not linked").select("pivot").distinct()
+    loose = apart.where("members > 1 and not linked").select("pivot").distinct()
     left = apart.join(loose, "pivot", "left_semi")
     own = F.size("delta")
     probe = own - F.greatest(F.lit(1), F.ceil((own - r * (F.col("n") + F.col("m"))) / (1 + r) - 1e-6)) + 1

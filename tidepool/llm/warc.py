@@ -131,7 +131,8 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     known = materialize(spark, found.groupBy("file").applyInPandas(_on_chain, schema), "warc-records")
     columns = ["page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest"]
     # A payload that holds the first line of a record came in several pieces, which are read again and joined.
-    split = known.where("parts > 1").select("file", "block", "place", "record", "parts")
+    # They are few; stored on their own, their size is known, and the archives needn't be shuffled to find them.
+    split = materialize(spark, known.where("parts > 1").select("file", "block", "place", "record"), "warc-split")
     parts = F.collect_list(F.struct("block", "place", "value"))
     whole = F.array_join(F.transform(F.sort_array(parts), lambda x: x["value"]), MAGIC)
     joined = pieces.join(split, ["file", "block", "place"]).groupBy("file", "record").agg(whole.alias("value"))
