@@ -10,7 +10,8 @@ among the first few of any order of all tokens, so:
    a class stand in a random order of their own.  Frequencies are estimated by a
    table of counters with a fixed size.
 3. Texts that share a token of their prefixes form a group, and its most
-   ordinary text is the group's pivot.  Only texts that have a group under every
+   ordinary text is the group's pivot.  Somewhat longer prefixes must share more
+   than one token, so texts that meet others in too few tokens drop out.  Only texts that have a group under every
    order go on, and two texts are compared only if they share one under each.
 4. Every text is compared with its pivots.  What is left are pairs in which at
    least one text is not linked to the pivot.  These can only link if they differ
@@ -42,6 +43,8 @@ from tidepool.session import materialize
 #: Counters of the frequency table, and the part of it that travels in one row.
 COUNTERS = 1 << 23
 _SLICE = 1 << 19
+#: Linked texts must share one prefix token and one more for every so many tokens of the smaller set.
+SHARED = 25
 #: A set with more than one in so many rows is reduced to one row before anything is grouped by token.
 HOT_SETS = 10_000
 #: Most document ids that are sent to all executors instead of being joined by a shuffle.
@@ -107,7 +110,7 @@ def prefixes(texts: DataFrame, frequency: np.ndarray, often: dict[bytes, int], w
                     continue
                 ids.append(doc_id)
                 sizes.append(n)
-                length = n - -(-percent * n // 100) + 1
+                length = n - -(-percent * n // 100) + 1 + n // SHARED
                 rarity = frequency[(found % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64)
                 for k in range(orders):
                     rank = (rarity >> np.uint64(3 if k else 0)) << np.uint64(56) | mix(found + np.uint64(k + 1)) >> np.uint64(8)
@@ -138,15 +141,18 @@ def _groups(firsts: DataFrame, prefix: str, percent: int) -> DataFrame:
     Linked sets differ in size by less than a factor of 100 / percent.  Sizes are cut into bands of that width,
     and each text is in its own band and the next, so linked texts share one.
     """
-    band = F.floor(F.log("n") / F.lit(np.log(100 / percent) if percent < 100 else 1.0))
-    group, near = Window.partitionBy("token"), Window.partitionBy("token", "band")
-    both = F.shiftleft(band, 32) + F.col("place")           # one number, as these are the most rows of all steps
-    return (firsts.select("doc_id", "n", F.posexplode(prefix).alias("place", "token")).select(F.col("doc_id").alias("doc"), both.alias("both"), "token")
-            .withColumn("size", F.count("*").over(group)).where("size > 1")
-            .withColumn("own", F.shiftright("both", 32))
-            .select("doc", (F.col("both") - F.shiftleft("own", 32)).alias("place"), "token", F.explode(F.array("own", F.col("own") + 1)).alias("band"))
-            .select("doc", F.min(F.struct("place", "doc")).over(near)["doc"].alias("pivot"), F.count("*").over(near).alias("size"))
-            .where("size > 1").select("doc", "pivot").distinct())
+    n, token, near = F.shiftright("both", 32), Window.partitionBy("token"), Window.partitionBy("token", "band")
+    band = F.floor(F.log(n) / F.lit(np.log(100 / percent) if percent < 100 else 1.0))
+    needed = 1 + F.floor(F.floor(n * percent / 100) / SHARED)
+    # Size and place travel as one number, as these are the most rows of all steps.
+    return (firsts.select("doc_id", "n", F.posexplode(prefix).alias("place", "token"))
+            .select(F.col("doc_id").alias("doc"), (F.shiftleft("n", 32) + F.col("place")).alias("both"), "token")
+            .withColumn("size", F.count("*").over(token)).where("size > 1")
+            .withColumn("band", F.explode(F.array(band, band + 1)))
+            .select("doc", "both", "band", F.min(F.struct(F.col("both").bitwiseAND(2**32 - 1), "doc")).over(near)["doc"].alias("pivot"),
+                    F.count("*").over(near).alias("size")).where("size > 1")
+            .withColumn("found", F.count("*").over(Window.partitionBy("doc", "band"))).where(F.col("found") >= needed)
+            .select("doc", "pivot").distinct())
 
 
 def _similar(n: Column, m: Column, apart: Column, percent: int) -> Column:
