@@ -203,20 +203,21 @@ def links(texts: DataFrame, firsts: DataFrame, copies: DataFrame, words: int, pe
     # Pairs of members with at least one that isn't linked to the pivot.
     loose = apart.where("members > 1 and not linked").select("pivot").distinct()
     left = apart.join(loose, "pivot", "left_semi")
+    # ``delta`` holds what the pivot lacks and then what only the pivot has, each by hash: one order for all members.
     own = F.size("delta")
-    probe = own - F.greatest(F.lit(1), F.ceil((own - r * (F.col("n") + F.col("m"))) / (1 + r) - 1e-6)) + 1
-    index = own - (F.floor(own * (1 - r) / 2 - 1e-6) + 1) + 1
-    tokens = left.select("pivot", "doc", "linked", *(f"groups{k}" for k in range(1, orders)), probe.alias("probe"), index.alias("index"),
-                         F.explode("delta").alias("token"))
-    common = F.count("*").over(Window.partitionBy("pivot", "token"))
-    place = F.row_number().over(Window.partitionBy("pivot", "doc").orderBy("common", "token"))
-    tokens = materialize(spark, tokens.withColumn("common", common).where("true").withColumn("place", place)
-                         .where("common > 1 and (place <= index or not linked and place <= probe)"), "join-tokens")
-    a, b = tokens.where("not linked and place <= probe").alias("a"), tokens.where("place <= index").alias("b")
+    least = F.greatest(F.lit(1), F.ceil((own - r * (F.col("n") + F.col("m"))) / (1 + r) - 1e-6))
+    probe = own - least + 1
+    index = own - F.greatest(least, F.floor(own * (1 - r) / 2 - 1e-6) + 1) + 1
+    length = F.when(F.col("linked"), index).otherwise(F.greatest(index, probe)).cast("int")
+    tokens = materialize(spark, left.select(
+        "pivot", "doc", "linked", *(f"groups{k}" for k in range(1, orders)), probe.alias("probe"), index.alias("index"),
+        F.posexplode(F.slice("delta", 1, length)).alias("place", "token")), "join-tokens")
+    a, b = tokens.where("not linked and place < probe").alias("a"), tokens.where("place < index").alias("b")
     meet = (F.col("a.pivot") == F.col("b.pivot")) & (F.col("a.token") == F.col("b.token")) & (F.col("a.doc") != F.col("b.doc"))
     for k in range(1, orders):
         meet &= F.arrays_overlap(f"a.groups{k}", f"b.groups{k}")
-    pairs = a.join(b, meet).select("a.pivot", F.least("a.doc", "b.doc").alias("u"), F.greatest("a.doc", "b.doc").alias("v")).distinct()
+    pairs = a.join(b, meet).select("a.pivot", F.least("a.doc", "b.doc").alias("u"), F.greatest("a.doc", "b.doc").alias("v"))
+    pairs = materialize(spark, pairs.distinct(), "join-pairs")
     one = apart.select("pivot", F.col("doc").alias("u"), F.col("n").alias("nu"), F.col("delta").alias("du"))
     two = apart.select("pivot", F.col("doc").alias("v"), F.col("n").alias("nv"), F.col("delta").alias("dv"))
     differ = F.size("du") + F.size("dv") - 2 * F.size(F.array_intersect("du", "dv"))
