@@ -130,9 +130,24 @@ class Tokenizer:
         token, r = self.entries[self.slots[piece]]
         return [r] if token == piece else merge(piece, self.ranks)
 
+    @functools.cached_property
+    def _pieces(self):
+        piece_ids = self.piece_ids
+
+        class Pieces(dict):
+            """Packed ids of a pre-token."""
+
+            def __missing__(self, piece: str) -> bytes:
+                ids = piece_ids(piece.encode("utf-8", "replace"))
+                packed = struct.pack(f"<{len(ids)}I", *ids)
+                if len(self) < KEPT_WORDS and len(piece) < 100:
+                    self[piece] = packed
+                return packed
+
+        return Pieces()
+
     def _packed(self, text: str) -> bytes:
-        ids = [i for piece in self.split(text) for i in self.piece_ids(piece.encode("utf-8", "replace"))]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return b"".join(map(self._pieces.__getitem__, self.split(text)))
 
     @functools.cached_property
     def split(self):
