@@ -78,3 +78,12 @@ def test_weighted_choice_never_picks_zero_weight(spark):
     counts = {r.v: r["count"] for r in df.groupBy("v").count().collect()}
     assert "a" not in counts
     assert 0.65 < counts["c"] / 5000 < 0.85
+
+
+def test_last_microsecond_of_a_day_in_any_year(spark):
+    from tidepool.functions.time import utc_date, utc_hour
+
+    years = ["1900", "1969", "2300", "9999"]
+    rows = (spark.createDataFrame([(f"{y}-12-31T23:59:59.999999Z",) for y in years], "t string")
+            .select(F.col("t").cast("timestamp").alias("ts")).select(utc_date("ts").cast("string").alias("d"), utc_hour("ts").alias("h")))
+    assert [tuple(r) for r in rows.collect()] == [(f"{y}-12-31", 23) for y in years]

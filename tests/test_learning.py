@@ -41,3 +41,18 @@ def test_forecast_covers_next_week(spark, sf01):
         .agg(F.max(F.to_date("event_ts"))).first()[0]
     assert [r.date for r in out] == [last + dt.timedelta(days=i) for i in range(1, 8)]
     assert all(r.forecast_page_loads >= 0 for r in out)
+
+
+def test_forecast_against_a_known_week(spark):
+    # Made-up counts: a trend with quiet Sundays, strays before the start and a last day that is still landing.
+    import datetime as dt
+
+    from tidepool.operators.learning import daily_load_forecast
+
+    start = dt.date(2026, 1, 5)
+    expected = {start + dt.timedelta(k): 1000 + 5 * k - 400 * (k % 7 == 6) for k in range(70)}
+    known = [(d, n) for d, n in expected.items() if d < start + dt.timedelta(60)]
+    rows = [(start - dt.timedelta(9), 3), *known, (start + dt.timedelta(60), 11)]
+    out = daily_load_forecast(spark.createDataFrame(rows, "date date, n long")).collect()
+    assert len(out) == 7
+    assert all(abs(r.forecast_page_loads - expected[r.date]) < 30 for r in out)

@@ -27,19 +27,25 @@ def parse_iso_timestamp(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE_TIME), zoned.try_cast("timestamp"))
 
 
+def _whole(ts: Column, micros: int) -> Column:
+    """Number of whole units of ``micros`` since 1970, rounded down, in integers: doubles are too coarse for far years."""
+    instant = F.unix_micros(ts)
+    return F.call_function("div", instant - F.pmod(instant, F.lit(micros)), F.lit(micros))
+
+
 def utc_date(ts: Column) -> Column:
     """Calendar date of an instant in UTC."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / _MICROS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(_whole(ts, _MICROS_PER_DAY).cast("int"))
 
 
 def utc_hour(ts: Column) -> Column:
     """Hour of day, 0 to 23, of an instant in UTC."""
-    return F.pmod(F.floor(F.unix_micros(ts) / _MICROS_PER_HOUR), F.lit(24)).cast("int")
+    return F.pmod(_whole(ts, _MICROS_PER_HOUR), F.lit(24)).cast("int")
 
 
 def utc_hour_start(ts: Column) -> Column:
     """The instant truncated to the start of its UTC clock hour."""
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / _MICROS_PER_HOUR) * _MICROS_PER_HOUR)
+    return F.timestamp_micros(_whole(ts, _MICROS_PER_HOUR) * _MICROS_PER_HOUR)
 
 
 def day_of_week(date: Column) -> Column:

@@ -16,7 +16,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
     Each step is a join of the edges with the current ranks and a sum per
     destination; the dangling mass is a scalar subquery.  Every step's
     ranks are checkpointed, which cuts the lineage, and the loop stops when
-    the largest relative change is below ``tol``.
+    the largest relative change is below ``tol``.  Ranks that don't settle
+    within ``max_iter`` steps are an error.
     """
     spark = edges.sparkSession
     e = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
@@ -48,4 +49,6 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
         change = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old"))).first()[0]
         if change is not None and change < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} steps")
     return ranks.select(F.col("node").alias("page"), "rank")

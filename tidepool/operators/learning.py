@@ -104,17 +104,21 @@ def daily_counts(model: DataFrame) -> DataFrame:
             .groupBy(utc_date(F.col("event_ts")).alias("date")).agg(F.count(F.lit(1)).alias("n")))
 
 
-def daily_load_forecast(per_day: DataFrame, horizon: int = 7, history_days: int = 28) -> DataFrame:
+def daily_load_forecast(per_day: DataFrame, horizon: int = 7) -> DataFrame:
     """Forecast page loads for the ``horizon`` days after the last event date.
 
     ``per_day`` is daily_counts of the model (one row per date, stored by the
     caller: the solver passes over it repeatedly).  A linear trend plus
-    weekday effects is fitted to the last ``history_days`` days (days
-    without loads count as 0).  Forecasts are floored at 0.
+    weekday effects is fitted to the whole history of full days; days without
+    loads in between count as 0.  The first and last dates often hold only
+    strays, or have not landed completely, so the history runs from the first
+    to the last date with at least half the loads of the day that a typical
+    load falls on.  Forecasts are floored at 0.
     """
-    bounds = per_day.agg(F.max("date").alias("last"))
-    days = bounds.select(F.explode(F.sequence(F.date_sub("last", history_days - 1), F.col("last")))
-                         .alias("date"), "last")
+    typical = per_day.agg(F.sum(F.col("n").cast("double") * F.col("n")) / F.sum("n")).scalar()
+    full = F.when(F.col("n") >= typical / 2, F.col("date"))
+    bounds = per_day.agg(F.max("date").alias("last"), F.min(full).alias("from"), F.max(full).alias("to"))
+    days = bounds.select(F.explode(F.sequence("from", "to")).alias("date"), "last")
     hist = (days.join(per_day, "date", "left")
             .select("date", "last", F.coalesce("n", F.lit(0)).cast("double").alias("label")))
     future = bounds.select(F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", horizon)))

@@ -108,13 +108,13 @@ def page_loads_by_browser_weekday(fact: DataFrame, dim_browser: DataFrame,
     """Flagship report: page loads per browser and day of week (1 = Sunday).
 
     Fact rows whose browser or date key is NULL land in the NULL groups.
-    Both dimensions are small (one row per browser text and per day), and
-    the count is combined map-side before the only shuffle.
+    The fact is counted by its keys first, so only one row per browser and
+    date meets the dimensions, and no fact row is shuffled by a hot key.
     """
-    joined = star_join(fact.select("browser_id", "date_id"),
+    joined = star_join(count_by(fact, ["browser_id", "date_id"], "loads"),
                        [(dim_browser.select("browser_id", "browser"), "browser_id"),
                         (dim_date.select("date_id", "day_of_week"), "date_id")])
-    return count_by(joined, ["browser", "day_of_week"], "num_page_loads")
+    return joined.groupBy("browser", "day_of_week").agg(F.sum("loads").alias("num_page_loads"))
 
 
 __all__ = [
