@@ -14,8 +14,8 @@ from __future__ import annotations
 
 import base64
 import functools
-import heapq
 import struct
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -46,7 +46,7 @@ class PerfectHash:
 
     def __init__(self, keys: list[bytes]):
         self.size = max(1, len(keys))
-        self.seeds = [0] * (self.size // 4 + 1)
+        self.seeds = [0] * (self.size // 2 + 1)
         buckets: dict[int, list[int]] = {}
         for h in map(xxhash.xxh3_64_intdigest, keys):
             buckets.setdefault(h % len(self.seeds), []).append(h)
@@ -81,25 +81,35 @@ class PerfectHash:
 def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Ids of a pre-token: adjacent parts merge, lowest rank and then leftmost first."""
     n = len(piece)
-    end = list(range(1, n + 1))     # end of the part that starts here, 0 once it is merged away
+    end = list(range(1, n + 1))     # end of the part that starts here
     before = list(range(-1, n))     # start of the part to the left
+    pair = [-1] * n                 # heap entry of the part that starts here and its neighbour, if they can merge
     rank = ranks.get
-    heap = [(r << 32) | i for i in range(n - 1) if (r := rank(piece[i:i + 2])) is not None]
-    heapq.heapify(heap)
+    heap = []
+    for i in range(n - 1):
+        if (r := rank(piece[i:i + 2])) is not None:
+            pair[i] = r << 32 | i
+            heap.append(pair[i])
+    heapify(heap)
     while heap:
-        entry = heapq.heappop(heap)
+        entry = heappop(heap)
         left = entry & 0xFFFFFFFF
-        right = end[left]
-        if not right or right >= n or rank(piece[left:end[right]]) != entry >> 32:
+        if pair[left] != entry:
             continue                # one of the two parts has changed since
+        right = end[left]
         stop = end[left] = end[right]
-        end[right] = 0
+        pair[left] = pair[right] = -1
         if stop < n:
             before[stop] = left
             if (r := rank(piece[left:end[stop]])) is not None:
-                heapq.heappush(heap, (r << 32) | left)
-        if left and (r := rank(piece[before[left]:stop])) is not None:
-            heapq.heappush(heap, (r << 32) | before[left])
+                pair[left] = r << 32 | left
+                heappush(heap, pair[left])
+        if left:
+            start = before[left]
+            pair[start] = -1
+            if (r := rank(piece[start:stop])) is not None:
+                pair[start] = r << 32 | start
+                heappush(heap, pair[start])
     ids, at = [], 0
     while at < n:
         ids.append(ranks[piece[at:end[at]]])
@@ -107,6 +117,11 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+def pack(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class Tokenizer:
     """Encodes and decodes texts by a vocabulary of token bytes and ranks."""
 
@@ -138,8 +153,7 @@ class Tokenizer:
             """Packed ids of a pre-token."""
 
             def __missing__(self, piece: str) -> bytes:
-                ids = piece_ids(piece.encode("utf-8", "replace"))
-                packed = struct.pack(f"<{len(ids)}I", *ids)
+                packed = pack(piece_ids(piece.encode("utf-8", "replace")))
                 if len(self) < KEPT_WORDS and len(piece) < 100:
                     self[piece] = packed
                 return packed
@@ -155,12 +169,17 @@ class Tokenizer:
 
     @functools.cached_property
     def _words(self):
-        packed = self._packed
+        packed, piece_ids = self._packed, self.piece_ids
 
         class Words(dict):
             """Packed ids of a word with the space before it; KeyError where white space touches the word's ends."""
 
             def __missing__(self, word: str) -> bytes:
+                if word.isascii() and word.isalpha():   # one pre-token
+                    ids = pack(piece_ids(b" " + word.encode()))
+                    if len(self) < KEPT_WORDS and len(word) < 100:
+                        self[word] = ids
+                    return ids
                 if not word or word[0].isspace() or word[-1].isspace():
                     raise KeyError(word)
                 ids = packed(" " + word)
