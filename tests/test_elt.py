@@ -13,6 +13,7 @@ CASES = [
     (elt.build_dim_user, elt.DIM_USER_SQL),
     (elt.build_dim_page, elt.DIM_PAGE_SQL),
     (elt.build_dim_browser, elt.DIM_BROWSER_SQL),
+    (elt.dim_page_normalized, elt.DIM_PAGE_NORMALIZED_SQL),
     (elt.build_dim_date, elt.DIM_DATE_SQL),
     (elt.build_fact_page_load, elt.FACT_PAGE_LOAD_SQL),
     (elt.run_elt, elt.PAGE_LOADS_BY_BROWSER_WEEKDAY_SQL),

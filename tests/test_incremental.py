@@ -1,16 +1,19 @@
 """Incremental loads, reloads, merges, compaction, landing and user-key merges."""
 
 import datetime as dt
+import json
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
-from tidepool.operators import loads
+from tidepool.operators import loads, quality, star
 from tidepool.plans import elt, incremental as inc
 from tidepool.plans.inputs import landed_lines, lake_uri, page_load_model, read_table
 from tidepool.session import run_warehouse
+from tidepool.sources.lake import records
+from tidepool.streaming.pipelines import LINE_SCHEMA
 
 CASES = [
     (inc.load_staging_incremental, inc.UNCOMMITTED_OBJECT_RECORDS_SQL),
@@ -48,7 +51,6 @@ def test_restart_after_stop_stages_each_object_once(spark, sf001):
     pending = loads.pending_objects(lines, wh.table(inc.MANIFEST), inc.V1)
     # a stopped run: 'started' rows written and records staged, never committed
     from tidepool.operators.staging import stage_records
-    from tidepool.sources.lake import records
     wh.append(loads.manifest_rows(pending, 999, dt.datetime(2026, 3, 1), "started"), inc.MANIFEST)
     recs = records(lines).join(pending.select("file_path"), "file_path", "left_semi")
     wh.overwrite(stage_records(recs, lake_uri(sf001)), elt.STAGING, partition_by=["loaded_from"],
@@ -62,7 +64,6 @@ def test_reload_keeps_other_days(spark, sf001):
     wh = run_warehouse(spark, "test_reload")
     lines = landed_lines(spark, sf001)
     t0, t1 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc), dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
-    from tidepool.sources.lake import records
     elt.store_staging(wh, records(lines), lake_uri(sf001), t0)
     day = inc.latest_landing_day(lines)
     inc.reload_day(wh, lines, lake_uri(sf001), day, t1)
@@ -82,14 +83,83 @@ def test_merge_twice_inserts_nothing(spark, sf001):
     assert inc.merge_new_rows(wh, model).count() == 0
 
 
-def test_compaction_keeps_rows_and_reduces_files(spark, sf001):
-    from tidepool.sources.tables import file_stats
-    out = inc.compact_staging_table(spark, sf001)
-    from tidepool.plans.inputs import page_load_records
-    assert out.count() == page_load_records(spark, sf001).count()
-    files = out.select("_metadata.file_path").distinct().count()
-    objects = out.select("loaded_from").distinct().count()
-    assert files == objects
+def test_compaction_keeps_rows_in_fewer_files_and_loads_go_on(spark, sf01):
+    wh = run_warehouse(spark, "test_compaction")
+    lines = landed_lines(spark, sf01)
+    t0, t1 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc), dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    before = elt.store_staging(wh, records(lines), lake_uri(sf01), t0)
+    files = before.select("_metadata.file_path").distinct().count()
+    after = inc.compact_staging(wh)
+    assert after.select("_metadata.file_path").distinct().count() < files
+    assert before.exceptAll(after.select(before.columns)).isEmpty() and after.select(before.columns).exceptAll(before).isEmpty()
+    inc.reload_day(wh, lines, lake_uri(sf01), inc.latest_landing_day(lines), t1)
+    data = [c for c in before.columns if c != "loaded_at"]
+    assert before.select(data).exceptAll(wh.table(elt.STAGING).select(data)).isEmpty()
+    assert wh.table(elt.STAGING).count() == before.count()
+
+
+# Events made up for these tests.
+def _event(page, **more):
+    return json.dumps({"metadata": {"name": "page_load", "version": "v1", "timestamp": "2026-02-01T10:00:00.000000"},
+                       "payload": {"page": page, "user_name": "a", "browser": "Edge", **more}})
+
+
+def _objects(spark, objects):
+    return spark.createDataFrame([(f"raw/page_load/v1/2026/2/{day}/{name}.jsonl", i + 1, body, dt.datetime(2026, 2, day, 12))
+                                  for day, name, bodies in objects for i, body in enumerate(bodies)], LINE_SCHEMA)
+
+
+@pytest.mark.parametrize("layout", ["loaded_from", "landing_date"])
+def test_partial_loads_keep_every_record_once_with_new_fields(spark, layout):
+    wh = run_warehouse(spark, "test_partial")
+    one, two = (1, "a", [_event("/1"), _event("/1")]), (1, "b", [_event("/2", campaign="x", Page="P")])
+    three = (2, "c", [_event("/3", campaign="y")])
+    wh.overwrite(spark.createDataFrame([], "file_path string, run_id long, loaded_at timestamp, status string"), inc.MANIFEST,
+                 partition_by=[], keep_definition=False)
+    elt.store_staging(wh, records(_objects(spark, [one])), "file:///lake", partition_by=(layout,))
+    for objects in ([one], [one, two], [one, two, three], [one, two, three]):
+        inc.load_increment(wh, _objects(spark, objects), "file:///lake")
+    inc.reload_day(wh, _objects(spark, [one, two, three]), "file:///lake", dt.date(2026, 2, 1))
+    rows = wh.table(elt.STAGING).select("payload.*").collect()
+    assert sorted((r.page, r.campaign) for r in rows if r.campaign) == [("/2", "x"), ("/3", "y")]
+    assert sorted(r.page for r in rows) == ["/1", "/1", "/2", "/3"]
+    assert [v for r in rows for k, v in r.asDict().items() if k.startswith("Page_") and v] == ["P"]
+
+
+def test_any_json_object_is_staged_and_modelled(spark):
+    text = '{"metadata": "x", "payload": {"page": "/text", "a.b": 1}}'
+    listed = '{"metadata": {"name": "n", "timestamp": 5}, "payload": [1]}'
+    lines = _objects(spark, [(1, "a", [_event("/1", Page="P", **{"a.b": "q"}), text, listed, '{"file_path": 1, "a.b": 2}', '{"metadata": {', "[1]"])])
+    wh = run_warehouse(spark, "test_objects")
+    elt.store_staging(wh, records(lines), "file:///lake")
+    rows = wh.table(elt.STAGING).collect()
+    assert sorted(r._corrupt_record for r in rows if r._corrupt_record) == ["[1]", '{"metadata": {']
+    assert {r.payload.page: r.payload["a.b"] for r in rows if r.payload} == {"/1": "q", "/text": "1"}
+    assert sorted(r.metadata.name for r in rows if r.metadata) == ["n", "page_load"]
+    assert {r.page for r in elt.flatten_envelope(wh.table(elt.STAGING)).collect()} == {"/1", "/text", None}
+    assert quality.corrupt_lines(records(lines)).count() == 2
+    assert quality.bad_timestamps(records(lines)).count() == 0
+
+
+def test_refused_dimension_leaves_the_old_star(spark, monkeypatch):
+    wh = run_warehouse(spark, "test_star_whole")
+    model = elt.flatten_records(records(_objects(spark, [(1, "a", [_event("/1")])])))
+    elt.store_star(wh, model)
+
+    def refuse(dim, id_col):
+        if id_col == "user_id":
+            raise star.DuplicateKeyError(id_col)
+    monkeypatch.setattr(star, "assert_unique_keys", refuse)
+    with pytest.raises(star.DuplicateKeyError):
+        elt.store_star(wh, model.limit(0))
+    assert [wh.table(t).count() for t in (elt.DIM_USER, elt.DIM_PAGE, elt.FACT)] == [1, 1, 1]
+
+
+def test_v2_records_widen_staging(spark, sf01):
+    out = inc.widen_staging_for_v2(spark, sf01)
+    assert out.schema["payload"].dataType.names == ["browser", "extra", "page", "referrer", "session_id", "user_name"]
+    assert out.count() == records(landed_lines(spark, sf01), version=None).count()
+    assert out.where("payload.session_id is not null and loaded_from like '%/v2/%'").count() > 0
 
 
 def test_land_files_round_trip(spark, sf001):

@@ -21,6 +21,7 @@ CASES = [
     (lake.manifest_orphans, lake.MANIFEST_ORPHANS_SQL),
     (lake.build_model_all_versions, lake.MODEL_ALL_VERSIONS_SQL),
     (lake.object_load_latency, lake.OBJECT_LOAD_LATENCY_SQL),
+    (lake.model_freshness_report, lake.MODEL_FRESHNESS_SQL),
     (lake.page_path_variants, lake.PAGE_PATH_VARIANTS_SQL),
     (lake.duplicate_object_report, lake.DUPLICATE_OBJECTS_SQL),
     (lake.user_name_variants, lake.USER_NAME_VARIANTS_SQL),

@@ -61,7 +61,7 @@ def test_stream_staging_stages_every_line_once(spark, sf001):
         return query
 
     _replay(spark, sf001, start)
-    staged = wh.read_path(wh.location("staging.page_load_v1"))
+    staged = wh.table("staging.page_load_v1")
     from tidepool.plans.inputs import page_load_records
     recs = page_load_records(spark, sf001)
     assert staged.count() == recs.count()
@@ -96,3 +96,20 @@ def test_watermark_closes_windows_and_drops_late_rows(spark):
     assert (dt.datetime(2026, 2, 10, 10), "/home", 2) in got
     assert all(r[0] != dt.datetime(2026, 2, 9, 8) for r in got)
     assert (dt.datetime(2026, 2, 16, 0), "/cart", 1) not in got
+
+
+def test_staging_keeps_objects_that_span_batches_and_new_fields(spark):
+    import datetime as dt
+    root = tempfile.mkdtemp(prefix="tidepool-span-")
+    wh = run_warehouse(spark, "test_span", own_namespaces=True)
+    landed = dt.datetime(2026, 2, 20)
+    bodies = [_line("2026-02-10T10:05:00", "/home"), _line("2026-02-10T10:50:00", "/cart").replace('"page"', '"campaign":"x","page"')]
+    for n, body in enumerate(bodies):
+        spark.createDataFrame([("raw/page_load/v1/2026/2/20/o.jsonl", n + 1, body, landed)], sp.LINE_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(f"{root}/feed")
+    sp.stream_load_staging(sp.line_stream(spark, f"{root}/feed", max_files_per_trigger=1), wh, "file:///lake",
+                           f"{root}/ck").awaitTermination()
+    wh.refresh("staging.page_load_v1")
+    rows = wh.table("staging.page_load_v1").collect()
+    assert sorted((r.payload.page, r.payload.campaign) for r in rows) == [("/cart", "x"), ("/home", None)]
+    assert len({r.batch for r in rows}) == 2

@@ -2,6 +2,9 @@
 
 from collections.abc import Sequence
 
+import zlib
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,3 +52,19 @@ def weighted_choice(draw: Column, values: Sequence[str], weights: Sequence[int])
         expr = (F.when(slot < upper, F.lit(value)) if expr is None
                 else expr.when(slot < upper, F.lit(value)))
     return expr
+
+
+def field_names(keys: Sequence[str], taken: Sequence[str] = ()) -> list[str]:
+    """Column names for JSON keys that stay different when case is ignored, as Spark does by default.
+
+    A key keeps its own text unless that differs only in case from a name in
+    ``taken`` or from another key; then it gets a suffix computed from the
+    key, so that it has the same name in later loads.
+    """
+    used = {name.lower(): name for name in taken}
+    names = {}
+    for key in sorted(keys, reverse=True):      # lower case first
+        own = f"{key}_{zlib.crc32(key.encode()):08x}"
+        names[key] = own if own in taken or used.get(key.lower(), key) != key else key
+        used[names[key].lower()] = names[key]
+    return [names[key] for key in keys]

@@ -9,7 +9,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +23,6 @@ from tidepool.sources.lake import (
     ends_as_object,
     folder_version,
     object_folder,
-    parse_envelope,
     with_envelope,
 )
 
@@ -64,8 +63,7 @@ def with_key_maps(recs: DataFrame) -> DataFrame:
 
 def is_json_object(body: Column) -> Column:
     """True when the line is a JSON object (and nothing after it)."""
-    parsed = parse_envelope(body, EnvelopeSchema(metadata=(), payload=()))
-    return parsed[CORRUPT_COLUMN].isNull() & ends_as_object(body)
+    return ends_as_object(body) & F.from_json(body, _TEXT_MAP, STRICT_JSON).isNotNull()
 
 
 def raw_object_inventory(lines: DataFrame) -> DataFrame:
@@ -112,7 +110,10 @@ def bad_timestamps(recs: DataFrame) -> DataFrame:
     """Records whose metadata.timestamp is present as text but does not parse."""
     maps = with_key_maps(recs)
     ts = F.col("meta")["timestamp"]
-    return (maps.where(ts.isNotNull() & parse_iso_timestamp(ts).isNull())
+    # Only the few that do not parse are read again for the value's type: a JSON number is no text.
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("body"), "$.metadata.timestamp", "variant"))
+    unread = maps.where(ts.isNotNull() & parse_iso_timestamp(ts).isNull())
+    return (unread.where(F.coalesce(kind, F.lit("STRING")) == "STRING")
             .select("file_path", "line_no", ts.alias("raw_timestamp")))
 
 
@@ -358,3 +359,29 @@ def page_path_variants(model: DataFrame) -> DataFrame:
                 .groupBy("page").agg(F.count(F.lit(1)).alias("n")))
     return per_page.groupBy(page_path(F.col("page")).alias("page_path")).agg(
         F.count(F.lit(1)).alias("num_variants"), F.sum("n").alias("num_page_loads"))
+
+
+def model_freshness(lines: DataFrame, manifest: DataFrame, builds: DataFrame, prefix: str) -> DataFrame:
+    """Per landing day, how long objects waited for the first stored model that contains them.
+
+    A build contains the objects that were staged when it started.  The build
+    log has one row per build, so it is put in order in one task; objects find
+    their build by the day they were staged on, not by comparison with all.
+    """
+    objects = lines.where(F.col("file_path").startswith(prefix)).groupBy("file_path").agg(F.min("landed_at").alias("landed"))
+    staged = manifest.where("status = 'committed'").groupBy("file_path").agg(F.min("loaded_at").alias("staged"))
+    objects = objects.join(staged, "file_path", "left").withColumn("day", utc_date(F.col("staged")))
+    good = builds.where("status = 'succeeded' and finished_at is not null").groupBy("started_at").agg(F.min("finished_at").alias("finished"))
+    # Objects staged after the build before started and before this one did are first in this one, or in a later one that was done sooner.
+    order, first = Window.orderBy("started_at"), staged.agg(F.min("staged")).first()[0]
+    spans = good.select("started_at", F.lag("started_at").over(order).alias("after"),
+                        F.min("finished").over(order.rowsBetween(0, Window.unboundedFollowing)).alias("finished"))
+    since = F.coalesce("after", F.least(F.lit(first).cast("timestamp"), "started_at"))
+    spans = spans.withColumn("day", F.explode(F.sequence(utc_date(since), utc_date(F.col("started_at")))))
+    within = ((objects["day"] == spans["day"]) & (F.col("staged") <= F.col("started_at"))
+              & (F.col("after").isNull() | (F.col("staged") > F.col("after"))))
+    delay = (F.unix_micros("finished") - F.unix_micros("landed")) / _HOUR_MICROS
+    return (objects.join(spans, within, "left").groupBy(utc_date(F.col("landed")).alias("landing_date"))
+            .agg(F.count("*").alias("num_objects"), F.count("finished").alias("num_in_model"),
+                 F.count_if(F.col("finished").isNull()).alias("num_waiting"),
+                 F.avg(delay).alias("avg_delay_hours"), F.max(delay).alias("max_delay_hours")))

@@ -28,6 +28,19 @@ def build_dimension(model: DataFrame, natural_key: str, id_col: str) -> DataFram
     return surrogate_key(distinct_values(model, natural_key), natural_key, id_col)
 
 
+def normalized_path(page: Column) -> Column:
+    """The page up to its first '?' or '#', in lower case, without trailing slashes; the root stays '/'."""
+    path = F.lower(F.regexp_extract(page, r"^[^?#]*", 0))
+    return F.when(path.rlike(r"^/+\z"), "/").otherwise(F.rtrim(path, F.lit("/")))
+
+
+def build_normalized_page_dimension(model: DataFrame) -> DataFrame:
+    """The page dimension with each page's normalised path and that path's key, to roll variants up."""
+    path = normalized_path(F.col("page"))
+    return build_dimension(model, "page", "page_id").select(
+        "page_id", "page", member_key(text_key(path)).alias("path_id"), path.alias("path"))
+
+
 def build_date_dimension(model: DataFrame, ts_col: str = "event_ts",
                          date_expr: Column | None = None) -> DataFrame:
     """Observed calendar dates of the events (UTC), with calendar parts.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import star
+from tidepool.operators.conform import conform, widened
 from tidepool.operators.model import (
     MODEL_COLUMNS,
     dedup_rows,
@@ -45,12 +46,12 @@ FACT = "star.fact_page_load"
 # ----------------------------------------------------------------- steps
 def store_staging(wh: Warehouse, recs: DataFrame, uri: str,
                   loaded_at: datetime | None = None,
-                  partition_by: tuple[str, ...] = ("loaded_from",)) -> DataFrame:
+                  partition_by: tuple[str, ...] = ("loaded_from",), name: str = STAGING) -> DataFrame:
     """Full refresh of staging: all records, partitioned by source object.
 
     All previous partitions are replaced, not only those with new rows.
-    The write needs no shuffle when each object's lines arrive together
-    and the input has at least as many splits as the cluster has cores.
+    A lake read keeps each object's lines together, so the write needs no
+    shuffle: every task writes about one file per object after a local sort.
     One partition per object mirrors the lake; for lakes with very many
     objects pass ``partition_by=("landing_date",)``, which adds the
     object's UTC landing date and keeps one partition per day (a day's
@@ -58,13 +59,32 @@ def store_staging(wh: Warehouse, recs: DataFrame, uri: str,
     """
     at = loaded_at or datetime.now(timezone.utc)
     staged = stage_records(recs, uri, at, landing_date="landing_date" in partition_by)
-    # A lake read keeps each object's lines together, so every task writes
-    # about one file per object after a local sort, with no shuffle of the
-    # records.  Only an input split into fewer parts than the cluster has
-    # cores is spread out first, so that more tasks share the write.
-    narrow = staged.rdd.getNumPartitions() < wh.spark.sparkContext.defaultParallelism
-    return wh.overwrite(staged, STAGING, partition_by=list(partition_by), keep_definition=False,
-                        cluster=narrow)
+    return wh.overwrite(staged, name, partition_by=list(partition_by), keep_definition=False, cluster=False)
+
+
+def replace_objects(wh: Warehouse, recs: DataFrame, uri: str, loaded_at: datetime, name: str = STAGING) -> None:
+    """Stage records in place of all staged rows of their objects; rows of other objects stay.
+
+    Payload fields that the stored table lacks are added to it.  In a table
+    with one partition per object, its objects' partitions are replaced.  In
+    one with a partition per day, the days that hold or get these objects are
+    rewritten, with the other objects' rows as they were.
+    """
+    recs = materialize(wh.spark, recs, "to-stage")
+    if not wh.exists(name):
+        store_staging(wh, recs, uri, loaded_at, name=name)
+        return
+    by_day = wh.partition_columns(name) == ["landing_date"]
+    staged = stage_records(recs, uri, loaded_at, landing_date=by_day)
+    wh.widen(name, widened(wh.schema(name), staged.schema))
+    rows = conform(staged, wh.schema(name))
+    if by_day:
+        stored, objects = wh.table(name), staged.select("loaded_from").distinct()
+        held = stored.join(objects, "loaded_from", "left_semi").select("landing_date")
+        days = held.union(staged.select("landing_date")).distinct().toDF("day")
+        others = stored.join(days, F.col("landing_date").eqNullSafe(F.col("day")), "left_semi").join(objects, "loaded_from", "left_anti")
+        rows = materialize(wh.spark, rows.unionByName(others), "staged-days").repartitionByRange("landing_date", "loaded_from")
+    wh.replace_partitions(rows, name)
 
 
 MODEL_RUNS = "model.page_load_runs"
@@ -125,23 +145,27 @@ def store_dimension(wh: Warehouse, dim: DataFrame, name: str, id_col: str) -> Da
 def store_star(wh: Warehouse, model: DataFrame) -> Star:
     """Build and store the four dimensions and the fact from the model.
 
-    Fact keys are computed from natural keys, so the fact does not wait for
-    the dimensions: all five tables are written at the same time.
+    Fact keys are computed from natural keys, so all five tables are written
+    at the same time.  They are put in place only when every one of them is
+    written and every dimension's keys are unique, the fact last; until then
+    the previous star stays readable.
     """
     wh.create_namespace("star")
-    steps = {
-        "dim_user": lambda: store_dimension(
-            wh, star.build_dimension(model, "user_name", "user_id"), DIM_USER, "user_id"),
-        "dim_page": lambda: store_dimension(
-            wh, star.build_dimension(model, "page", "page_id"), DIM_PAGE, "page_id"),
-        "dim_browser": lambda: store_dimension(
-            wh, star.build_dimension(model, "browser", "browser_id"), DIM_BROWSER, "browser_id"),
-        "dim_date": lambda: store_dimension(
-            wh, star.build_date_dimension(model), DIM_DATE, "date_id"),
-        "fact": lambda: wh.overwrite(star.build_fact(model), FACT, partition_by=[],
-                                     keep_definition=False),
-    }
-    return Star(**run_concurrently(steps))
+
+    def dimension(name: str, dim: DataFrame, id_col: str):
+        return lambda: wh.prepare(dim, name, partition_by=[], keep_definition=False,
+                                  validate=lambda stored: star.assert_unique_keys(stored, id_col))
+
+    written = run_concurrently({
+        "dim_user": dimension(DIM_USER, star.build_dimension(model, "user_name", "user_id"), "user_id"),
+        "dim_page": dimension(DIM_PAGE, star.build_dimension(model, "page", "page_id"), "page_id"),
+        "dim_browser": dimension(DIM_BROWSER, star.build_dimension(model, "browser", "browser_id"), "browser_id"),
+        "dim_date": dimension(DIM_DATE, star.build_date_dimension(model), "date_id"),
+        "fact": lambda: wh.prepare(star.build_fact(model), FACT, partition_by=[], keep_definition=False),
+    })
+    for _, publish in written.values():
+        publish()
+    return Star(**{name: stored for name, (stored, _) in written.items()})
 
 
 # ------------------------------------------------------------------ jobs
@@ -199,6 +223,17 @@ def build_dim_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dimension_job(spark, data_dir, "build_dim_page", "page", "page_id", DIM_PAGE)
 
 
+def dim_page_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """star.dim_page_normalized: each distinct page with its key, its normalised path and the path's key."""
+    def unique(stored: DataFrame) -> None:
+        star.assert_unique_keys(stored, "page_id")
+        star.assert_unique_keys(stored.select("path_id", "path").distinct(), "path_id")
+
+    return run_warehouse(spark, "dim_page_normalized").overwrite(
+        star.build_normalized_page_dimension(page_load_model(spark, data_dir)), "star.dim_page_normalized",
+        partition_by=[], keep_definition=False, validate=unique)
+
+
 def build_dim_browser(spark: SparkSession, data_dir: str) -> DataFrame:
     """star.dim_browser: each distinct browser text with its key."""
     return _dimension_job(spark, data_dir, "build_dim_browser", "browser", "browser_id", DIM_BROWSER)
@@ -335,6 +370,10 @@ DIM_USER_SQL = with_model(
     f"SELECT DISTINCT {TEXT_KEY_SQL.format(x='user_name')} AS user_id, user_name FROM model")
 DIM_PAGE_SQL = with_model(
     f"SELECT DISTINCT {TEXT_KEY_SQL.format(x='page')} AS page_id, page FROM model")
+DIM_PAGE_NORMALIZED_SQL = with_model(f"""
+, pages AS (SELECT DISTINCT page, lower(regexp_extract(page, '^[^?#]*')) AS cut FROM model),
+paths AS (SELECT page, CASE WHEN cut <> '' AND rtrim(cut, '/') = '' THEN '/' ELSE rtrim(cut, '/') END AS path FROM pages)
+SELECT {TEXT_KEY_SQL.format(x='page')} AS page_id, page, {TEXT_KEY_SQL.format(x='path')} AS path_id, path FROM paths""")
 DIM_BROWSER_SQL = with_model(
     f"SELECT DISTINCT {TEXT_KEY_SQL.format(x='browser')} AS browser_id, browser FROM model")
 

@@ -111,6 +111,12 @@ def object_load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
                                  object_prefix("page_load", "v1"))
 
 
+def model_freshness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing date, the hours from an object's landing to the first stored model that contains it."""
+    return q.model_freshness(landed_lines(spark, data_dir), read_table(spark, data_dir, "loaded_files"),
+                             read_table(spark, data_dir, "model_builds"), object_prefix("page_load", "v1"))
+
+
 def page_path_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page texts that differ only in case, trailing '/', query string or fragment."""
     return q.page_path_variants(page_load_model(spark, data_dir))
@@ -136,6 +142,19 @@ SELECT regexp_extract(file_path, '^(.*)/[^/]*$', 1) AS folder,
        max(landed_at) AT TIME ZONE 'UTC' AS last_landed_at
 FROM landed_lines GROUP BY 1"""
 
+MODEL_FRESHNESS_SQL = """
+WITH objects AS (SELECT file_path, min(landed_at) AS landed FROM landed_lines
+                 WHERE starts_with(file_path, 'raw/page_load/v1/') GROUP BY 1),
+staged AS (SELECT file_path, min(loaded_at) AS staged FROM loaded_files WHERE status = 'committed' GROUP BY 1),
+delays AS (
+  SELECT file_path, landed, (epoch_us(min(finished_at)) - epoch_us(landed)) / 3600000000.0 AS hours
+  FROM objects LEFT JOIN staged USING (file_path)
+  LEFT JOIN model_builds b ON b.status = 'succeeded' AND b.finished_at IS NOT NULL AND b.started_at >= staged
+  GROUP BY file_path, landed)
+SELECT CAST(landed AT TIME ZONE 'UTC' AS DATE) AS landing_date, count(*) AS num_objects, count(hours) AS num_in_model,
+       count(*) - count(hours) AS num_waiting, avg(hours) AS avg_delay_hours, max(hours) AS max_delay_hours
+FROM delays GROUP BY 1"""
+
 RECORDS_BY_OBJECT_SQL = f"""
 SELECT file_path, count(*) AS num_records, count(*) FILTER (WHERE NOT is_object) AS num_corrupt,
        min(event_ts) AS min_event_ts, max(event_ts) AS max_event_ts

@@ -22,11 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidepool.functions.keys import field_names
 from tidepool.functions.text import LINE_WHITE_SPACE, is_blank
 
 LINE_COLUMNS = ("file_path", "line_no", "body", "landed_at")
 CORRUPT_COLUMN = "_corrupt_record"
 
+TEXT_MAP = "map<string,string>"
+
 #: Parse options for lake lines: standard JSON only (Spark also accepts single
 #: quotes and NaN/Infinity unless told not to).
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -114,7 +117,7 @@ def object_uri(lake_uri: str, file_path: Column) -> Column:
 # --------------------------------------------------------------------------
 
 def _string_struct(names) -> T.StructType:
-    return T.StructType([T.StructField(n, T.StringType()) for n in sorted(names)])
+    return T.StructType([T.StructField(n, T.StringType()) for n in names])
 
 
 @dataclass(frozen=True)
@@ -123,20 +126,18 @@ class EnvelopeSchema:
 
     metadata: tuple[str, ...] = ("name", "timestamp", "version")
     payload: tuple[str, ...] = ("browser", "page", "user_name")
-    top_level: tuple[str, ...] = ()
-
-    def struct(self, corrupt_column: bool = True) -> T.StructType:
-        fields = {
-            "metadata": T.StructField("metadata", _string_struct(self.metadata)),
-            "payload": T.StructField("payload", _string_struct(self.payload)),
-        }
-        for name in self.top_level:
-            if name not in fields and name != CORRUPT_COLUMN:
-                fields[name] = T.StructField(name, T.StringType())
-        out = [fields[k] for k in sorted(fields)]
-        if corrupt_column:
-            out.append(T.StructField(CORRUPT_COLUMN, T.StringType()))
-        return T.StructType(out)
+
+    def struct(self) -> T.StructType:
+        """Schema to parse a line with: fields are named as the JSON keys are."""
+        return T.StructType([T.StructField("metadata", _string_struct(sorted(self.metadata))),
+                             T.StructField("payload", _string_struct(sorted(self.payload))),
+                             T.StructField(CORRUPT_COLUMN, T.StringType())])
+
+    def stored(self) -> T.StructType:
+        """Schema of the result: keys that differ only in case have field names that differ in more."""
+        return T.StructType([T.StructField("metadata", _string_struct(field_names(sorted(self.metadata)))),
+                             T.StructField("payload", _string_struct(field_names(sorted(self.payload)))),
+                             T.StructField(CORRUPT_COLUMN, T.StringType())])
 
 
 def parse_envelope(body: Column, schema: EnvelopeSchema = EnvelopeSchema()) -> Column:
@@ -157,20 +158,29 @@ def with_envelope(df: DataFrame, schema: EnvelopeSchema = EnvelopeSchema(),
                   keep: tuple[str, ...] = (), alias: str = "env") -> DataFrame:
     """Select ``keep`` columns and the parsed envelope of ``body`` as ``alias``.
 
-    Fields are NULL when the line is not a JSON object.  The parse is its
-    own projection that the field selection refers to, so the optimizer
+    Fields are NULL when the line is not a JSON object, and metadata or
+    payload is NULL when it is there but not itself an object.  The parse is
+    its own projection that the field selection refers to, so the optimizer
     keeps one parse per line instead of inlining it into every field.
     """
-    struct = schema.struct()
-    raw = df.select(*keep, parse_envelope(F.col("body"), schema).alias("_raw"),
+    raw = df.select(*keep, F.col("body").alias("_line"), parse_envelope(F.col("body"), schema).alias("_raw"),
                     F.when(~ends_as_object(F.col("body")), F.col("body")).alias("_trailing"))
     # Spark's parser stops after the first value, so text after the object
     # is caught by the line not ending in '}'.
-    corrupt = F.coalesce(F.col(f"_raw.{CORRUPT_COLUMN}"), F.col("_trailing"))
-    fields = [corrupt.alias(f.name) if f.name == CORRUPT_COLUMN
-              else F.when(corrupt.isNull(), F.col(f"_raw.{f.name}")).alias(f.name)
-              for f in struct.fields]
-    return raw.select(*keep, F.struct(*fields).alias(alias))
+    refused = F.coalesce(F.col(f"_raw.{CORRUPT_COLUMN}"), F.col("_trailing"))
+    # An object whose metadata or payload is something else is refused as a whole: those few lines are read again.
+    again = F.when(refused.isNotNull() & F.col("_trailing").isNull(), F.from_json("_line", TEXT_MAP, STRICT_JSON))
+    both = raw.select(*keep, "_raw", refused.alias("_refused"), again.alias("_top"))
+
+    def part(name: str) -> Column:
+        stored = schema.stored()[name].dataType
+        keys = F.from_json(F.col("_top")[name], TEXT_MAP, STRICT_JSON)
+        values = [keys[key].alias(field) for key, field in zip(schema.struct()[name].dataType.names, stored.names)]
+        out = F.when(F.col("_refused").isNull(), F.col(f"_raw.{name}").cast(stored))
+        return (out.when(keys.isNotNull(), F.struct(*values)) if values else out).alias(name)
+
+    corrupt = F.when(F.col("_top").isNull(), F.col("_refused")).alias(CORRUPT_COLUMN)
+    return both.select(*keep, F.struct(part("metadata"), part("payload"), corrupt).alias(alias))
 
 
 def ends_as_object(body: Column) -> Column:
@@ -184,37 +194,26 @@ def ends_as_object(body: Column) -> Column:
 
 
 def infer_envelope_schema(recs: DataFrame) -> EnvelopeSchema:
-    """Find the keys that records carry at the top level and in metadata/payload.
+    """Find the keys that records carry in metadata and payload.
 
-    One parse per record reads metadata and payload as maps; the sorted key
-    list of each record is collected as a set in one global aggregation, so
-    only the few distinct key lists reach the driver.
+    One parse per record reads metadata and payload as maps.  Records are
+    reduced to their distinct key lists, and those to distinct keys, before
+    anything reaches the driver.  Keys beside metadata and payload are no
+    part of the envelope.
     """
-    body = F.col("body")
-    env = F.from_json(body, "metadata map<string,string>, payload map<string,string>", STRICT_JSON)
-    none = F.array().cast("array<string>")
-
-    def prefixed(keys: Column, prefix: str) -> Column:
-        return F.transform(F.coalesce(keys, none), lambda k: F.concat(F.lit(prefix), k))
-
-    keys = F.array_sort(F.concat(prefixed(F.map_keys(env["metadata"]), "metadata."),
-                                 prefixed(F.map_keys(env["payload"]), "payload."),
-                                 prefixed(F.json_object_keys(body), ".")))
-    key_lists = recs.agg(F.collect_set(keys)).first()[0] or []
-    found = sorted({k for lst in key_lists for k in lst})
-    meta = tuple(k.split(".", 1)[1] for k in found if k.startswith("metadata."))
-    pay = tuple(k.split(".", 1)[1] for k in found if k.startswith("payload."))
-    top = tuple(k[1:] for k in found if k.startswith(".") and k[1:] not in ("metadata", "payload"))
+    env = F.from_json("body", "metadata map<string,string>, payload map<string,string>", STRICT_JSON)
+    lists = recs.select(F.array(*(F.array_sort(F.map_keys(env[part])) for part in ("metadata", "payload"))).alias("keys")).distinct()
+    found = lists.select(F.posexplode("keys").alias("part", "keys")).select("part", F.explode("keys").alias("key")).distinct().collect()
     # Parquet cannot store an empty struct: with no keys found (no records,
     # or none that is an object) the declared envelope fields are used.
     declared = EnvelopeSchema()
-    return EnvelopeSchema(metadata=meta or declared.metadata, payload=pay or declared.payload,
-                          top_level=top)
+    return EnvelopeSchema(metadata=tuple(sorted(r.key for r in found if r.part == 0)) or declared.metadata,
+                          payload=tuple(sorted(r.key for r in found if r.part == 1)) or declared.payload)
 
 
 def nested_records(recs: DataFrame, schema: EnvelopeSchema | None = None,
                    keep: tuple[str, ...] = ()) -> DataFrame:
-    """Records as nested rows: metadata, payload, other keys, then _corrupt_record.
+    """Records as nested rows: metadata, payload and _corrupt_record.
 
     Without a schema it is inferred from the records first (one extra pass).
     ``keep`` names line columns to carry along, e.g. file_path.

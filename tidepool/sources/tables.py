@@ -13,14 +13,18 @@ left in place for the owner's retention policy to expire.
 
 from __future__ import annotations
 
+import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+_SETTINGS = threading.Lock()
+
+
 def _q(identifier: str) -> str:
     return ".".join(f"`{part}`" for part in identifier.split("."))
 
@@ -77,10 +81,15 @@ class Warehouse:
         raise ValueError(f"table {name} has no location")
 
     def schema(self, name: str) -> T.StructType:
-        """The table's declared columns, from the catalog alone (no file listing)."""
-        cols = self.spark.catalog.listColumns(self.qualified(name))
-        ddl = ", ".join(f"`{c.name}` {c.dataType}" for c in cols)
-        return self.spark.createDataFrame([], ddl).schema
+        """The table's declared columns."""
+        return self.table(name).schema
+
+    def widen(self, name: str, schema: T.StructType) -> None:
+        """Declare further nested fields of a table; rows stored without them have NULL there."""
+        if schema != self.schema(name):
+            path, parts = self.location(name), self.partition_columns(name)
+            self.spark.sql(f"DROP TABLE {_q(self.qualified(name))}")     # its files stay: they are at a location of their own
+            self._create(name, schema, parts, path)
 
     def partition_columns(self, name: str) -> list[str]:
         return [c.name for c in self.spark.catalog.listColumns(self.qualified(name)) if c.isPartition]
@@ -146,22 +155,35 @@ class Warehouse:
         session = df.sparkSession
         before = session.conf.get(key)
         session.conf.set(key, "dynamic")
+        session.catalog.refreshTable(self.qualified(name))
         try:
             df.select(*cols).write.mode("overwrite").insertInto(self.qualified(name))
         finally:
             session.conf.set(key, before)
+        self.refresh(name)
 
     def overwrite(self, df: DataFrame, name: str, partition_by: Sequence[str] | None = None,
                   sort_within: Sequence[str] = (), keep_definition: bool = True,
                   validate=None, cluster: bool = True) -> DataFrame:
-        """Replace all rows of a table, creating it if absent.
+        """Replace all rows of a table, creating it if absent; returns a frame over the stored version.
+
+        See ``prepare``, whose new version is put in place at once.
+        """
+        stored, publish = self.prepare(df, name, partition_by, sort_within, keep_definition, validate, cluster)
+        publish()
+        return stored
+
+    def prepare(self, df: DataFrame, name: str, partition_by: Sequence[str] | None = None,
+                sort_within: Sequence[str] = (), keep_definition: bool = True,
+                validate=None, cluster: bool = True) -> tuple[DataFrame, Callable[[], None]]:
+        """Write a new version of a table; return a frame over it and the function that puts it in place.
 
         With ``keep_definition`` an existing table keeps its columns (matched
         by name and cast) and partitioning; otherwise the frame redefines it.
         The write lands in a new version folder; only after it has committed
         (and ``validate``, if given, accepted the written rows) is the catalog
-        entry moved, so a failure leaves the old table whole.  Returns a
-        frame over the stored version.
+        entry to be moved, so a failure leaves the old table whole.  Several
+        tables that belong together are prepared first and then moved.
         """
         self.create_namespace(name.split(".")[0])
         existing = self.exists(name)
@@ -187,8 +209,7 @@ class Warehouse:
         stored = self.read_path(path, stored_schema)
         if validate is not None:
             validate(stored)
-        self._point(name, path, part_cols, existing, stored_schema)
-        return stored
+        return stored, lambda: self._point(name, path, part_cols, existing, stored_schema)
 
     def overwrite_split(self, df: DataFrame, split_col: str, tables: dict[str, str]) -> dict[str, DataFrame]:
         """Replace several tables in one write, one table per value of ``split_col``.
@@ -221,14 +242,18 @@ class Warehouse:
         ddl = schema if isinstance(schema, str) else schema.toDDL()
         parts = f" PARTITIONED BY ({', '.join(_q(c) for c in part_cols)})" if part_cols else ""
         guard = "IF NOT EXISTS " if if_not_exists else ""
+        create = f"CREATE TABLE {guard}{_q(self.qualified(name))} ({ddl}) USING {self.fmt}{parts} LOCATION {_lit(path)}"
+        if not part_cols:
+            self.spark.sql(create)
+            return
         key = "spark.sql.hive.manageFilesourcePartitions"
-        before = self.spark.conf.get(key)
-        self.spark.conf.set(key, "false")
-        try:
-            self.spark.sql(f"CREATE TABLE {guard}{_q(self.qualified(name))} ({ddl}) "
-                           f"USING {self.fmt}{parts} LOCATION {_lit(path)}")
-        finally:
-            self.spark.conf.set(key, before)
+        with _SETTINGS:     # one thread at a time changes the setting, so each puts back the user's
+            before = self.spark.conf.get(key)
+            self.spark.conf.set(key, "false")
+            try:
+                self.spark.sql(create)
+            finally:
+                self.spark.conf.set(key, before)
 
     def _tracks_partitions(self, name: str) -> bool:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_q(self.qualified(name))}").collect()

@@ -1,10 +1,9 @@
 """Streaming jobs over newly landed raw objects.
 
 Each job reads a stream of lake lines (file_path, line_no, body, landed_at)
-in which every object arrives whole, and runs with a checkpoint, so a
-restart resumes after the last committed micro-batch.  Sinks are written so
-that replaying a batch after a failure cannot double its rows: staging
-replaces the partitions of the batch's objects, small result tables are
+and runs with a checkpoint, so a restart resumes after the last committed
+micro-batch.  Sinks are written so that replaying a batch after a failure
+cannot double its rows: staging has a partition per batch, small result tables are
 replaced whole, and per-batch outputs go to a folder named by batch id.
 Keyed state (deduplication, running counts) lives in the state store; the
 RocksDB provider keeps it on disk when it outgrows memory.
@@ -12,6 +11,7 @@ RocksDB provider keeps it on disk when it outgrows memory.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.functions.time import day_of_week, utc_date
-from tidepool.operators.conform import conform
+from tidepool.operators.conform import conform, widened
 from tidepool.operators.model import MODEL_COLUMNS, flatten_records
 from tidepool.operators.quality import flat_with_lineage
 from tidepool.operators.staging import add_lineage
@@ -34,7 +34,7 @@ LINE_SCHEMA = T.StructType([
     T.StructField("landed_at", T.TimestampType()),
 ])
 
-#: Declared staging envelope of page_load v1 (a stream cannot infer it per batch).
+#: Envelope fields that a new staging table has from the start; batches add those they bring.
 STAGING_ENVELOPE = EnvelopeSchema(payload=("browser", "extra", "page", "user_name"))
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -76,21 +76,28 @@ def stream_load_staging(lines: DataFrame, wh: Warehouse, lake_uri: str, checkpoi
                         start_empty: bool = False) -> StreamingQuery:
     """Append each batch's v1 records to staging with lineage (loaded_at = batch time).
 
-    The table is created if absent; ``start_empty`` replaces an existing
-    one with an empty table first, for a stream that starts a new staging.
+    A batch is one partition (column ``batch``), which a replay of it
+    replaces; so an object's lines may arrive in several batches.  Payload
+    fields that the table lacks are added to it.  The table is created if
+    absent; ``start_empty`` replaces an existing one with an empty table
+    first, for a stream that starts a new staging.
     """
     wh.create_namespace(name.split(".")[0])
-    struct = STAGING_ENVELOPE.struct()
     empty = wh.spark.createDataFrame([], T.StructType(
-        list(struct.fields) + [T.StructField("loaded_at", T.TimestampType()),
-                               T.StructField("loaded_from", T.StringType())]))
+        list(STAGING_ENVELOPE.stored().fields) + [T.StructField("loaded_at", T.TimestampType()),
+                                                  T.StructField("loaded_from", T.StringType()),
+                                                  T.StructField("batch", T.StringType())]))
     if start_empty or not wh.exists(name):
-        wh.overwrite(empty, name, partition_by=["loaded_from"], keep_definition=False)
+        wh.overwrite(empty, name, partition_by=["batch"], keep_definition=False)
+    elif wh.partition_columns(name) != ["batch"]:
+        raise ValueError(f"{name} was not made by a stream: give another name, or start_empty to replace it")
+    # Batch ids count from 0 in each checkpoint.
+    stream = hashlib.md5(checkpoint.encode()).hexdigest()[:12]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        staged = add_lineage(nested_records(records(batch), STAGING_ENVELOPE, keep=("file_path",)),
-                             lake_uri).drop("file_path")
-        wh.replace_partitions(conform(staged, wh.schema(name)), name)
+        staged = add_lineage(nested_records(records(batch), keep=("file_path",)), lake_uri).drop("file_path")
+        wh.widen(name, widened(wh.schema(name), staged.schema))
+        wh.replace_partitions(conform(staged.withColumn("batch", F.lit(f"{stream}-{batch_id}")), wh.schema(name)), name)
 
     return _run(lines.writeStream.foreachBatch(sink), checkpoint, once)
 
