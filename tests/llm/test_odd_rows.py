@@ -69,6 +69,16 @@ def test_surrogates_stay_distinct_where_draws_meet(spark):
     assert table.count() == table.select("surrogate").distinct().count() == 3000
 
 
+def test_surrogates_never_run_out(spark):
+    # Made up: more names than four syllables can tell apart, and all numbers of three digits.
+    names = spark.range(70_000).select(F.lit("name").alias("kind"), F.concat(F.lit("Mr X"), "id").alias("same"))
+    numbers = spark.range(1000).select(F.lit("ssn").alias("kind"), F.lpad(F.col("id").cast("string"), 3, "0").alias("same"))
+    mails = spark.range(500).select(F.lit("email").alias("kind"), F.concat(F.lit("_@"), "id", F.lit(".org")).alias("same"))
+    table = surrogates.surrogate_table(names.union(numbers).union(mails), "k")
+    assert table.count() == table.select("kind", "surrogate").distinct().count() == 71_500
+    assert not table.join(numbers.select(F.col("same").alias("surrogate")), "surrogate").count()
+
+
 def test_near_copies_around_several_versions(spark):
     # Copies with one to four changed words of two versions of a text, which differ in a few words themselves.
     import random

@@ -9,6 +9,7 @@ stay, so that a number keeps its way of writing; names keep gender and script.
 
 Different originals keep different surrogates: draws that meet, or that hit an
 original in the table, are repeated for all but one of them until none do.
+Repeated draws make longer surrogates, so that a free one always exists.
 
 Only DataFrame functions are used.  A null text stays null.  Rows may repeat.
 """
@@ -85,15 +86,16 @@ def _letters(same: Column, kind: Column, bits: Column) -> Column:
     return F.array_join(F.transform(F.split(same, ""), replaced), "")
 
 
-def _name(same: Column, bits: Column) -> Column:
-    """Title, given name if there was one, and family name."""
+def _name(same: Column, bits: Column, attempt: Column) -> Column:
+    """Title, given name if there was one, and family name, which gets a syllable more with every attempt."""
     words, cyrillic = F.split(same, " "), same.rlike(r"\p{IsCyrillic}$")
     female = F.element_at(words, 1).isin(TITLES["f"])
 
     def built(group: str) -> Column:
         script = group[2:]
-        family = F.concat(*(F.element_at(F.array(*map(F.lit, SYLLABLES[script])), _draw(bits, 5 + 4 * k, 16) + 1) for k in range(4)),
-                          F.lit(ENDINGS[group]))
+        syllables = F.transform(F.sequence(F.lit(0), F.least(attempt + 3, F.lit(30))),
+                                lambda k: F.element_at(F.array(*map(F.lit, SYLLABLES[script])), _draw(bits, 5 + 4 * k, 16) + 1))
+        family = F.concat(F.array_join(syllables, ""), F.lit(ENDINGS[group]))
         given = F.element_at(F.array(*map(F.lit, GIVEN[group])), _draw(bits, 1, len(GIVEN[group])) + 1)
         return F.concat_ws(" ", F.element_at(words, 1), F.when(F.size(words) > 2, given), F.initcap(family))
 
@@ -104,12 +106,15 @@ def _name(same: Column, bits: Column) -> Column:
 def _surrogate(kind: Column, same: Column, key: str, attempt: Column) -> Column:
     seed = F.concat_ws("\u0000", F.lit(key), kind, same, attempt.cast("string"))
     bits = F.concat(F.sha2(seed, 256), F.sha2(F.concat(seed, F.lit("+")), 256))
-    drawn = _letters(same, kind, bits)
+    # The form is kept for four attempts; then every four add a digit, and IP addresses go on in the longer form.
+    more = F.floor(attempt / 4).cast("int")
+    drawn = _letters(F.concat(same, F.repeat(F.lit("0"), more)), kind, bits)
     octet = [_draw(bits, 1 + 4 * k, 254) + 1 for k in range(4)]
-    return (F.when(kind == "ip", F.concat_ws(".", *(o.cast("string") for o in octet)))
-            .when(kind == "email", F.concat(F.substring_index(drawn, "@", 1), F.lit("@"),
-                                            F.concat(F.lit("mail"), _draw(bits, 9, 65536).cast("string"), F.lit(".example.org"))))
-            .when(kind == "name", _name(same, bits)).otherwise(drawn))
+    long_ip = F.concat_ws(":", F.lit("2001:db8"), *(F.substring(bits, 1 + 4 * k, 4) for k in range(6)))
+    return (F.when(kind == "ip", F.when(more > 0, long_ip).otherwise(F.concat_ws(".", *(o.cast("string") for o in octet))))
+            .when(kind == "email", F.concat(F.substring_index(drawn, "@", 1), F.right(drawn, more), F.lit("@mail"),
+                                            _draw(bits, 9, 65536).cast("string"), F.lit(".example.org")))
+            .when(kind == "name", _name(same, bits, attempt)).otherwise(drawn))
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
@@ -128,8 +133,6 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
         if not clash.limit(1).count():
             return taken.where("attempt >= 0").select("kind", "same", "surrogate")
         attempt += 1
-        if attempt > 100:
-            raise ValueError("too many different entities for their form; no free surrogates are left")
         open_ = clash.select("kind", "same", F.lit(attempt).alias("attempt"))
 
 
@@ -140,7 +143,8 @@ def _dressed(found: Column, kind: Column, surrogate: Column) -> Column:
         return F.struct(F.concat(done["out"], F.when(digit, F.substring(done["left"], 1, 1)).otherwise(c)).alias("out"),
                         F.when(digit, F.substring(done["left"], 2, 64)).otherwise(done["left"]).alias("left"))
 
-    digits = F.aggregate(F.split(found, ""), F.struct(F.lit("").alias("out"), surrogate.alias("left")), step, lambda done: done["out"])
+    digits = F.aggregate(F.split(found, ""), F.struct(F.lit("").alias("out"), surrogate.alias("left")), step,
+                         lambda done: F.concat(done["out"], done["left"]))
     return (F.when(kind.isin(NUMBERS), digits)
             .when((kind != "name") & (found == F.upper(found)), F.upper(surrogate)).otherwise(surrogate))
 
