@@ -62,6 +62,25 @@ def test_surrogates_keep_form_and_identity(spark):
     assert out[2] != {r.doc_id: r.text for r in surrogates.replace(rows, "other").collect()}[2]
 
 
+def test_surrogates_of_whole_names(spark):
+    # All persons are made up for this test.
+    texts = ["Mr. McDonald and Mr. O'Brien met Frau Müller-Schmidt.", "Dr. Jane Roe left. Roe's car, MS. ROE and Jane stayed; roe is fish.",
+             "Mr. John Smith came. Smith sat.", "Mr. Smith and Mrs. Smith", "Smith alone", "Госпожа Иванова и господин Иванов. Видел Иванова.",
+             "Herr Prof. Dr. Karl von Weber; Webers Hund"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r.doc_id: r.text for r in surrogates.replace(rows, "k").collect()}
+    assert re.fullmatch(r"Mr\. [A-Z][a-z]+ and Mr\. [A-Z][a-z]+ met Frau [A-Z][a-z]+\.", out[0])
+    assert not re.search("Donald|Brien|Müller|Schmidt", out[0])
+    roe = re.fullmatch(r"Dr\. (\w+) (\w+) left\. (\w+)'s car, MS\. (\w+) and (\w+) stayed; roe is fish\.", out[1])
+    assert roe[2] == roe[3] == roe[4].capitalize() != "Roe" and roe[1] == roe[5] != "Jane"
+    smith = re.fullmatch(r"Mr\. (\w+) (\w+) came\. (\w+) sat\.", out[2])
+    assert smith[2] == smith[3] != "Smith" and out[3] == f"Mr. {smith[2]} and Mrs. {smith[2]}" and out[4] == texts[4]
+    ivanov = re.fullmatch(r"Госпожа (\w+нов)а и господин (\w+)\. Видел (\w+)а\.", out[5])
+    assert ivanov[1] == ivanov[2] == ivanov[3] != "Иванов"
+    weber = re.fullmatch(r"Herr Prof\. Dr\. (\w+) von (\w+); (\w+)s Hund", out[6])
+    assert weber[1] in surrogates.GIVEN["m-latin"] and weber[2] == weber[3] != "Weber"
+
+
 def test_surrogates_stay_distinct_where_draws_meet(spark):
     # 3-2-4 digits leave few free numbers: 4,000 of 10^9 rarely meet, IP octets of a small pool do.
     found = spark.range(3000).select(F.lit("name").alias("kind"), F.concat(F.lit("Mr "), F.chr(F.col("id") % 26 + 65), F.lit("x"), "id").alias("same"))

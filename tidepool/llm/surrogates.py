@@ -7,6 +7,11 @@ the replacement is the same everywhere, so mentions of one person stay
 together.  Letters become letters of the same case, digits digits, and signs
 stay, so that a number keeps its way of writing; names keep gender and script.
 
+A name is found after a title, and from then on each of its words is replaced
+wherever the same document has it, also without the title.  Family names are
+drawn from the family name alone and given names from the given name and the
+title's gender.  Titles, initials and particles such as "von" stay.
+
 Different originals keep different surrogates: draws that meet, or that hit an
 original in the table, are repeated for all but one of them until none do.
 Repeated draws make longer surrogates, so that a free one always exists.
@@ -21,18 +26,31 @@ from pyspark.sql import functions as F
 
 from tidepool.session import materialize
 
-#: Titles by the gender they tell.
-TITLES = {"m": ["Mr.", "Mr", "Herr", "Monsieur", "Señor", "господин"],
-          "f": ["Mrs.", "Mrs", "Ms.", "Ms", "Miss", "Frau", "Madame", "Señora", "госпожа"]}
+#: Titles by the gender they tell, if any.
+TITLES = {"m": ["Mr", "MR", "Mister", "Sir", "Herr", "Herrn", "HERR", "Monsieur", "monsieur", r"M(?=\.)", "Señor", "señor", "Sr", "don", "Signor", "Signore",
+                r"[Гг]осподин\p{L}{0,2}", "г-н"],
+          "f": ["Mrs", "MRS", "Ms", "MS", "Miss", "Madam", "Lady", "Frau", "FRAU", "Fräulein", "Madame", "madame", "Mme", "Mademoiselle", "Mlle",
+                "Señora", "señora", "Sra", "Señorita", "señorita", "Srta", "doña", "Signora", r"[Гг]оспож\p{L}{1,2}", "г-жа"],
+          "n": ["Mx", "Dr", "DR", "Dra", "Doctor", "Doktor", "Docteur", "Prof", "PROF", "Professor", "Professeur", "Profesor", "Rev", "Reverend",
+                "Captain", "Judge", "Senator", "[Дд]октор", "[Пп]рофессор"]}
 #: Given names by gender and script.
 GIVEN = {"m-latin": ["Adam", "Boris", "Carlos", "David", "Emil", "Felix", "Hugo", "Ivan", "Jonas", "Leon", "Martin", "Oscar"],
          "f-latin": ["Alma", "Berta", "Clara", "Diana", "Elena", "Flora", "Greta", "Ines", "Julia", "Laura", "Marta", "Nora"],
+         "n-latin": ["Alex", "Charlie", "Kim", "Noa", "Robin", "Sascha", "Toni", "Yael"],
          "m-cyrillic": ["Антон", "Борис", "Виктор", "Денис", "Егор", "Иван", "Максим", "Олег"],
-         "f-cyrillic": ["Анна", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Нина", "Ольга"]}
-#: Syllables of family names, and their endings by gender, by script.
+         "f-cyrillic": ["Анна", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Нина", "Ольга"],
+         "n-cyrillic": ["Валя", "Женя", "Саша", "Шура"]}
+#: Syllables of family names, and their ending, by script.
 SYLLABLES = {"latin": ["ba", "do", "fe", "gu", "ka", "li", "mo", "ne", "pa", "ri", "so", "ta", "ve", "wi", "zo", "lu"],
              "cyrillic": ["ба", "до", "фе", "гу", "ка", "ли", "мо", "не", "па", "ри", "со", "та", "ве", "ви", "зо", "лу"]}
-ENDINGS = {"m-latin": "n", "f-latin": "n", "m-cyrillic": "нов", "f-cyrillic": "нова"}
+ENDINGS = {"latin": "n", "cyrillic": "нов"}
+
+TITLED = r"(?<!\p{L})(?:(?:" + "|".join(t for ts in TITLES.values() for t in ts) + r")(?:\.\s*|\s+))++"
+#: A word of a name: capitals inside, hyphens and apostrophes belong to it, a possessive s doesn't.
+WORD = r"\p{Lu}(?:[\p{L}\p{M}]|-(?=\p{L})|['’](?=\p{L})(?!s(?!\p{L})))++"
+NAME = TITLED + r"(?:\p{Lu}\. ?|" + WORD + r" |(?:v[ao]n(?: de[rmn]?)?|de(?: la| los)?|du|di|da|del|zu|bin|ibn) ){0,5}" + WORD
+#: What case and number add to a name, and to Russian family names also gender.
+INFLECTED = "(?:e?s|а|у|е|ы|ой|ом|ым|ых)"
 
 #: Kinds in the order in which a match is tried, with their patterns.
 KINDS = {
@@ -44,26 +62,45 @@ KINDS = {
     "ssn": r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])",
     "phone": r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z])",
     "intl": r"\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,5}(?![0-9A-Za-z])",
-    "name": r"(?<!\p{L})(?:" + "|".join(t.replace(".", r"\.") for ts in TITLES.values() for t in ts)
-            + r") \p{Lu}[\p{Ll}'-]++(?: \p{Lu}[\p{Ll}'-]++)?",
 }
 NUMBERS = ["card", "ssn", "phone", "intl"]
 PATTERN = "(?:" + "|".join(KINDS.values()) + ")"
 #: Every match holds one of these; texts without them need no closer look.
-HINT = "[0-9@]|sk-|" + "|".join(t.replace(".", "[.]") for ts in TITLES.values() for t in ts) + "|[A-Fa-f]{32}"
+HINT = "[0-9@]|sk-|[A-Fa-f]{32}|" + TITLED
 
 
 def _kind(found: Column) -> Column:
-    out = F.lit("name")
-    for kind, pattern in reversed(KINDS.items()):
-        out = F.when(found.rlike(f"^{pattern}$"), kind).otherwise(out)
+    *others, last = KINDS
+    out = F.lit(last)
+    for kind in reversed(others):
+        out = F.when(found.rlike(f"^{KINDS[kind]}$"), kind).otherwise(out)
     return out
 
 
+def _name_words(name: Column) -> Column:
+    """(found, kind, same, tail) of the words of a name with its title, also as written in capitals.
+
+    ``tail`` is what the surrogate of a woman's name ends with, unless the text has that ending itself.
+    """
+    title, words = F.regexp_extract(name, TITLED, 0), F.regexp_extract_all(F.regexp_replace(name, "^" + TITLED, ""), F.lit(WORD), F.lit(0))
+    has = {g: title.rlike(r"(?<!\p{L})(?:" + "|".join(TITLES[g]) + r")(?!\p{L})") for g in "fm"}
+    given = F.when(has["f"], "given-f").when(has["m"], "given-m").otherwise("given-n")
+
+    def entity(word: Column, i: Column) -> Column:
+        family = i == F.size(words) - 1
+        stem = F.when(family, F.regexp_replace(word, "(?iu)(?<=[оеё]в|[иы]н)" + INFLECTED + "$", "")).otherwise(word)
+        tail = F.when(family & has["f"] & (stem == word) & word.rlike(r"\p{IsCyrillic}$"), "а").otherwise("")
+        spellings = F.array_distinct(F.array(stem, F.upper(stem), F.when(stem == F.upper(stem), F.initcap(F.lower(stem))).otherwise(stem)))
+        return F.transform(spellings, lambda found: F.struct(found.alias("found"), F.when(family, "name").otherwise(given).alias("kind"),
+                                                             F.lower(stem).alias("same"), tail.alias("tail")))
+
+    return F.flatten(F.transform(words, entity))
+
+
 def _same(found: Column, kind: Column) -> Column:
     """What mentions of one entity share: the digits of a number, other kinds in lower case."""
     return (F.when(kind.isin(NUMBERS), F.regexp_replace(found, "[^0-9]", ""))
-            .when(kind == "name", F.regexp_replace(found, r"\s+", " ")).otherwise(F.lower(found)))
+            .otherwise(F.lower(found)))
 
 
 def _draw(bits: Column, place: Column | int, below: Column | int) -> Column:
@@ -86,21 +123,22 @@ def _letters(same: Column, kind: Column, bits: Column) -> Column:
     return F.array_join(F.transform(F.split(same, ""), replaced), "")
 
 
-def _name(same: Column, bits: Column, attempt: Column) -> Column:
-    """Title, given name if there was one, and family name, which gets a syllable more with every attempt."""
-    words, cyrillic = F.split(same, " "), same.rlike(r"\p{IsCyrillic}$")
-    female = F.element_at(words, 1).isin(TITLES["f"])
-
-    def built(group: str) -> Column:
-        script = group[2:]
+def _family(same: Column, bits: Column, attempt: Column) -> Column:
+    """A family name in the script of ``same``, with a syllable more for every attempt."""
+    def built(script: str) -> Column:
         syllables = F.transform(F.sequence(F.lit(0), F.least(attempt + 3, F.lit(30))),
                                 lambda k: F.element_at(F.array(*map(F.lit, SYLLABLES[script])), _draw(bits, 5 + 4 * k, 16) + 1))
-        family = F.concat(F.array_join(syllables, ""), F.lit(ENDINGS[group]))
-        given = F.element_at(F.array(*map(F.lit, GIVEN[group])), _draw(bits, 1, len(GIVEN[group])) + 1)
-        return F.concat_ws(" ", F.element_at(words, 1), F.when(F.size(words) > 2, given), F.initcap(family))
+        return F.initcap(F.concat(F.array_join(syllables, ""), F.lit(ENDINGS[script])))
+
+    return F.when(same.rlike(r"\p{IsCyrillic}$"), built("cyrillic")).otherwise(built("latin"))
+
 
-    return (F.when(female & cyrillic, built("f-cyrillic")).when(female, built("f-latin"))
-            .when(cyrillic, built("m-cyrillic")).otherwise(built("m-latin")))
+def _given(kind: Column, same: Column, bits: Column, attempt: Column) -> Column:
+    """A given name of the same gender and script, with a further one after a hyphen for every attempt."""
+    group = F.concat(F.substring(kind, -1, 1), F.when(same.rlike(r"\p{IsCyrillic}$"), "-cyrillic").otherwise("-latin"))
+    names = F.element_at(F.create_map(*(x for g, ns in GIVEN.items() for x in (F.lit(g), F.array(*map(F.lit, ns))))), group)
+    return F.array_join(F.transform(F.sequence(F.lit(0), F.least(attempt, F.lit(30))),
+                                    lambda k: F.element_at(names, _draw(bits, 1 + 4 * k, F.size(names)) + 1)), "-")
 
 
 def _surrogate(kind: Column, same: Column, key: str, attempt: Column) -> Column:
@@ -114,7 +152,8 @@ def _surrogate(kind: Column, same: Column, key: str, attempt: Column) -> Column:
     return (F.when(kind == "ip", F.when(more > 0, long_ip).otherwise(F.concat_ws(".", *(o.cast("string") for o in octet))))
             .when(kind == "email", F.concat(F.substring_index(drawn, "@", 1), F.right(drawn, more), F.lit("@mail"),
                                             _draw(bits, 9, 65536).cast("string"), F.lit(".example.org")))
-            .when(kind == "name", _name(same, bits, attempt)).otherwise(drawn))
+            .when(kind == "name", _family(same, bits, attempt))
+            .when(kind.startswith("given"), _given(kind, same, bits, attempt)).otherwise(drawn))
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
@@ -146,21 +185,34 @@ def _dressed(found: Column, kind: Column, surrogate: Column) -> Column:
     digits = F.aggregate(F.split(found, ""), F.struct(F.lit("").alias("out"), surrogate.alias("left")), step,
                          lambda done: F.concat(done["out"], done["left"]))
     return (F.when(kind.isin(NUMBERS), digits)
-            .when((kind != "name") & (found == F.upper(found)), F.upper(surrogate)).otherwise(surrogate))
+            .when(found == F.upper(found), F.upper(surrogate)).otherwise(surrogate))
 
 
 def replace(documents: DataFrame, key: str) -> DataFrame:
-    """``documents`` with surrogates in ``text``, and a column ``replaced``: how many mentions were replaced."""
-    text_hash, found = F.xxhash64("text"), F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0))
+    """``documents`` with surrogates in ``text``, and a column ``replaced``: how many numbers, addresses, keys and words of names were replaced."""
+    text_hash = F.xxhash64("text")
+    plain = F.transform(F.array_distinct(F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0))), lambda found: F.struct(
+        found.alias("found"), F.lit(None).cast("string").alias("kind"), F.lit(None).cast("string").alias("same"), F.lit("").alias("tail")))
+    named = F.flatten(F.transform(F.array_distinct(F.regexp_extract_all("text", F.lit(NAME), F.lit(0))), _name_words))
     mentions = materialize(
         documents.sparkSession,
         documents.where(F.col("text").rlike(HINT))
-        .select(F.col("doc_id").alias("known_id"), text_hash.alias("known_hash"), F.explode(F.array_distinct(found)).alias("found"))
-        .distinct().withColumn("kind", _kind(F.col("found"))).withColumn("same", _same(F.col("found"), F.col("kind"))), "pii-mentions")
-    new = _dressed(F.col("found"), F.col("kind"), F.col("surrogate"))
+        .select(F.col("doc_id").alias("known_id"), text_hash.alias("known_hash"), F.inline(F.concat(plain, named)))
+        .distinct().withColumn("kind", F.coalesce("kind", _kind(F.col("found"))))
+        .withColumn("same", F.coalesce("same", _same(F.col("found"), F.col("kind")))), "pii-mentions")
+    new = _dressed(F.col("found"), F.col("kind"), F.concat("surrogate", "tail"))
+    of_name = F.col("kind").rlike("^(name|given)")
+    # A word that is a family name here and a given name there is taken for the family name in the whole document.
     known = (mentions.join(surrogate_table(mentions, key), ["kind", "same"])
-             .groupBy("known_id", "known_hash").agg(F.map_from_entries(F.collect_list(F.struct("found", new))).alias("known")))
-    filled = F.zip_with(F.split("text", PATTERN, -1), F.transform(found, lambda x: F.coalesce(F.element_at("known", x), x)),
+             .groupBy("known_id", "known_hash", "found").agg(F.min(F.struct((F.col("kind") != "name").alias("given"), new.alias("new")))["new"].alias("new"),
+                                                             F.max(F.when(of_name, F.length("found"))).alias("letters"))
+             .groupBy("known_id", "known_hash").agg(
+                 F.map_from_entries(F.collect_list(F.struct("found", "new"))).alias("known"),
+                 F.sort_array(F.collect_list(F.when(F.col("letters") > 0, F.struct("letters", "found"))), asc=False).getField("found").alias("names")))
+    pattern = F.when(F.size("names") > 0, F.concat(F.lit(PATTERN + r"|(?<!\p{L})(?:"), F.array_join("names", "|"),
+                                                   F.lit(")(?=(?iu:" + INFLECTED + r")?(?!\p{L}))"))).otherwise(PATTERN)
+    found = F.regexp_extract_all("text", pattern, F.lit(0))
+    filled = F.zip_with(F.split("text", pattern, -1), F.transform(found, lambda x: F.coalesce(F.element_at("known", x), x)),
                         lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
     here = F.col("known").isNotNull()
     joined = documents.join(known, F.col("doc_id").eqNullSafe(F.col("known_id")) & (text_hash == F.col("known_hash")), "left")
