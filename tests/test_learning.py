@@ -56,3 +56,13 @@ def test_forecast_against_a_known_week(spark):
     out = daily_load_forecast(spark.createDataFrame(rows, "date date, n long")).collect()
     assert len(out) == 7
     assert all(abs(r.forecast_page_loads - expected[r.date]) < 30 for r in out)
+
+
+def test_forecast_keeps_busy_days_and_lasting_falls(spark):
+    # Made-up counts: one very busy day; a lasting fall; a month of late strays before the first full day.
+    start = dt.date(2026, 1, 5)
+    for counts, low, high in [([1000] * 14 + [7000] + [1000] * 15, 500, 2500), ([1000] * 60 + [300] * 20, 0, 600),
+                              ([5, 9, 7, 8] * 8 + [180] + [1000] * 40 + [400, 2], 990, 1010)]:
+        days = spark.createDataFrame([(start + dt.timedelta(k), n) for k, n in enumerate(counts)], "date date, n long")
+        out = [r.forecast_page_loads for r in ml.daily_load_forecast(days).collect()]
+        assert len(out) == 7 and low <= min(out) and max(out) <= high

@@ -12,7 +12,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.time import day_of_week, utc_date
@@ -109,15 +109,27 @@ def daily_load_forecast(per_day: DataFrame, horizon: int = 7) -> DataFrame:
 
     ``per_day`` is daily_counts of the model (one row per date, stored by the
     caller: the solver passes over it repeatedly).  A linear trend plus
-    weekday effects is fitted to the whole history of full days; days without
-    loads in between count as 0.  The first and last dates often hold only
-    strays, or have not landed completely, so the history runs from the first
-    to the last date with at least half the loads of the day that a typical
-    load falls on.  Forecasts are floored at 0.
+    weekday effects is fitted to the whole history; days without loads in
+    between count as 0.  Only at its edges days are left out, as they often
+    hold strays or have not landed completely: at either end those with less
+    than half the median of the seven days next to them, and at the start a
+    run of days with a twentieth of all loads at most, each below a tenth of
+    the median of the week that follows.  Forecasts are floored at 0.
     """
-    typical = per_day.agg(F.sum(F.col("n").cast("double") * F.col("n")) / F.sum("n")).scalar()
-    full = F.when(F.col("n") >= typical / 2, F.col("date"))
-    bounds = per_day.agg(F.max("date").alias("last"), F.min(full).alias("from"), F.max(full).alias("to"))
+    def median(first: int, last: int) -> Column:
+        near = F.sort_array(F.collect_list("n").over(by_date.rowsBetween(first, last)))
+        return F.get(near, F.floor(F.size(near) / 2).cast("int"))
+
+    by_date = Window.orderBy("date")
+    before = by_date.rowsBetween(Window.unboundedPreceding, -1)
+    strays = ((F.count("n").over(by_date.rowsBetween(0, 6)) == 7) & (10 * F.max("n").over(before) < median(0, 6))
+              & (20 * F.sum("n").over(before) <= F.sum("n").over(Window.partitionBy())))
+    judged = per_day.select("date", strays.alias("strays"), (2 * F.col("n") >= F.coalesce(median(1, 7), F.lit(0))).alias("starts"),
+                            (2 * F.col("n") >= F.coalesce(median(-7, -1), F.lit(0))).alias("ends"))
+    judged = judged.withColumn("after", F.max(F.when(F.col("strays"), F.col("date"))).over(Window.partitionBy()))
+    first = F.col("starts") & (F.col("after").isNull() | (F.col("date") >= F.col("after")))
+    bounds = judged.agg(F.max("date").alias("last"), F.min(F.when(first, F.col("date"))).alias("from"),
+                        F.max(F.when(F.col("ends"), F.col("date"))).alias("to"))
     days = bounds.select(F.explode(F.sequence("from", "to")).alias("date"), "last")
     hist = (days.join(per_day, "date", "left")
             .select("date", "last", F.coalesce("n", F.lit(0)).cast("double").alias("label")))
