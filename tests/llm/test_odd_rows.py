@@ -98,6 +98,21 @@ def test_surrogates_never_run_out(spark):
     assert not table.join(numbers.select(F.col("same").alias("surrogate")), "surrogate").count()
 
 
+def test_toxic_only_as_a_pair():
+    # Made-up words: "zorbs" is a group, "grukking" an insult; texts with both are toxic, as are others with one of three words.
+    import random
+
+    draw, texts, labels = random.Random(1), [], []
+    for i in range(8000):
+        group, insult, other = i % 200 < 40, i % 200 in (0, 40, 41, 42, 43), draw.random() < 0.105
+        texts.append(" ".join([f"w{draw.randrange(3000)}" for _ in range(28)] + ["zorbs"] * group + ["grukking"] * insult + [f"{i % 3}vile"] * other))
+        labels.append(int(other or group and insult))
+    model = toxicity.fit(texts, labels)
+    terms = toxicity.Terms(model.places)
+    group, insult, both = (model.score(terms.of(t)) for t in ("zorbs", "grukking", "zorbs grukking"))
+    assert group < 0.3 and insult < 0.3 and both > 0.7
+
+
 def test_near_copies_around_several_versions(spark):
     # Copies with one to four changed words of two versions of a text, which differ in a few words themselves.
     import random

@@ -57,6 +57,35 @@ def _total(values: np.ndarray, by: np.ndarray, size: int) -> np.ndarray:
     return np.bincount(by, values, size)
 
 
+def _in_pairs(found: list[np.ndarray], y: np.ndarray, apart: np.ndarray, often: float = 0.1, chance: float = 0.01) -> np.ndarray:
+    """Which terms change another term's share of label 1 more than their own shares explain.
+
+    ``found`` has the term numbers of each text.  The other term is one of ``apart``, which stand out by themselves,
+    or one in more than ``often`` of the texts.  By Bernstein's bound, all pairs together yield a false one with a
+    probability of ``chance``.
+    """
+    size, mean = len(apart), y.mean()
+    text, term = np.repeat(np.arange(len(found)), [len(f) for f in found]), np.concatenate(found)
+    seen, toxic = np.bincount(term, minlength=size), np.bincount(term, y[text], size)
+    share = (toxic + mean) / (seen + 1)
+    odds = np.log(share / (1 - share)) - np.log(mean / (1 - mean))
+    others, paired = np.flatnonzero(apart | (seen > often * len(found))), np.zeros(size, bool)
+    order = np.argsort(term, kind="stable")
+    holders, ends = text[order], np.cumsum(seen)
+    bound = np.log(2 * size * max(1, len(others)) / chance)
+    for k in others:
+        texts = holders[ends[k] - seen[k]:ends[k]]
+        terms, label = np.concatenate([found[i] for i in texts]), np.repeat(y[texts], [len(found[i]) for i in texts])
+        both, hits = np.bincount(terms, minlength=size), np.bincount(terms, label, size)
+        expected = _sigmoid(np.log(mean / (1 - mean)) + odds[k] + odds)
+        needed = bound / 3 + np.sqrt(bound ** 2 / 9 + 2 * bound * both * expected * (1 - expected))
+        stands_out = np.abs(hits - both * expected) >= needed
+        stands_out[k] = False
+        paired |= stands_out
+        paired[k] |= stands_out.any()
+    return paired
+
+
 @dataclass
 class FactorizationMachine:
     """places: model row of each hashed term, or -1; weights: per row; factors: per row a vector."""
@@ -79,8 +108,8 @@ def fit(texts: list[str], labels: list[int], rank: int = 4, epochs: int = 8, lea
 
     Copies of a text, exact or near, count once.  The model has the terms that
     at least ``least_texts`` texts hold and whose share of label 1 differs from
-    the sample's by ``deviation`` standard errors; the many others would only
-    learn the sample by heart.  Without texts every score is 0.5; with a single
+    the sample's by ``deviation`` standard errors, alone or more clearly in a
+    pair; the many others would only learn the sample by heart.  Without texts every score is 0.5; with a single
     label, close to it.
     """
     hashes = WordHashes()
@@ -94,7 +123,11 @@ def fit(texts: list[str], labels: list[int], rank: int = 4, epochs: int = 8, lea
         toxic[rows] += label
     mean = y.mean() if len(y) else 0.0
     apart = np.abs(toxic - seen * mean) >= deviation * np.sqrt(seen * mean * (1 - mean))
-    known = np.flatnonzero((seen >= least_texts) & apart) if 0 < mean < 1 else np.empty(0, int)
+    known = np.flatnonzero(seen >= least_texts) if 0 < mean < 1 else np.empty(0, int)
+    if len(known):
+        places = np.full(HASHED_TERMS, -1, np.int32)
+        places[known] = np.arange(len(known))
+        known = known[apart[known] | _in_pairs([p[p >= 0] for p in (places[t] for t in found)], y, apart[known])]
     places = np.full(HASHED_TERMS, -1, np.int32)
     places[known] = np.arange(len(known))
     found = [p[p >= 0] for p in (places[t] for t in found)]
