@@ -62,6 +62,31 @@ def test_surrogates_keep_form_and_identity(spark):
     assert out[2] != {r.doc_id: r.text for r in surrogates.replace(rows, "other").collect()}[2]
 
 
+@pytest.mark.parametrize("number", [
+    # Made-up numbers and keys in many ways of writing.
+    "3782 822463 10005", "3782-822463-10005", "3056 930902 5904", "06 12 34 56 78", "06.12.34.56.78", "030 1234567", "030/1234567", "(030) 1234567",
+    "0171 2345678", "020 7946 0958", "0049 30 1234567", "+49 30 1234567", "call 5551234567", "Tel.: 5551234567", "sk-proj-Ab3dEf6hIj9kLm2n-Qr5t",
+    "ghp_0123456789abcdefghijABCDEFGHIJ012345", "sk_live_0123456789abcdefABCD", "xoxb-123456789012-abcdefGHIJKL"])
+def test_numbers_and_keys_are_found_whole(spark, number):
+    found = re.sub("^[a-zA-Z.:]+ ", "", number)
+    java = spark._jvm.java.util.regex.Pattern.compile(surrogates.PATTERN).matcher(f"My {number}, ok")
+    assert java.find() and java.group() == found and not java.find()
+
+
+def test_other_numbers_stay(spark):
+    texts = ["On 01.02.2023 12:30 or 2023-01-02, 01-02-2023", "id 5551234567, 1,000,000 and 0.123456789", "risk-free-and-well-known-words, sk-words-without-any-digit"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in surrogates.replace(rows, "k").collect()} == dict(enumerate(texts))
+
+
+def test_numbers_keep_their_way_of_writing(spark):
+    # Made-up numbers.
+    rows = spark.createDataFrame([(1, "3782 822463 10005 or 06 12 34 56 78; call 5551234567 or 555-123-4567; sk-proj-Ab3dEf6hIj9kLm2n-Qr5t")], "doc_id long, text string")
+    text = surrogates.replace(rows, "k").first().text
+    found = re.fullmatch(r"(3\d{3} \d{6} \d{5}) or (0\d(?: \d\d){4}); call (\d{10}) or (\d{3}-\d{3}-\d{4}); (\S+)", text)
+    assert found and found[3] == found[4].replace("-", "") != "5551234567" and "Ab3dEf6h" not in text and found[1] != "3782 822463 10005"
+
+
 def test_surrogates_of_whole_names(spark):
     # All persons are made up for this test.
     texts = ["Mr. McDonald and Mr. O'Brien met Frau Müller-Schmidt.", "Dr. Jane Roe left. Roe's car, MS. ROE and Jane stayed; roe is fish.",

@@ -52,18 +52,27 @@ NAME = TITLED + r"(?:\p{Lu}\. ?|" + WORD + r" |(?:v[ao]n(?: de[rmn]?)?|de(?: la|
 #: What case and number add to a name, and to Russian family names also gender.
 INFLECTED = "(?:e?s|а|у|е|ы|ой|ом|ым|ых)"
 
+#: Words before a phone number.
+CALLED = r"(?iu:phone|call|mobil|cell|fax|tel[.:é ]|telefon|teléfono|móvil|handy|whatsapp|sms|тел[.:е ])"
 #: Kinds in the order in which a match is tried, with their patterns.
 KINDS = {
     "email": r"[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.)+\p{L}{2,}+",
-    "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+|sk-[0-9A-Za-z]{16,}+|AKIA[0-9A-Z]{16}+)(?![0-9A-Za-z])",
+    "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+|sk-[0-9A-Za-z]{16,}+|A[KS]IA[0-9A-Z]{16}+"
+              r"|(?:[spr]k|xox[a-z]|glpat|gh[a-z]|github_pat|hf|npm)[-_](?=[A-Za-z_-]*+[0-9])[0-9A-Za-z_-]{16,}+|AIza[0-9A-Za-z_-]{35}+)(?![0-9A-Za-z])",
     "ip": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])",
     "iban": r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
-    "card": r"(?<![0-9A-Za-z])(?:[0-9]{13,19}+|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9A-Za-z])",
+    "card": r"(?<![0-9A-Za-z])(?:[0-9]{13,19}+|[0-9]{4}(?:[ -][0-9]{4}){3}(?:[ -][0-9]{3})?|3[0-9]{3}[ -][0-9]{6}[ -][0-9]{4,5})(?![0-9A-Za-z])",
     "ssn": r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])",
-    "phone": r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z])",
-    "intl": r"\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,5}(?![0-9A-Za-z])",
+    "phone": "(?:" + "|".join([
+        r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z])",
+        r"\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,5}(?![0-9A-Za-z])",
+        # After a trunk zero: nine to fifteen digits in groups with one kind of sign between them, or an area code in brackets or before a slash.
+        r"(?<![0-9A-Za-z.,:+-])(?:" + "|".join(rf"(?=0(?:{sign}?[0-9]){{8,14}}(?![0-9]))0[0-9]{{1,5}}(?:{sign}[0-9]{{2,9}})++" for sign in (" ", "-", r"\."))
+        + r"|(?:\(0[0-9]{1,5}\) ?|0[0-9]{2,5} ?/ ?)(?=(?:[ -]?[0-9]){5,10}(?![0-9]))[0-9]{2,9}(?:[ -][0-9]{1,9})*+)(?![0-9A-Za-z])",
+        # Plain digits only near a word that tells a phone number.
+        r"(?<![0-9A-Za-z])(?=[0-9]{7,12}(?![0-9A-Za-z]))(?<=" + CALLED + r"[^\n]{0,30})[0-9]++"]) + ")",
 }
-NUMBERS = ["card", "ssn", "phone", "intl"]
+NUMBERS = ["card", "ssn", "phone"]
 PATTERN = "(?:" + "|".join(KINDS.values()) + ")"
 #: Every match holds one of these; texts without them need no closer look.
 HINT = "[0-9@]|sk-|[A-Fa-f]{32}|" + TITLED
@@ -110,8 +119,8 @@ def _draw(bits: Column, place: Column | int, below: Column | int) -> Column:
 
 def _letters(same: Column, kind: Column, bits: Column) -> Column:
     """Each letter and digit replaced by one of its own class; signs stay, and so does the leading
-    digit of a phone number with its country and of a card, which tells the network."""
-    kept = F.when((kind == "card") | (kind == "phone") & (F.length(same) > 10), 1).otherwise(0)
+    digit of a phone number with its country or a trunk zero and of a card, which tells the network."""
+    kept = F.when((kind == "card") | (kind == "phone") & ((F.length(same) > 10) | same.startswith("0")), 1).otherwise(0)
 
     def replaced(c: Column, i: Column) -> Column:
         n = _draw(bits, (i * 3) % 120 + 1, 65536)
