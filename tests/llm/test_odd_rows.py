@@ -156,6 +156,14 @@ def test_near_copies_around_several_versions(spark):
     assert {r.doc_id: r.component_id for r in rows} == expected and 1 < len(set(expected.values())) < 160
 
 
+def test_links_of_every_form_of_a_text(spark):
+    # Document 5 has two texts: one equals that of 1, the other is nearly that of 9.
+    one, two = (" ".join(f"{c}{k}" for k in range(100)) for c in "ab")
+    rows = [(1, one), (5, one), (5, two), (9, two + " end"), (12, "something else entirely"), (None, one)]
+    found = jaccard_join.similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (1, 1), (5, 1), (5, 1), (9, 1), (12, 12)]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 200).select(F.col("id").alias("u"), (F.col("id") + 1).alias("v")).union(spark.createDataFrame([(900, 901)], "u long, v long"))
     assert {(r.node, r.component) for r in components.connected(edges).collect()} == {(k, 1) for k in range(1, 201)} | {(900, 900), (901, 900)}

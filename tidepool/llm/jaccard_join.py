@@ -231,6 +231,23 @@ def similar_texts(documents: DataFrame, words: int = 3, percent: int = 90, order
     Rows with equal doc_id count as one text with several forms.  A row with a
     null doc_id is returned with a null component and takes no part.
     """
+    spark, form = documents.sparkSession, F.xxhash64("text")
+    several = materialize(spark, documents.where("doc_id is not null").groupBy("doc_id").agg(F.min(form).alias("own"), F.max(form).alias("other"))
+                          .where("own != other").select("doc_id", "own"), "join-forms")
+    if several.isEmpty():
+        return _similar_texts(documents, None, words, percent, orders)
+    # Each further form is joined under a key of its own, which is linked to its document.
+    keyed = documents.select("doc_id", "text").join(several, "doc_id", "left").select(
+        F.when(F.col("own") != form, F.xxhash64("doc_id", form)).otherwise(F.col("doc_id")).alias("key"), "doc_id", "text")
+    forms = materialize(spark, keyed.where("key != doc_id").select("key", "doc_id").distinct(), "join-keys")
+    found = materialize(spark, _similar_texts(keyed.select(F.col("key").alias("doc_id"), "text"), forms, words, percent, orders), "join-found")
+    named = found.withColumnRenamed("doc_id", "key").join(forms, "key", "left").withColumn("doc_id", F.coalesce("doc_id", "key"))
+    least = named.groupBy("component_id").agg(F.min("doc_id").alias("least"))
+    return named.join(least, "component_id", "left").select("doc_id", "n_shingles", F.col("least").alias("component_id"))
+
+
+def _similar_texts(documents: DataFrame, linked: DataFrame | None, words: int, percent: int, orders: int) -> DataFrame:
+    """As similar_texts, for one text per doc_id; ``linked`` has pairs of ids that belong together whatever their texts."""
     spark, texts = documents.sparkSession, documents.where("doc_id is not null")
     digests = materialize(spark, set_digests(documents, words), "join-digests")
     table = digests.where("slice is null").drop("slice", "counts")
@@ -242,6 +259,7 @@ def similar_texts(documents: DataFrame, words: int = 3, percent: int = 90, order
                          "join-copies")
     frequency = token_frequencies(digests.where("slice is not null").select("slice", "counts"))
     firsts = materialize(spark, prefixes(texts, frequency, often, words, percent, orders), "join-prefixes")
-    component = connected(links(texts, firsts, copies, words, percent, orders).union(copies))
+    edges = links(texts, firsts, copies, words, percent, orders).union(copies)
+    component = connected(edges.union(linked) if linked else edges)
     return (table.select("doc_id", F.col("n").alias("n_shingles")).join(component, F.col("doc_id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
