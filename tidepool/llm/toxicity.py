@@ -65,18 +65,18 @@ def _in_pairs(found: list[np.ndarray], y: np.ndarray, apart: np.ndarray, often:
     probability of ``chance``.
     """
     size, mean = len(apart), y.mean()
-    text, term = np.repeat(np.arange(len(found)), [len(f) for f in found]), np.concatenate(found)
-    seen, toxic = np.bincount(term, minlength=size), np.bincount(term, y[text], size)
+    text, term = np.repeat(np.arange(len(found), dtype=np.int32), [len(f) for f in found]), np.concatenate(found)
+    seen, toxic = np.bincount(term, minlength=size), np.bincount(np.concatenate([f for f, label in zip(found, y) if label]), minlength=size)
     share = (toxic + mean) / (seen + 1)
     odds = np.log(share / (1 - share)) - np.log(mean / (1 - mean))
     others, paired = np.flatnonzero(apart | (seen > often * len(found))), np.zeros(size, bool)
-    order = np.argsort(term, kind="stable")
-    holders, ends = text[order], np.cumsum(seen)
+    holders, ends = text[np.argsort(term, kind="stable")], np.cumsum(seen)
+    del text, term
     bound = np.log(2 * size * max(1, len(others)) / chance)
     for k in others:
         texts = holders[ends[k] - seen[k]:ends[k]]
-        terms, label = np.concatenate([found[i] for i in texts]), np.repeat(y[texts], [len(found[i]) for i in texts])
-        both, hits = np.bincount(terms, minlength=size), np.bincount(terms, label, size)
+        hits, rest = (np.bincount(np.concatenate([np.empty(0, np.int32), *(found[i] for i in texts if y[i] == label)]), minlength=size) for label in (1, 0))
+        both = hits + rest
         expected = _sigmoid(np.log(mean / (1 - mean)) + odds[k] + odds)
         needed = bound / 3 + np.sqrt(bound ** 2 / 9 + 2 * bound * both * expected * (1 - expected))
         stands_out = np.abs(hits - both * expected) >= needed
