@@ -31,10 +31,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents connected by a similarity of 0.8 or more on five-word shingles, the one with the least doc_id."""
-    found = jaccard_join.similar_texts(docs.select("doc_id", "text"), words=5, percent=80)
-    copies = materialize(spark, found.where("component_id != doc_id").select("doc_id").distinct(), "copies")
-    return docs.join(copies, "doc_id", "left_anti")
+    """Of documents connected by a similarity of 0.8 or more on five-word shingles, the one with the least doc_id.
+
+    Of rows with equal doc_id and text one stays.  Rows without a doc_id are told apart by their text.
+    """
+    form = F.xxhash64("text")
+    keyed = docs.withColumns({"key": F.coalesce("doc_id", form), "form": form})
+    found = jaccard_join.similar_texts(keyed.select(F.col("key").alias("doc_id"), "text"), words=5, percent=80)
+    copies = materialize(spark, found.where("component_id != doc_id").select(F.col("doc_id").alias("key")).distinct(), "copies")
+    repeated = materialize(spark, keyed.groupBy("key", "form").count().where("count > 1").select("key", "form"), "repeated")
+    once = keyed.join(repeated, ["key", "form"], "left_anti").unionByName(
+        keyed.join(repeated, ["key", "form"], "left_semi").dropDuplicates(["key", "text"]))
+    return once.join(copies, "key", "left_anti").select(docs.columns)
 
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.llm.test_corpus_jobs import brute_force_components
 from tidepool.llm import components, fingerprints, jaccard_join, mixing, quality, sharding, surrogates, topk, toxicity, warc
 
@@ -164,6 +165,13 @@ def test_links_of_every_form_of_a_text(spark):
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (1, 1), (5, 1), (5, 1), (9, 1), (12, 12)]
 
 
+def test_one_of_each_group_of_copies_stays(spark):
+    one, two = (" ".join(f"{c}{k}" for k in range(100)) for c in "ab")
+    rows = [(1, one), (1, one), (2, one + " end"), (None, two), (None, two), (None, two + " end"), (7, "alone"), (7, "alone")]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert len(kept) == 3 and {r.text[:2] for r in kept} == {"a0", "b0", "al"}
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 200).select(F.col("id").alias("u"), (F.col("id") + 1).alias("v")).union(spark.createDataFrame([(900, 901)], "u long, v long"))
     assert {(r.node, r.component) for r in components.connected(edges).collect()} == {(k, 1) for k in range(1, 201)} | {(900, 900), (901, 900)}
