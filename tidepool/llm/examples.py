@@ -25,3 +25,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return texts.join(F.broadcast(drawn), "doc_id").select("text", "label")
+
+
+def best_labels(labels: DataFrame, *names: str) -> DataFrame:
+    """(doc_id, ...) with the highest value of each label, for one row per doc_id."""
+    return labels.where("doc_id is not null").groupBy("doc_id").agg(*(F.max(name).alias(name) for name in names))

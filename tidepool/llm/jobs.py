@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm import (
-    bpe, examples, fingerprints, jaccard_join, mixing, quality, sharding, surrogates, topk, toxicity, warc)
+    bpe, examples, filter_audit, fingerprints, jaccard_join, language, mixing, quality, sharding, surrogates, topk, toxicity, warc)
 from tidepool.session import materialize, shared_folder
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -95,3 +95,15 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 def private_data_replaced(spark: SparkSession, folder: str, key: str = SURROGATE_KEY) -> DataFrame:
     """Every document with surrogates for its personal data, and how many mentions were replaced."""
     return surrogates.replace(_table(spark, folder, "documents").select("doc_id", "text"), key)
+
+
+def filter_interaction(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source in every order: short, repetitive, capital and marked-up texts, and copies."""
+    return filter_audit.audit(spark, f"{folder}/documents.parquet", _table(spark, folder, "labels"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by models that never saw the fifth marked ``held_out``."""
+    documents, held_out = _table(spark, folder, "documents"), examples.remainder("doc_id", 5) == 0
+    return language.identify(documents, language.train(documents.where(~held_out).select("lang", "text"))).select(
+        "doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "rejected")
