@@ -13,7 +13,7 @@ text without known terms.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -102,9 +102,21 @@ class FactorizationMachine:
         return float(_sigmoid(self.bias + self.weights[rows].sum() + pairs / 2))
 
 
-def fit(texts: list[str], labels: list[int], rank: int = 4, epochs: int = 8, least_texts: int = 4, deviation: float = 4.0,
-        batch: int = 128, rate: float = 0.1, decay: float = 1e-3, seed: int = 1) -> FactorizationMachine:
-    """Fit by AdaGrad on the logistic loss.
+def _example(text: str | None, terms: Terms, hashes: WordHashes) -> tuple[int, np.ndarray]:
+    """A number that copies of a text share, exact or nearly always near ones, and the text's terms."""
+    pieces = shingles(text, 5, hashes)
+    return int(pieces[:1].view(np.int64)[0]) if len(pieces) else -1, terms.of(text).astype(np.int32)
+
+
+def fit(texts: list[str], labels: list[int], **settings) -> FactorizationMachine:
+    """Fit to texts at hand; see ``fit_terms``."""
+    terms, hashes = Terms(), WordHashes()
+    return fit_terms(((*_example(text, terms, hashes), label) for text, label in zip(texts, labels)), **settings)
+
+
+def fit_terms(examples: Iterable[tuple[int, np.ndarray, int]], rank: int = 4, epochs: int = 8, least_texts: int = 4, deviation: float = 4.0,
+              batch: int = 128, rate: float = 0.1, decay: float = 1e-3, seed: int = 1) -> FactorizationMachine:
+    """Fit by AdaGrad on the logistic loss, to (copy, terms, label) of each text.
 
     Copies of a text, exact or near, count once.  The model has the terms that
     at least ``least_texts`` texts hold and whose share of label 1 differs from
@@ -112,11 +124,13 @@ def fit(texts: list[str], labels: list[int], rank: int = 4, epochs: int = 8, lea
     pair; the many others would only learn the sample by heart.  Without texts every score is 0.5; with a single
     label, close to it.
     """
-    hashes = WordHashes()
-    first = {int(s.min()) if len(s := shingles(t, 5, hashes)) else -1: i for i, t in reversed(list(enumerate(texts)))}
-    some = sorted(first.values())
-    terms, y = Terms(), np.asarray([labels[i] for i in some], np.float64)
-    found = [terms.of(texts[i]) for i in some]
+    copies, found, y = set(), [], []
+    for copy, terms, label in examples:
+        if copy not in copies:
+            copies.add(copy)
+            found.append(terms)
+            y.append(label)
+    y = np.asarray(y, np.float64)
     seen, toxic = np.zeros(HASHED_TERMS), np.zeros(HASHED_TERMS)
     for rows, label in zip(found, y):
         seen[rows] += 1
@@ -161,12 +175,16 @@ def fit(texts: list[str], labels: list[int], rank: int = 4, epochs: int = 8, lea
 
 
 def train(sample: DataFrame, **settings) -> FactorizationMachine:
-    """Fit on a bounded frame of (text, label), which the driver reads row by row."""
-    texts, labels = [], []
-    for row in sample.toLocalIterator():
-        texts.append(row.text)
-        labels.append(row.label)
-    return fit(texts, labels, **settings)
+    """Fit on a bounded frame of (text, label).  Texts become terms in Spark's tasks, and the driver reads only these."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms, hashes = Terms(), WordHashes()
+        for batch in batches:
+            copies, found = zip(*(_example(t.as_py(), terms, hashes) for t in batch.column(0))) if batch.num_rows else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(copies, pa.int64()), pa.array([f.tobytes() for f in found], pa.binary()), batch.column(1)],
+                                             ["copy", "terms", "label"])
+
+    rows = sample.selectExpr("text", "cast(label as int) as label").mapInArrow(run, "copy long, terms binary, label int").toLocalIterator()
+    return fit_terms(((r["copy"], np.frombuffer(r["terms"], np.int32), r["label"]) for r in rows), **settings)
 
 
 def score(documents: DataFrame, model: FactorizationMachine) -> DataFrame:
