@@ -17,8 +17,7 @@ def all_runs(words, least_words, times):
             while end + period < len(words) and words[end] == words[end + period]:
                 end += 1
             length, piece = end - start + period, words[start:end + period]
-            shorter = any(piece[p:] == piece[:-p] for p in range(1, period))
-            if length >= max(least_words, times * period) and not shorter:
+            if length >= max(least_words, times * period) and not any(piece[p:] == piece[:-p] for p in range(1, period)):
                 found.append((start, length, period))
             start = end + 1
     return sorted(found)

@@ -12,7 +12,7 @@ What is left of the corpus is a counter for each part and set of failed filters,
 from which all orders follow without another look at the documents.
 
 Texts are known by a 128-bit hash.  State is kept for ranges of hashes, not for
-single texts, so that a task handles many texts in one step.  Copies within a
+single texts, so that a task handles many texts in one step and a small state store does.  Copies within a
 batch of rows are combined before they are sent to their key, so a text that
 makes up much of the corpus costs no more than others.
 """
@@ -34,7 +34,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidepool.llm.examples import best_labels
 from tidepool.session import shared_folder
-from tidepool.streaming.pipelines import use_disk_state
 
 #: A filter: whether a text fails, given the text as UTF-8 and its words.
 Filter = Callable[[bytes, list[bytes]], bool]
@@ -142,7 +141,6 @@ def count_failures(spark: SparkSession, path: str, labels: DataFrame, filters: M
     source; documents without one are in the part ''.  A null text counts as empty, a null doc_id as the largest.
     Rows with equal doc_id and text are not copies of each other.
     """
-    use_disk_state(spark)
     folder = f"{shared_folder(spark)}/tidepool/filter-audit/{uuid.uuid4().hex}"
     stored = spark.read.parquet(path)
     # The last letter in brackets makes a pattern of the path, as a stream reads a single file only through one.
