@@ -17,8 +17,8 @@ from tidepool.llm import (
 from tidepool.session import materialize, shared_folder
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-#: Default key of surrogates; a real release needs a secret one.
-SURROGATE_KEY = "tidepool"
+#: Key of surrogates; a real release needs a secret one in the environment variable of this name.
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "tidepool")
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -54,9 +54,10 @@ INFLECTED = "(?:e?s|а|у|е|ы|ой|ом|ым|ых)"
 
 #: Words before a phone number.
 CALLED = r"(?iu:phone|call|mobil|cell|fax|tel[.:é ]|telefon|teléfono|móvil|handy|whatsapp|sms|тел[.:е ])"
-#: Kinds in the order in which a match is tried, with their patterns.
+#: Kinds in the order in which a match is tried, with their patterns.  Repeated groups are possessive, as Java runs out of
+#: stack in others, and long runs of characters are tried from their start only.
 KINDS = {
-    "email": r"[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.)+\p{L}{2,}+",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?=[^\s@]*\.\p{L}{2})[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+|sk-[0-9A-Za-z]{16,}+|A[KS]IA[0-9A-Z]{16}+"
               r"|(?:[spr]k|xox[a-z]|glpat|gh[a-z]|github_pat|hf|npm)[-_](?=[A-Za-z_-]*+[0-9])[0-9A-Za-z_-]{16,}+|AIza[0-9A-Za-z_-]{35}+)(?![0-9A-Za-z])",
     "ip": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])",
@@ -107,8 +108,9 @@ def _name_words(name: Column) -> Column:
 
 
 def _same(found: Column, kind: Column) -> Column:
-    """What mentions of one entity share: the digits of a number, other kinds in lower case."""
+    """What mentions of one entity share: the digits of a number, other kinds in lower case, account numbers without spaces."""
     return (F.when(kind.isin(NUMBERS), F.regexp_replace(found, "[^0-9]", ""))
+            .when(kind == "iban", F.lower(F.replace(found, F.lit(" "), F.lit(""))))
             .otherwise(F.lower(found)))
 
 
@@ -119,8 +121,8 @@ def _draw(bits: Column, place: Column | int, below: Column | int) -> Column:
 
 def _letters(same: Column, kind: Column, bits: Column) -> Column:
     """Each letter and digit replaced by one of its own class; signs stay, and so does the leading
-    digit of a phone number with its country or a trunk zero and of a card, which tells the network."""
-    kept = F.when((kind == "card") | (kind == "phone") & ((F.length(same) > 10) | same.startswith("0")), 1).otherwise(0)
+    digit of a phone number with its country or a trunk zero and of a card, which tells the network, and an account's country."""
+    kept = F.when(kind == "iban", 2).when((kind == "card") | (kind == "phone") & ((F.length(same) > 10) | same.startswith("0")), 1).otherwise(0)
 
     def replaced(c: Column, i: Column) -> Column:
         n = _draw(bits, (i * 3) % 120 + 1, 65536)
@@ -187,18 +189,19 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
 def _dressed(found: Column, kind: Column, surrogate: Column) -> Column:
     """The surrogate in the way the mention was written: its signs between digits, its letter case."""
     def step(done: Column, c: Column) -> Column:
-        digit = c.between("0", "9")
+        digit = c.between("0", "9") | (kind == "iban") & (c != " ")
         return F.struct(F.concat(done["out"], F.when(digit, F.substring(done["left"], 1, 1)).otherwise(c)).alias("out"),
                         F.when(digit, F.substring(done["left"], 2, 64)).otherwise(done["left"]).alias("left"))
 
-    digits = F.aggregate(F.split(found, ""), F.struct(F.lit("").alias("out"), surrogate.alias("left")), step,
+    drawn = F.when(kind == "iban", F.upper(surrogate)).otherwise(surrogate)
+    digits = F.aggregate(F.split(found, ""), F.struct(F.lit("").alias("out"), drawn.alias("left")), step,
                          lambda done: F.concat(done["out"], done["left"]))
-    return (F.when(kind.isin(NUMBERS), digits)
+    return (F.when(kind.isin(*NUMBERS, "iban"), digits)
             .when(found == F.upper(found), F.upper(surrogate)).otherwise(surrogate))
 
 
-def replace(documents: DataFrame, key: str) -> DataFrame:
-    """``documents`` with surrogates in ``text``, and a column ``replaced``: how many numbers, addresses, keys and words of names were replaced."""
+def replace(documents: DataFrame, key: str, count: str | None = "replaced") -> DataFrame:
+    """``documents`` with surrogates in ``text``, and a column named ``count``, if it isn't None: how many numbers, addresses, keys and words of names were replaced."""
     text_hash = F.xxhash64("text")
     plain = F.transform(F.array_distinct(F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0))), lambda found: F.struct(
         found.alias("found"), F.lit(None).cast("string").alias("kind"), F.lit(None).cast("string").alias("same"), F.lit("").alias("tail")))
@@ -220,10 +223,14 @@ def replace(documents: DataFrame, key: str) -> DataFrame:
                  F.sort_array(F.collect_list(F.when(F.col("letters") > 0, F.struct("letters", "found"))), asc=False).getField("found").alias("names")))
     pattern = F.when(F.size("names") > 0, F.concat(F.lit(PATTERN + r"|(?<!\p{L})(?:"), F.array_join("names", "|"),
                                                    F.lit(")(?=(?iu:" + INFLECTED + r")?(?!\p{L}))"))).otherwise(PATTERN)
-    found = F.regexp_extract_all("text", pattern, F.lit(0))
-    filled = F.zip_with(F.split("text", pattern, -1), F.transform(found, lambda x: F.coalesce(F.element_at("known", x), x)),
+    text = F.col("row.text")
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
+    filled = F.zip_with(F.split(text, pattern, -1), F.transform(found, lambda x: F.coalesce(F.element_at("known", x), x)),
                         lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
     here = F.col("known").isNotNull()
-    joined = documents.join(known, F.col("doc_id").eqNullSafe(F.col("known_id")) & (text_hash == F.col("known_hash")), "left")
-    return joined.select(*(F.when(here, F.array_join(filled, "")).otherwise(F.col(c)).alias(c) if c == "text" else F.col(c)
-                           for c in documents.columns), F.when(here, F.size(found)).otherwise(0).alias("replaced"))
+    # The documents' own columns travel in one, so that none can have the name of another.
+    joined = documents.select(F.struct("*").alias("row")).join(
+        known, F.col("row.doc_id").eqNullSafe(F.col("known_id")) & (F.xxhash64("row.text") == F.col("known_hash")), "left")
+    columns = {c: F.col("row")[c] for c in documents.columns} | {"text": F.when(here, F.array_join(filled, "")).otherwise(text)}
+    counted = [] if count is None else [F.when(here, F.size(found)).otherwise(0).alias(count)]
+    return joined.select(*(column.alias(c) for c, column in columns.items()), *counted)
