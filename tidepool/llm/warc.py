@@ -126,16 +126,19 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     pieces = (spark.read.option("lineSep", MAGIC).text(path)
               .select("value", F.col("_metadata.file_path").alias("file"),
                       F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place")))
-    found = pieces.select("file", "block", "place", *_parsed(F.col("value")))
+    mark = F.md5(F.col("value").cast("binary")).alias("mark")
+    found = pieces.select("file", "block", "place", mark, *_parsed(F.col("value")))
     schema = found.withColumn("record", F.lit(0).cast("long")).withColumn("parts", F.lit(0).cast("long")).schema
     known = materialize(spark, found.groupBy("file").applyInPandas(_on_chain, schema), "warc-records")
     columns = ["page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest"]
     # A payload that holds the first line of a record came in several pieces, which are read again and joined.
-    # They are few; stored on their own, their size is known, and the archives needn't be shuffled to find them.
-    split = materialize(spark, known.where("parts > 1").select("file", "block", "place", "record"), "warc-split")
+    # They are known by their content, as another read may cut the files in other places.  They are few; stored
+    # on their own, their size is known, and the archives needn't be shuffled to find them.
+    split = materialize(spark, known.where("parts > 1").select("file", "block", "place", "record", "mark"), "warc-split")
+    texts = pieces.select("value", mark).join(split.select("mark").distinct(), "mark", "left_semi").dropDuplicates(["mark"])
     parts = F.collect_list(F.struct("block", "place", "value"))
     whole = F.array_join(F.transform(F.sort_array(parts), lambda x: x["value"]), MAGIC)
-    joined = pieces.join(split, ["file", "block", "place"]).groupBy("file", "record").agg(whole.alias("value"))
+    joined = split.join(texts, "mark").groupBy("file", "record").agg(whole.alias("value"))
     return known.where("parts = 1").select(columns).unionByName(joined.select(*_parsed(F.col("value"))).select(columns))
 
 
