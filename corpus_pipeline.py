@@ -36,26 +36,26 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     Of rows with equal doc_id and text one stays.  Rows without a doc_id are told apart by their text.
     """
     form = F.xxhash64("text")
-    keyed = docs.withColumns({"key": F.coalesce("doc_id", form), "form": form})
-    found = jaccard_join.similar_texts(keyed.select(F.col("key").alias("doc_id"), "text"), words=5, percent=80)
+    # The documents' own columns travel in one, so that none can have the name of another.
+    keyed = docs.select(F.coalesce("doc_id", form).alias("key"), form.alias("form"), F.struct("*").alias("row"))
+    found = jaccard_join.similar_texts(keyed.select(F.col("key").alias("doc_id"), "row.text"), words=5, percent=80)
     copies = materialize(spark, found.where("component_id != doc_id").select(F.col("doc_id").alias("key")).distinct(), "copies")
     repeated = materialize(spark, keyed.groupBy("key", "form").count().where("count > 1").select("key", "form"), "repeated")
     once = keyed.join(repeated, ["key", "form"], "left_anti").unionByName(
-        keyed.join(repeated, ["key", "form"], "left_semi").dropDuplicates(["key", "text"]))
-    return once.join(copies, "key", "left_anti").select(docs.columns)
+        keyed.join(repeated, ["key", "form"], "left_semi").withColumn("text", F.col("row.text")).dropDuplicates(["key", "text"]).drop("text"))
+    return once.join(copies, "key", "left_anti").select("row.*")
 
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with surrogates for personal data and ``n_chars`` counted anew."""
-    replaced = surrogates.replace(docs, jobs.SURROGATE_KEY).drop("replaced")
-    return replaced.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return surrogates.replace(docs, jobs.SURROGATE_KEY, count=None).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as many times as the mix of sources takes it; some not at all."""
     copies = mixing.mix(docs).groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["doc_id"])).drop(copies["doc_id"])
-    return taken.select(*docs.columns, F.explode(F.expr("array_repeat(0, copies)")).alias("copy")).drop("copy")
+    taken = docs.select(F.struct("*").alias("row")).join(copies, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
+    return taken.select("row", F.explode(F.expr("array_repeat(0, copies)"))).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
