@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from tidepool.llm.text import KEPT_WORDS, WordHashes, shingles, words
+from tidepool.session import materialize
 
 HASHED_TERMS = 1 << 20
 AROUND = b"".join(bytes([c]) for c in range(33, 127) if not chr(c).isalnum())
@@ -183,7 +184,8 @@ def train(sample: DataFrame, **settings) -> FactorizationMachine:
             yield pa.RecordBatch.from_arrays([pa.array(copies, pa.int64()), pa.array([f.tobytes() for f in found], pa.binary()), batch.column(1)],
                                              ["copy", "terms", "label"])
 
-    rows = sample.selectExpr("text", "cast(label as int) as label").mapInArrow(run, "copy long, terms binary, label int").toLocalIterator()
+    found = sample.selectExpr("text", "cast(label as int) as label").mapInArrow(run, "copy long, terms binary, label int")
+    rows = materialize(sample.sparkSession, found, "toxicity-terms").toLocalIterator()      # stored, as partitions are read one by one
     return fit_terms(((r["copy"], np.frombuffer(r["terms"], np.int32), r["label"]) for r in rows), **settings)
 
 
