@@ -3,6 +3,7 @@
 import pytest
 
 from tests.oracle import assert_same, duck
+from tidepool.sources.lake import with_envelope
 from tidepool.operators.quality import normalize_name
 from tidepool.plans import lake
 
@@ -105,3 +106,11 @@ def test_page_path_rules(spark):
     df = spark.createDataFrame([(p,) for p in pages], "page string")
     got = [r.p for r in df.select(page_path(F.col("page")).alias("p")).collect()]
     assert got == ["/home", "/home", "/home", "/", "/", "", "/cart", "404", None]
+
+
+def test_number_text_is_kept(spark):
+    lines = ['{"metadata": {"name": "n"}, "payload": {"page": 1.10, "user_name": "a \\\": 2.50,", "browser": 1e5}}',
+             '{"metadata": {"name": "n"}, "payload": {"page": 404, "user_name": "x"}}', '{"metadata": {"name": 1.10}, "payload": {"page": 2.50']
+    rows = with_envelope(spark.createDataFrame([(x,) for x in lines], "body string")).select("env.*").collect()
+    assert tuple(rows[0].payload) == ("1e5", "1.10", 'a ": 2.50,') and rows[1].payload.page == "404"
+    assert rows[2]._corrupt_record == lines[2]

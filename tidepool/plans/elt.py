@@ -18,7 +18,7 @@ from tidepool.operators.model import (
     flatten_records,
     order_events,
 )
-from tidepool.operators.staging import stage_records
+from tidepool.operators.staging import stage_records, without_users
 from tidepool.plans.inputs import (
     PAGE_LOAD_FLAT_SQL,
     PAGE_LOAD_RECORDS_SQL,
@@ -29,7 +29,7 @@ from tidepool.plans.inputs import (
     with_model,
 )
 from tidepool.session import materialize, run_concurrently, run_warehouse
-from tidepool.sources.lake import nested_records
+from tidepool.sources.lake import nested_records, object_prefix, read_text_lines, records
 from tidepool.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,9 +41,15 @@ DIM_PAGE = "star.dim_page"
 DIM_BROWSER = "star.dim_browser"
 DIM_DATE = "star.dim_date"
 FACT = "star.fact_page_load"
+#: Users whose records no load may bring back.
+ERASED = "staging.erased_users"
 
 
 # ----------------------------------------------------------------- steps
+def _allowed(wh: Warehouse, staged: DataFrame) -> DataFrame:
+    return without_users(staged, wh.table(ERASED)) if wh.exists(ERASED) else staged
+
+
 def store_staging(wh: Warehouse, recs: DataFrame, uri: str,
                   loaded_at: datetime | None = None,
                   partition_by: tuple[str, ...] = ("loaded_from",), name: str = STAGING) -> DataFrame:
@@ -58,26 +64,31 @@ def store_staging(wh: Warehouse, recs: DataFrame, uri: str,
     reload then replaces exactly one partition).
     """
     at = loaded_at or datetime.now(timezone.utc)
-    staged = stage_records(recs, uri, at, landing_date="landing_date" in partition_by)
+    staged = _allowed(wh, stage_records(recs, uri, at, landing_date="landing_date" in partition_by))
     return wh.overwrite(staged, name, partition_by=list(partition_by), keep_definition=False, cluster=False)
 
 
-def replace_objects(wh: Warehouse, recs: DataFrame, uri: str, loaded_at: datetime, name: str = STAGING) -> None:
-    """Stage records in place of all staged rows of their objects; rows of other objects stay.
+def replace_objects(wh: Warehouse, recs: DataFrame, uri: str, loaded_at: datetime, name: str = STAGING) -> DataFrame:
+    """Stage records in place of all staged rows of their objects; rows of other objects stay.  Returns the staged records.
 
     Payload fields that the stored table lacks are added to it.  In a table
     with one partition per object, its objects' partitions are replaced.  In
     one with a partition per day, the days that hold or get these objects are
-    rewritten, with the other objects' rows as they were.
+    rewritten, with the other objects' rows as they were.  A table with another
+    layout, such as one that a stream fills, is rewritten as a whole.
     """
     recs = materialize(wh.spark, recs, "to-stage")
     if not wh.exists(name):
-        store_staging(wh, recs, uri, loaded_at, name=name)
-        return
-    by_day = wh.partition_columns(name) == ["landing_date"]
-    staged = stage_records(recs, uri, loaded_at, landing_date=by_day)
+        return store_staging(wh, recs, uri, loaded_at, name=name)
+    layout = wh.partition_columns(name)
+    by_day = layout == ["landing_date"]
+    staged = _allowed(wh, stage_records(recs, uri, loaded_at, landing_date=by_day))
     wh.widen(name, widened(wh.schema(name), staged.schema))
     rows = conform(staged, wh.schema(name))
+    if layout not in (["loaded_from"], ["landing_date"]):
+        others = wh.table(name).join(staged.select("loaded_from").distinct(), "loaded_from", "left_anti")
+        wh.overwrite(others.unionByName(rows), name)
+        return staged
     if by_day:
         stored, objects = wh.table(name), staged.select("loaded_from").distinct()
         held = stored.join(objects, "loaded_from", "left_semi").select("landing_date")
@@ -85,6 +96,7 @@ def replace_objects(wh: Warehouse, recs: DataFrame, uri: str, loaded_at: datetim
         others = stored.join(days, F.col("landing_date").eqNullSafe(F.col("day")), "left_semi").join(objects, "loaded_from", "left_anti")
         rows = materialize(wh.spark, rows.unionByName(others), "staged-days").repartitionByRange("landing_date", "loaded_from")
     wh.replace_partitions(rows, name)
+    return staged
 
 
 MODEL_RUNS = "model.page_load_runs"
@@ -266,19 +278,27 @@ def page_loads_by_browser_weekday(spark: SparkSession, data_dir: str) -> DataFra
         star.build_date_dimension(model))
 
 
-def run_elt(spark: SparkSession, data_dir: str, loaded_at: datetime | None = None) -> DataFrame:
-    """Full refresh: staging, model, dimensions, fact, then the flagship report.
+def refresh_all(wh: Warehouse, recs: DataFrame, uri: str, loaded_at: datetime | None = None) -> DataFrame:
+    """Full refresh from records: staging, model, dimensions, fact; returns the flagship report over the stored star.
 
     Each step reads the table the previous step stored.  A failed step
     leaves every table stored before it readable.
     """
-    wh = run_warehouse(spark, "run_elt")
-    store_staging(wh, page_load_records(spark, data_dir), lake_uri(data_dir), loaded_at)
-    staged = wh.table(STAGING)
-    store_model(wh, flatten_envelope(staged))
+    store_staging(wh, recs, uri, loaded_at)
+    store_model(wh, flatten_envelope(wh.table(STAGING)))
     store_star(wh, wh.table(MODEL))
-    return star.page_loads_by_browser_weekday(wh.table(FACT), wh.table(DIM_BROWSER),
-                                              wh.table(DIM_DATE))
+    return star.page_loads_by_browser_weekday(wh.table(FACT), wh.table(DIM_BROWSER), wh.table(DIM_DATE))
+
+
+def run_elt(spark: SparkSession, data_dir: str, loaded_at: datetime | None = None) -> DataFrame:
+    """Full refresh: staging, model, dimensions, fact, then the flagship report."""
+    return refresh_all(run_warehouse(spark, "run_elt"), page_load_records(spark, data_dir), lake_uri(data_dir), loaded_at)
+
+
+def run_elt_on_files(spark: SparkSession, lake_root: str, loaded_at: datetime | None = None) -> DataFrame:
+    """Full refresh from the JSON Lines files under ``lake_root/raw/page_load/v1/``, then the flagship report."""
+    lines = read_text_lines(spark, lake_root, object_prefix("page_load", "v1"))
+    return refresh_all(run_warehouse(spark, "run_elt_on_files"), records(lines), lake_uri(lake_root), loaded_at)
 
 
 def star_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,18 @@ def read_text_objects(spark: SparkSession, root: str, prefix: str) -> DataFrame:
         F.regexp_replace(F.col("raw"), "\r$", "").alias("body"), "landed_at")
 
 
+def read_text_lines(spark: SparkSession, root: str, prefix: str) -> DataFrame:
+    """Lines of all files under ``root/prefix``, at any depth, without their numbers: (file_path, body, landed_at).
+
+    Line feeds, carriage returns and both together end a line.  Tasks share a
+    large file, so no task or row holds a whole one.
+    """
+    uri = F.col("_metadata.file_path")
+    key = F.substring(uri, F.instr(uri, prefix), F.length(uri))
+    return (spark.read.option("recursiveFileLookup", "true").text(f"{root.rstrip('/')}/{prefix}")
+            .select(key.alias("file_path"), F.col("value").alias("body"), F.col("_metadata.file_modification_time").alias("landed_at")))
+
+
 def read_jsonl(spark: SparkSession, root: str, event: str, version: str,
                schema: T.StructType | None = None) -> DataFrame:
     """Read every JSON Lines object under ``root/raw/<event>/<version>/`` at any depth.
@@ -140,6 +152,18 @@ class EnvelopeSchema:
                              T.StructField(CORRUPT_COLUMN, T.StringType())])
 
 
+#: A key's end and a number with a fraction or an exponent.  Within a text every quotation mark follows a backslash.
+_INEXACT_NUMBER = r'((?<!\\)"\s*:\s*)(-?\d+(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+))(?=\s*[,}])'
+
+
+def exact_numbers(body: Column) -> Column:
+    """The line with such numbers as texts, since the parser would write 1.10 as 1.1.
+
+    Lines with further objects inside of the payload stay as they are, as these are kept as JSON.
+    """
+    return F.when(body.rlike(_INEXACT_NUMBER) & ~body.rlike(r"(?:\{[^{]*+){4}"), F.regexp_replace(body, _INEXACT_NUMBER, '$1"$2"')).otherwise(body)
+
+
 def parse_envelope(body: Column, schema: EnvelopeSchema = EnvelopeSchema()) -> Column:
     """Permissive JSON parse of a line into the envelope schema.
 
@@ -163,13 +187,13 @@ def with_envelope(df: DataFrame, schema: EnvelopeSchema = EnvelopeSchema(),
     its own projection that the field selection refers to, so the optimizer
     keeps one parse per line instead of inlining it into every field.
     """
-    raw = df.select(*keep, F.col("body").alias("_line"), parse_envelope(F.col("body"), schema).alias("_raw"),
+    raw = df.select(*keep, F.col("body").alias("_line"), parse_envelope(exact_numbers(F.col("body")), schema).alias("_raw"),
                     F.when(~ends_as_object(F.col("body")), F.col("body")).alias("_trailing"))
     # Spark's parser stops after the first value, so text after the object
     # is caught by the line not ending in '}'.
-    refused = F.coalesce(F.col(f"_raw.{CORRUPT_COLUMN}"), F.col("_trailing"))
+    refused = F.when(F.col(f"_raw.{CORRUPT_COLUMN}").isNotNull(), F.col("_line")).otherwise(F.col("_trailing"))
     # An object whose metadata or payload is something else is refused as a whole: those few lines are read again.
-    again = F.when(refused.isNotNull() & F.col("_trailing").isNull(), F.from_json("_line", TEXT_MAP, STRICT_JSON))
+    again = F.when(refused.isNotNull() & F.col("_trailing").isNull(), F.from_json(exact_numbers(F.col("_line")), TEXT_MAP, STRICT_JSON))
     both = raw.select(*keep, "_raw", refused.alias("_refused"), again.alias("_top"))
 
     def part(name: str) -> Column:

@@ -51,6 +51,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.fmt = fmt
         self.namespace_prefix = namespace_prefix
+        self._written: dict[str, list[str]] = {}
 
     # ------------------------------------------------------------------ names
     def qualified(self, name: str) -> str:
@@ -204,6 +205,7 @@ class Warehouse:
         if part_cols:
             writer = writer.partitionBy(*part_cols)
         writer.save(path)
+        self._written.setdefault(name, []).append(path)
         stored_schema = T.StructType([f for f in df.schema.fields if f.name not in part_cols]
                                      + [df.schema[c] for c in part_cols])
         stored = self.read_path(path, stored_schema)
@@ -234,6 +236,14 @@ class Warehouse:
             out[name] = self.table(name)
         return out
 
+    def remove_old_versions(self, name: str) -> None:
+        """Delete the files of replaced versions that this warehouse object wrote; older ones are their owner's to expire."""
+        spark, current = self.spark, self.location(name).rstrip("/")
+        for path in self._written.get(name, []):
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            if not current.endswith(path.split("/")[-1]):
+                folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
     def _create(self, name: str, schema: T.StructType | str, part_cols: Sequence[str],
                 path: str, if_not_exists: bool = False) -> None:
         """CREATE TABLE over a folder.  Partitions are found by listing the
