@@ -17,6 +17,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -187,8 +189,12 @@ def with_envelope(df: DataFrame, schema: EnvelopeSchema = EnvelopeSchema(),
     its own projection that the field selection refers to, so the optimizer
     keeps one parse per line instead of inlining it into every field.
     """
-    raw = df.select(*keep, F.col("body").alias("_line"), parse_envelope(exact_numbers(F.col("body")), schema).alias("_raw"),
+    raw = df.select(*keep, F.col("body").alias("_line"), parse_envelope(F.col("body"), schema).alias("_raw"),
                     F.when(~ends_as_object(F.col("body")), F.col("body")).alias("_trailing"))
+    # Few lines have a value that may have been a number: they are read again, if its text can have changed.
+    fields = [F.col("_raw")[part][key] for part in ("metadata", "payload") for key in schema.struct()[part].dataType.names]
+    number = reduce(or_, (F.coalesce(F.substring(f, 1, 1).isin(*"-0123456789") & ~F.contains(f, F.lit(":")), F.lit(False)) for f in fields), F.lit(False))
+    raw = raw.select(*keep, "_line", F.when(number, parse_envelope(exact_numbers(F.col("_line")), schema)).otherwise(F.col("_raw")).alias("_raw"), "_trailing")
     # Spark's parser stops after the first value, so text after the object
     # is caught by the line not ending in '}'.
     refused = F.when(F.col(f"_raw.{CORRUPT_COLUMN}").isNotNull(), F.col("_line")).otherwise(F.col("_trailing"))
