@@ -11,9 +11,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from tidepool.plans import elt, incremental, lake, learning, reports, sequences
+from tidepool.plans import elt, incremental, lake, learning, reports, sequences, upkeep
 
-MODULES = (elt, reports, lake, sequences, incremental, learning)
+MODULES = (elt, reports, lake, sequences, incremental, upkeep, learning)
 
 
 def jobs() -> dict:
