@@ -192,7 +192,12 @@ def with_envelope(df: DataFrame, schema: EnvelopeSchema = EnvelopeSchema(),
     raw = df.select(*keep, F.col("body").alias("_line"), parse_envelope(F.col("body"), schema).alias("_raw"),
                     F.when(~ends_as_object(F.col("body")), F.col("body")).alias("_trailing"))
     # Few lines have a value that may have been a number: they are read again, if its text can have changed.
-    fields = [F.col("_raw")[part][key] for part in ("metadata", "payload") for key in schema.struct()[part].dataType.names]
+    fields = []
+    for name in ("metadata", "payload"):
+        found, stored = F.col(f"_raw.{name}"), schema.stored()[name].dataType
+        if stored != schema.struct()[name].dataType:        # keys that differ only in case
+            found = found.cast(stored)
+        fields += [found[field] for field in stored.names]
     number = reduce(or_, (F.coalesce(F.substring(f, 1, 1).isin(*"-0123456789") & ~F.contains(f, F.lit(":")), F.lit(False)) for f in fields), F.lit(False))
     raw = raw.select(*keep, "_line", F.when(number, parse_envelope(exact_numbers(F.col("_line")), schema)).otherwise(F.col("_raw")).alias("_raw"), "_trailing")
     # Spark's parser stops after the first value, so text after the object
