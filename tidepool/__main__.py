@@ -11,9 +11,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from tidepool.plans import elt, incremental, lake, learning, reports, sequences, upkeep
+from tidepool.plans import elt, incremental, lake, learning, marts, reports, sequences, upkeep
 
-MODULES = (elt, reports, lake, sequences, incremental, upkeep, learning)
+MODULES = (elt, reports, lake, sequences, incremental, upkeep, marts, learning)
 
 
 def jobs() -> dict:

@@ -42,15 +42,24 @@ def page_loads_by_user(model: DataFrame) -> DataFrame:
         F.max("event_ts").alias("last_seen"))
 
 
-def top_pages_per_browser(model: DataFrame, k: int = 3) -> DataFrame:
-    """The k most loaded pages per browser; ties by page, NULL page last."""
-    counts = model.groupBy("browser", "page").agg(F.count(F.lit(1)).alias("num_page_loads"))
+def page_loads_by_browser_page(model: DataFrame) -> DataFrame:
+    """Page loads per browser and page."""
+    return model.groupBy("browser", "page").agg(F.count(F.lit(1)).alias("num_page_loads"))
+
+
+def most_loaded_pages(counts: DataFrame, k: int = 3) -> DataFrame:
+    """Of counts per browser and page, each browser's k greatest; ties by page, NULL page last."""
     w = Window.partitionBy("browser").orderBy(F.col("num_page_loads").desc(),
                                               F.col("page").asc_nulls_last())
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("rank") <= k).select("browser", "rank", "page", "num_page_loads")
 
 
+def top_pages_per_browser(model: DataFrame, k: int = 3) -> DataFrame:
+    """The k most loaded pages per browser; ties by page, NULL page last."""
+    return most_loaded_pages(page_loads_by_browser_page(model), k)
+
+
 def browser_share_by_day(model: DataFrame) -> DataFrame:
     """Each browser's share of the date's page loads (rows with a time only)."""
     counts = (with_date(model).where(F.col("event_ts").isNotNull())

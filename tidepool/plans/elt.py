@@ -46,7 +46,8 @@ ERASED = "staging.erased_users"
 
 
 # ----------------------------------------------------------------- steps
-def _allowed(wh: Warehouse, staged: DataFrame) -> DataFrame:
+def allowed(wh: Warehouse, staged: DataFrame) -> DataFrame:
+    """Staged rows without those of erased users."""
     return without_users(staged, wh.table(ERASED)) if wh.exists(ERASED) else staged
 
 
@@ -64,7 +65,7 @@ def store_staging(wh: Warehouse, recs: DataFrame, uri: str,
     reload then replaces exactly one partition).
     """
     at = loaded_at or datetime.now(timezone.utc)
-    staged = _allowed(wh, stage_records(recs, uri, at, landing_date="landing_date" in partition_by))
+    staged = allowed(wh, stage_records(recs, uri, at, landing_date="landing_date" in partition_by))
     return wh.overwrite(staged, name, partition_by=list(partition_by), keep_definition=False, cluster=False)
 
 
@@ -82,7 +83,7 @@ def replace_objects(wh: Warehouse, recs: DataFrame, uri: str, loaded_at: datetim
         return store_staging(wh, recs, uri, loaded_at, name=name)
     layout = wh.partition_columns(name)
     by_day = layout == ["landing_date"]
-    staged = _allowed(wh, stage_records(recs, uri, loaded_at, landing_date=by_day))
+    staged = allowed(wh, stage_records(recs, uri, loaded_at, landing_date=by_day))
     wh.widen(name, widened(wh.schema(name), staged.schema))
     rows = conform(staged, wh.schema(name))
     if layout not in (["loaded_from"], ["landing_date"]):
