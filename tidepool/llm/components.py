@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.session import materialize
@@ -12,8 +12,8 @@ def _stars(edges: DataFrame, large: bool) -> DataFrame:
     """Point each node's neighbours (the larger ones, or the smaller ones and the node itself) to the least of them."""
     if large:
         edges = edges.union(edges.select("v", "u"))
-    least = F.least("u", F.min("v").over(Window.partitionBy("u")))
-    near = edges.select("u", "v", least.alias("m"))
+    # Minima are combined before the shuffle and joined back, so that no task needs all neighbours of a hub.
+    near = edges.join(edges.groupBy("u").agg(F.least("u", F.min("v")).alias("m")), "u")
     if large:
         out = near.where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     else:
@@ -29,7 +29,7 @@ def connected(edges: DataFrame) -> DataFrame:
     takes a number of rounds that grows with the logarithm of the graph.
     """
     spark = edges.sparkSession
-    edges = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where("u > v").distinct()
+    edges = materialize(spark, edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where("u > v").distinct(), "edges")
     mark = None
     while True:
         edges = materialize(spark, _stars(_stars(edges, large=True), large=False), "edges")
