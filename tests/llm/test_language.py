@@ -4,6 +4,7 @@ import os
 import re
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -72,6 +73,16 @@ def test_odd_rows(spark, models):
     assert [(r.lang, r.score) for r in language.identify(documents, none).collect()] == [("und", 0.0)] * 6
 
 
+def test_all_texts_set_the_thresholds(spark, models):
+    words = ["the", "cat", "hat", "dog", "mat", "sat", "xylophone", "on"]
+    texts = [" ".join(words[n // 8 ** k % 8] for k in range(5)) for n in range(6000)]
+    found = language.calibrate(replace(models), spark.createDataFrame([("en", t) for t in texts], "lang string, text string"))
+    en, (size, entropy) = models.languages.index("en"), models.cross_entropies(texts)
+    usual = np.average(entropy[en], weights=size)
+    assert found.usual[en] == pytest.approx(usual, rel=1e-9)
+    assert found.spread[en] == pytest.approx(np.quantile((entropy[en] - usual) * np.sqrt(size), 0.995), abs=1e-3)
+
+
 def test_documents_the_models_never_saw(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     known = {r.doc_id: r.lang for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang").collect()}

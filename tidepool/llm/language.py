@@ -38,8 +38,8 @@ RAREST = 1 << 18
 LETTERS = 1 << 17
 #: Characters that are handled in one step; a longer text is read in pieces of this size.
 STEP_CHARACTERS = 1 << 19
-#: Most texts that the rejection and the scores are calibrated on.
-CALIBRATION_ROWS = 4_000
+#: What a difference of cross-entropies may be multiplied by, to get probabilities.
+SHARPNESSES = [2.0 ** k for k in range(9)]
 _SPACE = 32
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -221,27 +221,30 @@ def fit(texts: DataFrame) -> LanguageModels:
     return LanguageModels(languages, pieces, contexts)
 
 
-def calibrate(models: LanguageModels, texts: DataFrame, accepted: float = 0.995, rows: int = CALIBRATION_ROWS) -> LanguageModels:
-    """Set when a text is rejected and how sure a difference makes, from at most ``rows`` texts (lang, text) that the models don't know."""
-    shared, count = texts.sparkSession.sparkContext.broadcast(models), len(models.languages)
+def calibrate(models: LanguageModels, texts: DataFrame, accepted: float = 0.995) -> LanguageModels:
+    """Set when a text is rejected and how sure a difference makes, from all of ``texts`` (lang, text), which the models shouldn't know."""
+    shared, languages = texts.sparkSession.sparkContext.broadcast(models), pd.Index(models.languages)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size, entropy = shared.value.cross_entropies(batch.column(1).to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(size), pa.array(list(entropy.T), pa.list_(pa.float64()))], ["lang", "size", "entropy"])
-
-    chosen = texts.where(F.col("lang").isin(models.languages)).withColumn("place", F.xxhash64("text")).orderBy("place").limit(rows)
-    known = chosen.select("lang", "text").mapInArrow(run, "lang string, size double, entropy array<double>").where("size > 0").toPandas()
-    truth, size = np.searchsorted(models.languages, known["lang"].to_numpy(str)), known["size"].to_numpy(float)
-    entropy = np.stack([*known["entropy"], np.zeros(count)], 1)[:, :len(known)]
-    own = entropy[truth, np.arange(len(truth))]
-    models.usual, models.spread = np.full(count, np.inf), np.zeros(count)
-    for k in set(truth.tolist()):
-        here = truth == k
-        models.usual[k] = np.average(own[here], weights=size[here])
-        models.spread[k] = max(0.0, np.quantile((own[here] - models.usual[k]) * np.sqrt(size[here]), accepted))
-    if len(known):
-        models.sharpness = min((2.0 ** k for k in range(9)), key=lambda s: np.logaddexp.reduce(s * (own - entropy), 0).mean())
+            own = entropy[languages.get_indexer(batch.column(0).to_pylist()), np.arange(batch.num_rows)]
+            losses = np.stack([np.logaddexp.reduce(s * (own - entropy), 0) for s in SHARPNESSES], 1)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(size), pa.array(own), pa.array(list(losses), pa.list_(pa.float64()))],
+                                             ["lang", "size", "own", "losses"])
+
+    known = materialize(texts.sparkSession, texts.where(F.col("lang").isin(models.languages)).select("lang", "text").mapInArrow(
+        run, "lang string, size double, own double, losses array<double>").where("size > 0"), "language-calibration")
+    usual = known.groupBy("lang").agg((F.sum(F.col("own") * F.col("size")) / F.sum("size")).alias("usual"))
+    # Rounded, so that the values which the quantile counts stay few, however many texts there are.
+    excess = F.round((F.col("own") - F.col("usual")) * F.sqrt("size"), 3)
+    models.usual, models.spread = np.full(len(languages), np.inf), np.zeros(len(languages))
+    for row in known.join(usual, "lang").groupBy("lang", "usual").agg(F.percentile(excess, accepted).alias("spread")).collect():
+        k = languages.get_loc(row.lang)
+        models.usual[k], models.spread[k] = row.usual, max(0.0, row.spread)
+    mean = known.agg(*(F.avg(F.col("losses")[k]) for k in range(len(SHARPNESSES)))).first()
+    if mean[0] is not None:
+        models.sharpness = SHARPNESSES[int(np.argmin(mean))]
     return models
 
 
