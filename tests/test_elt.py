@@ -1,6 +1,7 @@
 """The batch ELT jobs against DuckDB statements of what they return."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
 from tidepool.plans import elt
@@ -100,3 +101,11 @@ def test_run_elt_twice_stores_the_same_tables(spark, sf001):
         return {n: sorted(map(tuple, spark.table(n).collect()), key=str) for n in names}
 
     assert snapshot() == snapshot()
+
+
+def test_a_small_load_is_shared_by_all_cores(spark):
+    lines = spark.range(40).selectExpr("concat('o', id % 9) as file_path", "cast(id as string) as body").coalesce(1)
+    shared = elt.share_out(lines)
+    assert shared.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert shared.groupBy("file_path", F.spark_partition_id()).count().count() == 9
+    assert sorted(shared.collect()) == sorted(lines.collect())

@@ -93,3 +93,17 @@ def test_partitioned_overwrite_moves_location_in_place(spark):
     assert wh.location("s.swap") != first
     assert [tuple(r) for r in wh.table("s.swap").collect()] == [(3, "c")]
     assert wh.partition_columns("s.swap") == ["p"]
+
+
+def test_few_tasks_list_many_folders(spark):
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key, None)
+    try:
+        spark.conf.unset(key)
+        run_warehouse(spark, "t")
+        assert int(spark.conf.get(key)) == 4 * spark.sparkContext.defaultParallelism
+        spark.conf.set(key, "7")
+        run_warehouse(spark, "t")
+        assert spark.conf.get(key) == "7"
+    finally:
+        spark.conf.set(key, before) if before else spark.conf.unset(key)
