@@ -61,7 +61,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, packed as little-endian 32-bit numbers."""
     codec = bpe.Codec(spark, os.path.join(os.environ["TOKENIZER_DIR"], jobs.VOCABULARY))
-    encoded = docs.select("doc_id", "source", codec.encode(F.col("text")).alias("ids"))
+    encoded = docs.select("doc_id", "source", codec.encode_slices(F.col("text")).alias("ids"))
     return encoded.select("doc_id", "source", codec.count(F.col("ids")).alias("n_tokens"), "ids")
 
 

@@ -1,5 +1,6 @@
 """Texts and tables that are hard on single operators, made up for these tests."""
 
+import base64
 import hashlib
 import re
 import time
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tidepool.llm import surrogates, warc
+from tidepool.llm import bpe, surrogates, warc
 
 
 def replaced(spark, *texts):
@@ -67,3 +68,15 @@ def test_stages_keep_columns_with_any_name(spark, stage):
         assert sorted((r.doc_id or 0) for r in rows) == [0, 1, 3]
     if stage == "personal data":
         assert not any("ann@" in (r.text or "") for r in rows) and {r.n_chars for r in rows if r.doc_id == 3} == {11}
+
+
+def test_ids_handed_on_in_slices_are_those_of_whole_batches(spark, tmp_path):
+    # A made-up vocabulary: all single bytes and one merged pair.
+    tokens = [bytes([b]) for b in range(256)] + [b"ab"]
+    (tmp_path / "ranks").write_bytes(b"".join(base64.b64encode(t) + b" %d\n" % i for i, t in enumerate(tokens)))
+    codec = bpe.Codec(spark, str(tmp_path / "ranks"))
+    texts = spark.range(0, 2 * bpe.SLICE + 7, 1, 1).select("id", F.expr("if(id % 9 = 0, null, concat('ab é ', id))").alias("text"))
+    rows = texts.select("id", "text", codec.encode_slices(F.col("text")).alias("ids")).collect()
+    whole = {r.id: r.ids for r in texts.select("id", codec.encode(F.col("text")).alias("ids")).collect()}
+    assert len(rows) == 2 * bpe.SLICE + 7 and all(r.ids == whole[r.id] for r in rows)
+    assert all((r.ids == b"") == (r.text is None) for r in rows)

@@ -15,10 +15,12 @@ from __future__ import annotations
 import base64
 import functools
 import struct
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import xxhash
 from pyspark.sql import Column, SparkSession
@@ -28,6 +30,8 @@ from pyspark.sql.types import BinaryType
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded words a task keeps; others are encoded again when they return.
 KEPT_WORDS = 400_000
+#: Texts whose ids a task holds at once when it hands them on in slices.
+SLICE = 500
 _MASK = (1 << 64) - 1
 
 
@@ -231,12 +235,25 @@ class Codec:
         def decode(ids: pd.Series) -> pd.Series:
             return ids.map(shared.value.decode)
 
-        self._encode, self._decode = encode, decode
+        @F.arrow_udf(BinaryType())
+        def encode_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                for start in range(0, len(texts), SLICE):
+                    yield pa.array(map(shared.value.encode, texts.slice(start, SLICE).to_pylist()), pa.binary())
+
+        self._encode, self._decode, self._encode_slices = encode, decode, encode_slices
 
     def encode(self, text: Column) -> Column:
         """Packed token ids of a text column."""
         return self._encode(F.coalesce(text, F.lit("")))
 
+    def encode_slices(self, text: Column) -> Column:
+        """As ``encode``, in less memory: ids leave the task a slice at a time, not with all texts of a batch.
+
+        For ids that are written; ``decode`` on top of it would take Python processes of its own.
+        """
+        return self._encode_slices(F.coalesce(text, F.lit("")))
+
     def decode(self, ids: Column) -> Column:
         """The UTF-8 bytes that packed ids stand for."""
         return self._decode(ids)
