@@ -181,3 +181,24 @@ def test_upsert_rerun_is_stable(spark, odd):
     assert a == b
     ids = [r[0] for r in a]
     assert len(ids) == len(set(ids)) and None not in ids
+
+
+def _files(df):
+    return {r[0] for r in df.select("_metadata.file_path").distinct().collect()}
+
+
+def test_full_refresh_writes_no_file_per_object(spark):
+    wh = run_warehouse(spark, "test_few_files", own_namespaces=True)
+    lines = _objects(spark, [(1 + i % 2, f"o{i}", [_event(f"/{i}")]) for i in range(30)]).coalesce(1)
+    elt.refresh_all(wh, records(lines), "file:///lake")
+    assert wh.table(elt.STAGING).count() == 30 and len(_files(wh.table(elt.STAGING))) == 2
+
+
+def test_new_objects_leave_stored_files_as_they_are(spark):
+    wh = run_warehouse(spark, "test_new_objects", own_namespaces=True)
+    at = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    for name in "ab":
+        before = _files(wh.table(elt.STAGING)) if wh.exists(elt.STAGING) else set()
+        elt.replace_objects(wh, records(_objects(spark, [(1, name, [_event(f"/{name}")])])), "file:///lake", at)
+        assert before < _files(wh.table(elt.STAGING))
+    assert sorted(r.page for r in wh.table(elt.STAGING).select("payload.page").collect()) == ["/a", "/b"]
