@@ -107,3 +107,18 @@ def test_few_tasks_list_many_folders(spark):
         assert spark.conf.get(key) == "7"
     finally:
         spark.conf.set(key, before) if before else spark.conf.unset(key)
+
+
+def test_split_write_keeps_a_file_open_for_each_table(spark):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+
+    def seen(batches):
+        from pyspark import TaskContext
+        for batch in batches:
+            yield batch.assign(open_files=TaskContext.get().getLocalProperty(key))
+
+    before = spark.conf.get(key)
+    df = spark.createDataFrame([("ok",), ("bad",)], "o string").mapInPandas(seen, "o string, open_files string")
+    out = run_warehouse(spark, "test_open_files").overwrite_split(df, "o", {"ok": "q.open_good", "bad": "q.open_bad"})
+    assert int(out["q.open_good"].first().open_files) >= 2
+    assert spark.conf.get(key) == before
