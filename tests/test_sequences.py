@@ -86,3 +86,20 @@ def test_page_rank_matches_dense_solution(spark, odd):
     assert set(got) == set(nodes)
     for p, i in idx.items():
         assert abs(got[p] - rank[i]) <= 1e-6 * rank[i]
+
+
+def test_page_rank_counts_transitions_once(spark, sf001, monkeypatch):
+    read, count = spark.sparkContext.accumulator(0), jobs.sq.page_transitions
+
+    def watched(model):
+        def see(batches):
+            for batch in batches:
+                read.add(len(batch))
+                yield batch
+        found = count(model)
+        return found.mapInPandas(see, found.schema)
+
+    expected = jobs.page_transitions(spark, sf001).count()
+    monkeypatch.setattr(jobs.sq, "page_transitions", watched)
+    jobs.page_rank_of_pages(spark, sf001).collect()
+    assert read.value == expected

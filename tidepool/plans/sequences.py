@@ -42,9 +42,13 @@ def page_transition_probabilities(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def page_rank_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """PageRank of pages over the weighted transition graph."""
+    """PageRank of pages over the weighted transition graph.
+
+    The graph is written once: the iteration reads it in several steps, each of
+    which would count the transitions anew.
+    """
     shared_folder(spark)
-    t = sq.page_transitions(_loads_model(spark, data_dir))
+    t = materialize(spark, sq.page_transitions(_loads_model(spark, data_dir)), "transitions")
     edges = t.select(F.col("from_page").alias("src"), F.col("to_page").alias("dst"),
                      F.col("num_transitions").cast("double").alias("weight"))
     return page_rank(edges)
