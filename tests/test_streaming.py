@@ -113,3 +113,13 @@ def test_staging_keeps_objects_that_span_batches_and_new_fields(spark):
     rows = wh.table("staging.page_load_v1").collect()
     assert sorted((r.payload.page, r.payload.campaign) for r in rows) == [("/cart", "x"), ("/home", None)]
     assert len({r.batch for r in rows}) == 2
+
+
+def test_state_rows_are_not_counted_unless_asked(spark):
+    key = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    session = spark.newSession()
+    sp.use_disk_state(session)
+    assert session.conf.get(key) == "false"
+    session.conf.set(key, "true")
+    sp.use_disk_state(session)
+    assert session.conf.get(key) == "true"
