@@ -115,6 +115,19 @@ def test_staging_keeps_objects_that_span_batches_and_new_fields(spark):
     assert len({r.batch for r in rows}) == 2
 
 
+def test_user_days_parse_each_line_once(spark):
+    root = tempfile.mkdtemp(prefix="tidepool-days-")
+    spark.createDataFrame([("raw/page_load/v1/2026/2/20/o.jsonl", 1, _line("2026-02-10T10:05:00", "/home"), None)],
+                          sp.LINE_SCHEMA).write.parquet(f"{root}/feed")
+    query = (sp.user_days(sp.line_stream(spark, f"{root}/feed")).writeStream.format("noop")
+             .option("checkpointLocation", f"{root}/ck").trigger(availableNow=True).start())
+    query.awaitTermination()
+    above, below = query._jsq.explainInternal(False).split("StreamingDeduplicate", 1)
+    assert "Filter" in above
+    # Below, only the choice of record lines is a filter.
+    assert not [line for line in below.splitlines() if "Filter" in line and "_raw" in line]
+
+
 def test_state_rows_are_not_counted_unless_asked(spark):
     key = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
     session = spark.newSession()
