@@ -53,8 +53,10 @@ def replace_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as many times as the mix of sources takes it; some not at all."""
-    copies = mixing.mix(docs).groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    taken = docs.select(F.struct("*").alias("row")).join(copies, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
+    copies = materialize(spark, mixing.mix(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")), "mix-copies").where("copies > 0")
+    # Counts that every executor can hold are sent there, so that no text has to be moved.
+    sent = F.broadcast(copies) if copies.count() <= jaccard_join.SENT_IDS else copies
+    taken = docs.select(F.struct("*").alias("row")).join(sent, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
     return taken.select("row", F.explode(F.expr("array_repeat(0, copies)"))).select("row.*")
 
 

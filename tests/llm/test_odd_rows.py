@@ -199,3 +199,27 @@ def test_top_k_leaves_out_broken_vectors_and_breaks_ties_by_id(spark):
     found = topk.top_k(vectors.where("id = 0"), vectors, 20).orderBy("rank").collect()
     assert [tuple(r) for r in found] == [(0, 1, 1, 2048), (0, 2, 2, 2048), (0, 3, 6, 2048)]
     assert topk.top_k(vectors.where("id < 0"), vectors, 20).collect() == topk.top_k(vectors.where("id < 0"), vectors.where("id < 0"), 20).collect() == []
+
+
+def test_few_pairs_are_compared_among_edited_copies(spark, monkeypatch):
+    # Made-up copies of one text, each changed at places of its own; every second one too much to link with it.
+    import random
+
+    draw, base, pairs = random.Random(5), [f"w{k}" for k in range(150)], []
+    texts = [(0, " ".join(base))]
+    for doc in range(1, 301):
+        places = draw.sample(range(150), 1 if doc % 2 else 4)
+        texts.append((doc, " ".join(f"x{doc}-{k}" if k in places else w for k, w in enumerate(base))))
+    texts += [(301, texts[2][1] + " more"), (302, texts[4][1] + " words")]       # linked with such a copy alone
+    store = jaccard_join.materialize
+
+    def noted(spark, df, label="work"):
+        stored = store(spark, df, label)
+        if label == "join-pairs":
+            pairs.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(jaccard_join, "materialize", noted)
+    rows = jaccard_join.similar_texts(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == brute_force_components(texts)
+    assert sum(pairs) < len(texts)

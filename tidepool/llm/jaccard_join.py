@@ -14,9 +14,9 @@ among the first few of any order of all tokens, so:
    than one token, so texts that meet others in too few tokens drop out.  Only texts that have a group under every
    order go on, and two texts are compared only if they share one under each.
 4. Every text is compared with its pivots.  What is left are pairs in which at
-   least one text is not linked to the pivot.  These can only link if they differ
-   from the pivot in common tokens, so they are found by a second prefix filter
-   on the differences.  Thus a group of thousands of near copies costs about as
+   least one text is not linked to the pivot.  These can only link if most of
+   their differences from the pivot are the same, so they are found by a second
+   prefix filter on the differences that several texts have.  Thus a group of thousands of near copies costs about as
    many comparisons as it has members, not the square of it.
 
 Every pair that links is found or is already connected through a pivot, so
@@ -165,13 +165,35 @@ def _only(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "doc_id", "left_semi")
 
 
+def _shared_differences(members: DataFrame, percent: int, orders: int) -> DataFrame:
+    """(pivot, doc, linked, groups1, ..., token, place, probe, index): the differences from the pivot by which members can meet.
+
+    Tokens in which only one member differs from the pivot can't be shared, though they keep texts apart.  Those in
+    which the same members differ go on as one, named by these members.  Each member's tokens are ordered, rare ones
+    first, and ``place`` is the number of tokens before.  Linked members share one at ``probe`` or before it, or at
+    ``index`` if the other isn't linked to the pivot.  Most members have too few shared tokens for either and drop out.
+    """
+    own, both, less = F.size("delta"), 100 + percent, 100 - percent
+    least = F.greatest(F.lit(1), -F.floor((less * (F.col("n") + F.col("m")) - own * both) / 200))
+    # The other text is further from the pivot than linked texts are, so more than half of the differences must be shared.
+    most = F.greatest(least, F.floor((own * both - less * (F.col("n") - F.col("m"))) / (2 * both)) + 1)
+    tokens = members.select("pivot", "doc", F.explode("delta").alias("token"))
+    alike = tokens.groupBy("pivot", "token").agg(F.count("*").alias("often"), F.bit_xor(F.xxhash64("doc")).alias("alike")).where("often > 1")
+    shared = tokens.join(alike, ["pivot", "token"]).groupBy("pivot", "doc", "often", F.col("alike").alias("token")).agg(F.count("*").alias("weight"))
+    text = Window.partitionBy("pivot", "doc")
+    placed = shared.select("pivot", "doc", "token", F.sum("weight").over(text).alias("all"), (
+        F.sum("weight").over(text.orderBy("often", "token").rowsBetween(Window.unboundedPreceding, 0)) - F.col("weight")).alias("place"))
+    needs = members.select("pivot", "doc", "linked", *(f"groups{k}" for k in range(1, orders)), least.alias("least"), most.alias("most"))
+    found = placed.join(needs, ["pivot", "doc"]).withColumns({"probe": F.col("all") - F.col("least"), "index": F.col("all") - F.col("most")})
+    return found.where("place <= index or (not linked and place <= probe)").drop("all", "least", "most")
+
+
 def links(texts: DataFrame, firsts: DataFrame, copies: DataFrame, words: int, percent: int, orders: int) -> DataFrame:
     """(u, v): linked pairs that connect whatever links connect.
 
     ``copies`` has (doc, first) for texts whose set another text stands for.
     """
-    spark, r = texts.sparkSession, (100 - percent) / (100 + percent)
-    groups = None
+    spark, groups = texts.sparkSession, None
     for k in range(orders):
         some = firsts if groups is None else _only(firsts, materialize(spark, groups.select(F.col("doc").alias("doc_id")).distinct(), "join-left"))
         other = _groups(some, f"prefix{k}", percent)
@@ -186,7 +208,9 @@ def links(texts: DataFrame, firsts: DataFrame, copies: DataFrame, words: int, pe
                                                                      F.collect_set("other").alias(f"groups{k}")), "join-groups")
     groups = groups.join(copies, "doc", "left_anti")
     groups = materialize(spark, groups.join(copies.toDF("pivot", "first"), "pivot", "left")
-                         .withColumn("pivot", F.coalesce("first", "pivot")).drop("first").distinct(), "join-filtered")
+                         .withColumn("pivot", F.coalesce("first", "pivot")).groupBy("doc", "pivot")
+                         .agg(F.count("*").alias("pivots"), *(F.array_distinct(F.flatten(F.collect_list(f"groups{k}"))).alias(f"groups{k}")
+                                                              for k in range(1, orders))).drop("pivots"), "join-filtered")
     involved = materialize(spark, groups.where("doc != pivot").select(F.explode(F.array("doc", "pivot")).alias("doc_id")).distinct(), "join-involved")
     sets = materialize(spark, token_sets(_only(texts, involved), words), "join-sets")
     x, c = sets.toDF("doc", "x"), sets.toDF("pivot", "c")
@@ -202,17 +226,8 @@ def links(texts: DataFrame, firsts: DataFrame, copies: DataFrame, words: int, pe
 
     # Pairs of members with at least one that isn't linked to the pivot.
     loose = apart.where("members > 1 and not linked").select("pivot").distinct()
-    left = apart.join(loose, "pivot", "left_semi")
-    # ``delta`` holds what the pivot lacks and then what only the pivot has, each by hash: one order for all members.
-    own = F.size("delta")
-    least = F.greatest(F.lit(1), F.ceil((own - r * (F.col("n") + F.col("m"))) / (1 + r) - 1e-6))
-    probe = own - least + 1
-    index = own - F.greatest(least, F.floor(own * (1 - r) / 2 - 1e-6) + 1) + 1
-    length = F.when(F.col("linked"), index).otherwise(F.greatest(index, probe)).cast("int")
-    tokens = materialize(spark, left.select(
-        "pivot", "doc", "linked", *(f"groups{k}" for k in range(1, orders)), probe.alias("probe"), index.alias("index"),
-        F.posexplode(F.slice("delta", 1, length)).alias("place", "token")), "join-tokens")
-    a, b = tokens.where("not linked and place < probe").alias("a"), tokens.where("place < index").alias("b")
+    tokens = materialize(spark, _shared_differences(apart.join(loose, "pivot", "left_semi"), percent, orders), "join-tokens")
+    a, b = tokens.where("not linked and place <= probe").alias("a"), tokens.where("place <= index").alias("b")
     meet = (F.col("a.pivot") == F.col("b.pivot")) & (F.col("a.token") == F.col("b.token")) & (F.col("a.doc") != F.col("b.doc"))
     for k in range(1, orders):
         meet &= F.arrays_overlap(f"a.groups{k}", f"b.groups{k}")
