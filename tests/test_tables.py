@@ -122,3 +122,16 @@ def test_split_write_keeps_a_file_open_for_each_table(spark):
     out = run_warehouse(spark, "test_open_files").overwrite_split(df, "o", {"ok": "q.open_good", "bad": "q.open_bad"})
     assert int(out["q.open_good"].first().open_files) >= 2
     assert spark.conf.get(key) == before
+
+
+def test_bounds_of_texts_are_taken_without_sorting_the_rows(spark, tmp_path):
+    rows = [("b", 1), ("é", None), (None, 3), ("", 4), ("Z", 5), ("a", 6)]
+    spark.createDataFrame(rows, "name string, n int").repartition(3).write.parquet(f"{tmp_path}/t")
+    spark.createDataFrame([(None, None)], "name string, n int").write.mode("append").parquet(f"{tmp_path}/t")
+    table = spark.read.parquet(f"{tmp_path}/t")
+    found = file_stats(table, ["name", "n"])
+    expected = table.groupBy(F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("file_size_bytes")).agg(
+        F.count("*").alias("num_rows"), F.min("name").alias("min_name"), F.max("name").alias("max_name"), F.min("n").alias("min_n"), F.max("n").alias("max_n"))
+    assert found.schema.names == expected.schema.names and sorted(found.collect(), key=str) == sorted(expected.collect(), key=str)
+    read = found._jdf.queryExecution().sparkPlan().toString().split("MapInArrow")     # what lies below is done to each row
+    assert len(read) == 2 and "Sort" not in read[1]
